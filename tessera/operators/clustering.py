@@ -190,28 +190,50 @@ def cluster_sizes(points: DataFrame, centroids: DataFrame | Centers, tie: str =
             .select("cid", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
+def _moves(x: Column, y: Column, centers: Centers, previous: Centers, tie: str, squared: bool) -> Column:
+    """``struct<cid:int, moved:bigint>``: the nearest centroid now, and 1 if it differs from before."""
+    last = tie == "last"
+
+    @F.pandas_udf("cid int, moved bigint")
+    def nearest_and_moved(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        xa = xs.to_numpy(dtype=np.float64, na_value=np.nan)
+        ya = ys.to_numpy(dtype=np.float64, na_value=np.nan)
+        now = centers.cid[_nearest_kernel(xa, ya, centers, last, squared)[0]]
+        before = previous.cid[_nearest_kernel(xa, ya, previous, last, squared)[0]]
+        return pd.DataFrame({"cid": now.astype(np.int32), "moved": (now != before).astype(np.int64)})
+
+    return nearest_and_moved(x, y)
+
+
 def _step_totals(points: DataFrame, centers: Centers, previous: Centers | None, tie: str,
                  squared: bool) -> tuple[list, int | None]:
     """Sums per centroid for one step over valid points, plus how many points moved."""
-    assigned = points.withColumn("cid", nearest("x", "y", centers, tie, squared).getField("cid"))
     aggs = [F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"), F.count(F.lit(1)).alias("n")]
-    if previous is not None:
-        before = nearest("x", "y", previous, tie, squared).getField("cid")
-        assigned = assigned.withColumn("moved", (F.col("cid") != before).cast("long"))
+    if previous is None:
+        assigned = points.withColumn("cid", nearest("x", "y", centers, tie, squared).getField("cid"))
+    else:
+        pair = _moves(F.col("x"), F.col("y"), centers, previous, tie, squared)
+        assigned = points.withColumn("_m", pair).select("x", "y", F.col("_m.cid").alias("cid"),
+                                                        F.col("_m.moved").alias("moved"))
         aggs.append(F.sum("moved").alias("moved"))
     rows = assigned.groupBy("cid").agg(*aggs).collect()
     moved = sum(int(r["moved"]) for r in rows) if previous is not None else None
     return rows, moved
 
 
-def _store_step(spark: SparkSession, store_dir: str, step: int, rows: list) -> None:
-    frame = spark.createDataFrame(rows, "cid int, cx double, cy double, n bigint")
+_STEP_SCHEMA = "cid int, cx double, cy double, n bigint, moved bigint"
+
+
+def _store_step(spark: SparkSession, store_dir: str, step: int, rows: list, moved: int | None) -> None:
+    """Write a finished step's centroids (and how many points moved in it) as one file."""
+    frame = spark.createDataFrame([(*r, moved) for r in rows], _STEP_SCHEMA)
     frame.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/step={step:05d}")
 
 
-def _load_step(spark: SparkSession, store_dir: str, step: int) -> list:
-    rows = spark.read.parquet(f"{store_dir}/step={step:05d}").collect()
-    return sorted([(r["cid"], r["cx"], r["cy"], r["n"]) for r in rows])
+def _load_step(spark: SparkSession, store_dir: str, step: int) -> tuple[list, int | None]:
+    rows = spark.read.schema(_STEP_SCHEMA).parquet(f"{store_dir}/step={step:05d}").collect()
+    moved = rows[0]["moved"] if rows else None
+    return sorted([(r["cid"], r["cx"], r["cy"], r["n"]) for r in rows]), moved
 
 
 def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, tie: str = "first",
@@ -233,25 +255,21 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     previous: Centers | None = None
     counts: dict[int, int] = {}
     done = 0
+    stable = False
     if store_dir is not None:
         finished = numbered_children(spark, store_dir, "step=")
         if finished:
             done = finished[-1]
-            last = _load_step(spark, store_dir, done)
-            counts = {r[0]: r[3] for r in last}
-            if until_stable and done >= 2:
-                previous = Centers.from_rows(_load_step(spark, store_dir, done - 1))
-            elif until_stable and done == 1:
-                previous = centers
+            last, moved = _load_step(spark, store_dir, done)
+            previous = Centers.from_rows(_load_step(spark, store_dir, done - 1)[0]) if done >= 2 else centers
             centers = Centers.from_rows(last)
-    stable = False
-    if until_stable and previous is not None and done >= 2:
-        # A resumed run must not step past a stop that an earlier attempt already reached.
-        stable = _stored_moves(spark, store_dir, done) == 0
+            counts = {r[0]: r[3] for r in last}
+            # A resumed run must not step past a stop an earlier attempt already reached.
+            stable = until_stable and moved == 0
     valid = (points.where(is_valid_point(x, y)).select(F.col(x).alias("x"), F.col(y).alias("y"))
              .persist(StorageLevel.MEMORY_AND_DISK))
+    step = done
     try:
-        step = done
         while step < steps and not stable:
             if stop_after is not None and step >= stop_after:
                 break
@@ -265,9 +283,7 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
             previous, centers = centers, Centers.from_rows(new_rows)
             counts = {r[0]: r[3] for r in new_rows}
             if store_dir is not None:
-                _store_step(spark, store_dir, step, new_rows)
-                if moved is not None:
-                    _store_moves(spark, store_dir, step, moved)
+                _store_step(spark, store_dir, step, new_rows, moved)
             stable = moved == 0
     finally:
         valid.unpersist()
@@ -275,18 +291,6 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     return spark.createDataFrame(result, "cid int, cx double, cy double, n bigint, steps_run int")
 
 
-def _store_moves(spark: SparkSession, store_dir: str, step: int, moved: int) -> None:
-    frame = spark.createDataFrame([(step, moved)], "step int, moved bigint")
-    frame.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/moves={step:05d}")
-
-
-def _stored_moves(spark: SparkSession, store_dir: str, step: int) -> int | None:
-    finished = numbered_children(spark, store_dir, "moves=")
-    if step not in finished:
-        return None
-    return int(spark.read.parquet(f"{store_dir}/moves={step:05d}").collect()[0]["moved"])
-
-
 def _min_distance_kernel(centers_list: list[Centers]):
     @F.pandas_udf("array<double>")
     def least_squared_distances(xs: pd.Series, ys: pd.Series) -> pd.Series:
