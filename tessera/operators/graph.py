@@ -13,16 +13,16 @@ Plan per round ``d`` (frontier = vertices first labelled in round ``d-1``):
   receives a large share of all messages costs one row per task before the shuffle.
 * ``LEFT ANTI JOIN visited`` drops vertices labelled in earlier rounds (broadcast while
   the visited set is small, shuffled afterwards).
-* The new layer is materialised (reliable checkpoint, or a Parquet snapshot), which cuts
-  the lineage so a lost executor costs one round, and its count ends the loop early.
+* The new layer is written as a Parquet round in the shared folder, which cuts the
+  lineage so a lost executor costs one round, and its row count ends the loop early.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, new_work_dir
 from tessera.sources.storage import numbered_children
 
 UNASSIGNED = -1
@@ -94,23 +94,27 @@ def _seed_layer(seeds: DataFrame) -> DataFrame:
 
 
 class _Layers:
-    """Where finished BFS layers live: reliable checkpoints, or committed Parquet rounds."""
+    """Finished BFS layers as committed Parquet folders ``round=NNNN`` in a shared folder.
 
-    def __init__(self, spark: SparkSession, store_dir: str | None):
+    Writing a layer cuts the lineage (later rounds read it back), makes every round
+    resumable, and yields the layer's row count from the same job through observed
+    metrics, so a round costs one write and no separate count.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
-        self.store_dir = store_dir.rstrip("/") if store_dir else None
+        self.store_dir = store_dir.rstrip("/")
 
     def committed(self) -> list[int]:
-        return numbered_children(self.spark, self.store_dir, "round=") if self.store_dir else []
+        return numbered_children(self.spark, self.store_dir, "round=")
 
     def path(self, depth: int) -> str:
         return f"{self.store_dir}/round={depth:04d}"
 
-    def keep(self, layer: DataFrame, depth: int) -> DataFrame:
-        if self.store_dir is None:
-            return cut_lineage(layer)
-        layer.write.mode("overwrite").parquet(self.path(depth))
-        return self.read(depth)
+    def keep(self, layer: DataFrame, depth: int) -> tuple[DataFrame, int]:
+        observed = Observation(f"bfs_round_{depth}")
+        layer.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(depth))
+        return self.read(depth), int(observed.get["rows"])
 
     def read(self, depth: int) -> DataFrame:
         return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(self.path(depth))
@@ -124,13 +128,14 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
     ``edges`` must be distinct ``src, dst`` pairs without NULLs (see ``graph_edges``);
     persist or checkpoint them first, since every round scans them.
     ``max_depth=None`` runs until no new vertex is reached.
-    With ``store_dir`` every finished round is written to ``{store_dir}/round=NNNN``
-    (the vertices first labelled in that round) and read back for the next one; a later
-    call with the same folder continues after the last committed round, so a stopped run
-    never repeats or skips a round. ``stop_after`` ends the call after that round.
+    Every finished round is written to ``{store_dir}/round=NNNN`` (the vertices first
+    labelled in that round) and read back for the next one; ``store_dir`` defaults to a
+    fresh folder below ``spark.checkpoint.dir``. A later call with the same folder
+    continues after the last committed round, so a stopped run never repeats or skips a
+    round. ``stop_after`` ends the call after that round.
     """
     spark = edges.sparkSession
-    layers = _Layers(spark, store_dir)
+    layers = _Layers(spark, store_dir or new_work_dir(spark, "bfs-rounds"))
     done = layers.committed()
     if done and done != list(range(len(done))):
         raise ValueError(f"rounds in {store_dir} are not contiguous: {done}")
@@ -138,8 +143,8 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
         kept = [layers.read(d) for d in done]
         counts = [k.count() for k in kept]
     else:
-        kept = [layers.keep(_seed_layer(seeds), 0)]
-        counts = [kept[0].count()]
+        first, n = layers.keep(_seed_layer(seeds), 0)
+        kept, counts = [first], [n]
     depth = len(kept) - 1
     while counts[-1] > 0 and (max_depth is None or depth < max_depth):
         if stop_after is not None and depth >= stop_after:
@@ -147,8 +152,9 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
         depth += 1
         visited = _union(kept)
         layer = expand_frontier(kept[-1], edges, visited, depth, counts[-1], sum(counts), broadcast_rows)
-        kept.append(layers.keep(layer, depth))
-        counts.append(kept[-1].count())
+        written, n = layers.keep(layer, depth)
+        kept.append(written)
+        counts.append(n)
     return _union(kept)
 
 
