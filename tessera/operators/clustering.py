@@ -345,3 +345,37 @@ def distance_lists(points: DataFrame, centroids: DataFrame | Centers, x: str = "
                         c["cy"].alias("cy"))
 
     return points.withColumn("distances", F.transform(table, one))
+
+
+def sampled_step(points: DataFrame, centroids: DataFrame | Centers, fraction: float, seed: int = 42,
+                 tie: str = "first", squared: bool = True, x: str = "x", y: str = "y") -> DataFrame:
+    """Estimate one step from a Bernoulli sample: ``cid, cx, cy, n, n_est``.
+
+    Each task samples its own rows (no shuffle, no global count), so the cost of the step
+    falls with ``fraction``. ``n`` is the sampled count and ``n_est = n / fraction`` the
+    estimated full count; means are unbiased for clusters that the sample hits.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    sample = points.where(is_valid_point(x, y)).sample(withReplacement=False, fraction=fraction, seed=seed)
+    step = kmeans_step(sample, centroids, tie=tie, squared=squared, x=x, y=y)
+    return step.withColumn("n_est", F.col("n") / F.lit(fraction))
+
+
+def fit_spread_seeding(points: DataFrame, k: int, seed: int = 42, max_iter: int = 50, tol: float = 1e-6,
+                       x: str = "x", y: str = "y") -> DataFrame:
+    """Fit k centroids with randomized spread-out seeding (k-means||), then Lloyd to convergence.
+
+    Uses Spark ML's distributed k-means, whose initialisation oversamples candidate centres
+    in a few passes and reclusters the weighted candidates on the driver, so the number of
+    passes does not grow with k. Returns ``cid, cx, cy, n`` over the valid points.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    valid = points.where(is_valid_point(x, y)).select(x, y)
+    features = VectorAssembler(inputCols=[x, y], outputCol="features").transform(valid)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||").fit(features)
+    sizes = model.summary.clusterSizes
+    rows = [(i, float(c[0]), float(c[1]), int(sizes[i])) for i, c in enumerate(model.clusterCenters())]
+    return points.sparkSession.createDataFrame(rows, "cid int, cx double, cy double, n bigint")

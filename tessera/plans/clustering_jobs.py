@@ -244,3 +244,15 @@ def centroid_distance_lists(spark: SparkSession, tables_dir: str, set_name: str
     """Every point row with its distances to all centroids of the set, in ascending cid."""
     points = _points(spark, tables_dir).select("point_id", "x", "y")
     return clustering.distance_lists(points, _centers(spark, tables_dir, set_name))
+
+
+def kmeans_sample_step(spark: SparkSession, tables_dir: str, set_name: str = "grid", fraction: float = 0.1,
+                       seed: int = 42) -> DataFrame:
+    """One k-means step estimated from a ``fraction`` sample of the valid points."""
+    return clustering.sampled_step(_points(spark, tables_dir), _centers(spark, tables_dir, set_name),
+                                   fraction, seed)
+
+
+def kmeans_plus_plus_fit(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """k centroids fitted to all valid points without given starting centroids."""
+    return clustering.fit_spread_seeding(_points(spark, tables_dir), k, seed)

@@ -124,3 +124,23 @@ def test_cost_and_distance_lists(spark):
     assert [tuple(d) for d in lists[1][0]] == [(5.0, 0.0, 0.0), (0.0, 3.0, 4.0)]
     assert lists[2][0][0]["distance"] is None
     assert math.isnan(lists[3][0][0]["distance"])
+
+
+def test_sampled_step_with_full_fraction_is_the_exact_step(spark):
+    rnd = random.Random(9)
+    pts = _points(spark, [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(200)])
+    cs = Centers.from_rows([(0, 2.0, 2.0), (1, 8.0, 8.0)])
+    sampled = rows(clustering.sampled_step(pts, cs, fraction=1.0).drop("n_est"))
+    assert_same_bag(sampled, rows(clustering.kmeans_step(pts, cs)))
+    half = rows(clustering.sampled_step(pts, cs, fraction=0.5, seed=1))
+    assert 0 < sum(r[3] for r in half) < 200
+
+
+def test_spread_seeding_fit_recovers_separated_blobs(spark):
+    rnd = random.Random(4)
+    truth = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0), (50.0, 50.0)]
+    pts = [(cx + rnd.gauss(0, 0.5), cy + rnd.gauss(0, 0.5)) for cx, cy in truth for _ in range(100)]
+    fitted = rows(clustering.fit_spread_seeding(_points(spark, pts + [(None, 1.0)]), k=4, seed=3))
+    assert sum(r[3] for r in fitted) == 400
+    for cx, cy in truth:
+        assert min((r[1] - cx) ** 2 + (r[2] - cy) ** 2 for r in fitted) < 0.5
