@@ -220,6 +220,44 @@ def kmeans_five_steps(spark: SparkSession, tables_dir: str, set_name: str = "gri
     return result
 
 
+def _steps_sql(steps: int, distance: str, cid_order: str, set_filter: str = "set_name = 'grid'") -> str:
+    """Chained SQL for a fixed number of Lloyd steps; empty centroids drop out."""
+    parts = [f"c0 AS (SELECT cid, cx, cy, 0 AS n FROM centroid_sets WHERE {set_filter})",
+             f"p AS (SELECT x, y FROM points WHERE {_VALID})"]
+    for i in range(1, steps + 1):
+        parts.append(f"""a{i} AS (SELECT p.x, p.y, (SELECT c.cid FROM c{i - 1} c
+                 ORDER BY {distance}, c.cid {cid_order} LIMIT 1) AS cid FROM p)""")
+        parts.append(f"""c{i} AS (SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, count(*) AS n
+                 FROM a{i} GROUP BY cid)""")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT cid, cx, cy, n FROM c{steps}"
+
+
+KMEANS_FIVE_STEPS_SQL = _steps_sql(5, _ROOT, "ASC")
+KMEANS_RESUME_SQL = KMEANS_FIVE_STEPS_SQL
+
+
+def _until_stable_sql(max_steps: int, set_filter: str = "set_name = 'grid'") -> str:
+    """Chained SQL for steps until no point moves (after a step of at least 2) or ``max_steps``."""
+    parts = [f"c0 AS (SELECT cid, cx, cy FROM centroid_sets WHERE {set_filter})",
+             f"p AS (SELECT row_number() OVER () AS rid, x, y FROM points WHERE {_VALID})"]
+    for i in range(1, max_steps + 1):
+        parts.append(f"""a{i} AS (SELECT p.rid, p.x, p.y, (SELECT c.cid FROM c{i - 1} c
+                 ORDER BY {_SQ}, c.cid LIMIT 1) AS cid FROM p)""")
+        parts.append(f"""c{i} AS (SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, count(*) AS n
+                 FROM a{i} GROUP BY cid)""")
+    moves = " UNION ALL ".join(
+        f"SELECT {i} AS step, count(*) FILTER (WHERE a.cid <> b.cid) AS moved "
+        f"FROM a{i} a JOIN a{i - 1} b ON a.rid = b.rid" for i in range(2, max_steps + 1))
+    parts.append(f"stop AS (SELECT coalesce(min(step) FILTER (WHERE moved = 0), {max_steps}) AS s FROM ({moves}))")
+    finals = " UNION ALL ".join(f"SELECT {i} AS step, cid, cx, cy, n FROM c{i}" for i in range(1, max_steps + 1))
+    parts.append(f"finals AS ({finals})")
+    return ("WITH " + ",\n".join(parts) +
+            "\nSELECT cid, cx, cy, n, CAST(step AS INTEGER) AS steps_run FROM finals WHERE step = (SELECT s FROM stop)")
+
+
+KMEANS_UNTIL_STABLE_SQL = _until_stable_sql(50)
+
+
 def kmeans_until_stable(spark: SparkSession, tables_dir: str, set_name: str = "grid", max_steps: int = 50,
                         store_dir: str | None = None) -> DataFrame:
     """Steps until no point changes its centroid (or ``max_steps``), centroids stored per step."""

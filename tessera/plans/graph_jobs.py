@@ -56,21 +56,26 @@ def bfs_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_adjacency(_adjacency(spark, tables_dir), seeds=10, rounds=1)
 
 
-def _bfs_sql(seeds_sql: str, rounds: int) -> str:
+_ADJACENCY_EDGES_SQL = """SELECT DISTINCT id AS src, e AS dst
+    FROM (SELECT id, unnest(adjacent) AS e FROM adjacency) WHERE e IS NOT NULL"""
+
+
+def _bfs_sql(seeds_sql: str, rounds: int, edges_sql: str = _ADJACENCY_EDGES_SQL,
+             vertices_sql: str = "SELECT id FROM adjacency") -> str:
     """Recursive SQL for the least (depth, seed) label of every vertex within ``rounds`` hops."""
     return f"""
 WITH RECURSIVE
-edges AS (SELECT DISTINCT id AS src, e AS dst FROM (SELECT id, unnest(adjacent) AS e FROM adjacency)
-          WHERE e IS NOT NULL),
+edges AS ({edges_sql}),
 seeds AS {seeds_sql},
 reach(id, seed, depth) AS (
   SELECT id, id, 0 FROM seeds
   UNION
   SELECT e.dst, r.seed, r.depth + 1 FROM reach r JOIN edges e ON e.src = r.id WHERE r.depth < {rounds}
 ),
-best AS (SELECT id, arg_min(seed, depth * 4294967296 + seed) AS seed, min(depth) AS depth
-         FROM reach GROUP BY id),
-vertices AS (SELECT id FROM adjacency UNION SELECT id FROM best)
+nearest AS (SELECT id, min(depth) AS depth FROM reach GROUP BY id),
+best AS (SELECT r.id, min(r.seed) AS seed, n.depth FROM reach r
+         JOIN nearest n ON r.id = n.id AND r.depth = n.depth GROUP BY r.id, n.depth),
+vertices AS ({vertices_sql} UNION SELECT id FROM best)
 SELECT v.id, coalesce(b.seed, -1) AS seed, b.depth::INTEGER AS depth
 FROM vertices v LEFT JOIN best b ON v.id = b.id
 """
@@ -190,6 +195,13 @@ def edge_graph_partition(spark: SparkSession, tables_dir: str, seeds: int = 10,
                                store_dir=snapshot_dir or new_work_dir(spark, "edge-bfs-rounds"))
 
 
+EDGE_GRAPH_PARTITION_SQL = _bfs_sql(
+    "(SELECT DISTINCT src AS id FROM edge_list WHERE src IS NOT NULL ORDER BY id LIMIT 10)", 8,
+    edges_sql="SELECT DISTINCT src, dst FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL",
+    vertices_sql="SELECT src AS id FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL "
+                 "UNION SELECT dst FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL")
+
+
 def adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``src, dst`` row per non-null list element."""
     return graph.adjacency_edges(_adjacency(spark, tables_dir))

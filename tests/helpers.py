@@ -14,6 +14,7 @@ PROJECT_TABLES = ["edge_list", "adjacency", "points", "centroid_sets", "employee
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for t in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con

@@ -21,6 +21,9 @@ CASES = [
     (km.kmeans_merge_partials, km.KMEANS_MERGE_PARTIALS_SQL),
     (km.kmeans_step, km.KMEANS_STEP_JOB_SQL),
     (km.kmeans_partial_sums, km.KMEANS_PARTIAL_SUMS_JOB_SQL),
+    (km.kmeans_five_steps, km.KMEANS_FIVE_STEPS_SQL),
+    (km.kmeans_resume, km.KMEANS_RESUME_SQL),
+    (km.kmeans_until_stable, km.KMEANS_UNTIL_STABLE_SQL),
     (deg.in_degree_ranking, deg.IN_DEGREE_RANKING_SQL),
     (deg.in_degree_top_k, deg.IN_DEGREE_TOP_K_SQL),
     (deg.in_degree_histogram, deg.IN_DEGREE_HISTOGRAM_SQL),
@@ -43,6 +46,7 @@ CASES = [
     (gr.partition_edge_cut, gr.PARTITION_EDGE_CUT_SQL),
     (gr.graph_partition_block_seeds, gr.GRAPH_PARTITION_BLOCK_SEEDS_SQL),
     (gr.block_seed_partition_sizes, gr.BLOCK_SEED_PARTITION_SIZES_SQL),
+    (gr.edge_graph_partition, gr.EDGE_GRAPH_PARTITION_SQL),
     (gr.adjacency_to_edges, gr.ADJACENCY_TO_EDGES_SQL),
     (gr.edges_to_adjacency, gr.EDGES_TO_ADJACENCY_SQL),
     (gr.adjacency_merge_lines, gr.ADJACENCY_MERGE_LINES_SQL),
