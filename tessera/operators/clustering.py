@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
 from tessera.sources.centroids import MAX_CENTROIDS
-from tessera.sources.storage import numbered_children
+from tessera.sources.storage import attempt_folder, committed_units
 
 # Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
 _CELLS_PER_CHUNK = 1 << 20
@@ -227,11 +227,11 @@ _STEP_SCHEMA = "cid int, cx double, cy double, n bigint, moved bigint"
 def _store_step(spark: SparkSession, store_dir: str, step: int, rows: list, moved: int | None) -> None:
     """Write a finished step's centroids (and how many points moved in it) as one file."""
     frame = spark.createDataFrame([(*r, moved) for r in rows], _STEP_SCHEMA)
-    frame.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/step={step:05d}")
+    frame.coalesce(1).write.mode("errorifexists").parquet(attempt_folder(store_dir, "step=", step))
 
 
-def _load_step(spark: SparkSession, store_dir: str, step: int) -> tuple[list, int | None]:
-    rows = spark.read.schema(_STEP_SCHEMA).parquet(f"{store_dir}/step={step:05d}").collect()
+def _load_step(spark: SparkSession, path: str) -> tuple[list, int | None]:
+    rows = spark.read.schema(_STEP_SCHEMA).parquet(path).collect()
     moved = rows[0]["moved"] if rows else None
     return sorted([(r["cid"], r["cx"], r["cy"], r["n"]) for r in rows]), moved
 
@@ -246,8 +246,8 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     * Centroids without points are dropped for all later steps.
     * The valid points are persisted once; each step reads them, never the source again.
     * With ``store_dir`` the centroids of every finished step are written to
-      ``{store_dir}/step=NNNNN``; a later call with the same folder continues after the
-      last committed step, so a stopped run never repeats or skips a step.
+      ``{store_dir}/step=NNNNN_<attempt>``; a later call with the same folder continues
+      after the last committed step, so a stopped run never repeats or skips a step.
     * ``stop_after`` ends the call after that step (used to stop and later resume a run).
     """
     spark = points.sparkSession
@@ -257,11 +257,13 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     done = 0
     stable = False
     if store_dir is not None:
-        finished = numbered_children(spark, store_dir, "step=")
+        finished = committed_units(spark, store_dir, "step=")
         if finished:
-            done = finished[-1]
-            last, moved = _load_step(spark, store_dir, done)
-            previous = Centers.from_rows(_load_step(spark, store_dir, done - 1)[0]) if done >= 2 else centers
+            if sorted(finished) != list(range(1, len(finished) + 1)):
+                raise ValueError(f"steps in {store_dir} are not contiguous: {sorted(finished)}")
+            done = max(finished)
+            last, moved = _load_step(spark, finished[done])
+            previous = Centers.from_rows(_load_step(spark, finished[done - 1])[0]) if done >= 2 else centers
             centers = Centers.from_rows(last)
             counts = {r[0]: r[3] for r in last}
             # A resumed run must not step past a stop an earlier attempt already reached.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage, new_work_dir
-from tessera.sources.storage import numbered_children
+from tessera.sources.storage import attempt_folder, committed_units
 
 UNASSIGNED = -1
 # Largest frontier or visited set (in rows of two longs) that may be broadcast.
@@ -94,30 +94,32 @@ def _seed_layer(seeds: DataFrame) -> DataFrame:
 
 
 class _Layers:
-    """Finished BFS layers as committed Parquet folders ``round=NNNN`` in a shared folder.
+    """Finished BFS layers as committed Parquet folders ``round=NNNNN_<attempt>``.
 
     Writing a layer cuts the lineage (later rounds read it back), makes every round
     resumable, and yields the layer's row count from the same job through observed
-    metrics, so a round costs one write and no separate count.
+    metrics, so a round costs one write and no separate count. Each attempt writes a new
+    folder and nothing is ever deleted; readers use the first committed attempt per round.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
+        self.paths: dict[int, str] = {}
 
     def committed(self) -> list[int]:
-        return numbered_children(self.spark, self.store_dir, "round=")
-
-    def path(self, depth: int) -> str:
-        return f"{self.store_dir}/round={depth:04d}"
+        self.paths = committed_units(self.spark, self.store_dir, "round=")
+        return sorted(self.paths)
 
     def keep(self, layer: DataFrame, depth: int) -> tuple[DataFrame, int]:
         observed = Observation(f"bfs_round_{depth}")
-        layer.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(depth))
+        path = attempt_folder(self.store_dir, "round=", depth)
+        layer.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.paths[depth] = path
         return self.read(depth), int(observed.get["rows"])
 
     def read(self, depth: int) -> DataFrame:
-        return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(self.path(depth))
+        return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(self.paths[depth])
 
 
 def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
@@ -128,7 +130,7 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
     ``edges`` must be distinct ``src, dst`` pairs without NULLs (see ``graph_edges``);
     persist or checkpoint them first, since every round scans them.
     ``max_depth=None`` runs until no new vertex is reached.
-    Every finished round is written to ``{store_dir}/round=NNNN`` (the vertices first
+    Every finished round is written to ``{store_dir}/round=NNNNN_<attempt>`` (the vertices first
     labelled in that round) and read back for the next one; ``store_dir`` defaults to a
     fresh folder below ``spark.checkpoint.dir``. A later call with the same folder
     continues after the last committed round, so a stopped run never repeats or skips a

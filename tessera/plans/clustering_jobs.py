@@ -203,7 +203,7 @@ def kmeans_merge_partials(spark: SparkSession, tables_dir: str, set_name: str =
     before = F.col("taken_at") < F.to_timestamp(F.lit(cut))
     for name, portion in (("earlier", points.where(before)), ("later", points.where(~before))):
         clustering.kmeans_partials(portion, centers, tie="last", squared=True) \
-            .write.mode("overwrite").parquet(f"{store}/{name}")
+            .write.mode("errorifexists").parquet(f"{store}/{name}")
     stored = spark.read.parquet(f"{store}/earlier", f"{store}/later")
     return clustering.merge_partials(stored, centers.to_frame(spark))
 

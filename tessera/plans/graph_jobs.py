@@ -227,7 +227,7 @@ FROM edge_list WHERE src IS NOT NULL GROUP BY src
 def adjacency_merge_lines(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """One row per vertex with the neighbours of all its lines in file order; written as Parquet."""
     out = out_path or new_work_dir(spark, "merged-adjacency")
-    graph.merge_lines(_adjacency(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    graph.merge_lines(_adjacency(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

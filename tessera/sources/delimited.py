@@ -98,12 +98,12 @@ def read_delimited(spark: SparkSession, path: str, schema: str | Layout, sep: st
     return parse_lines(lines, layout, sep=sep)
 
 
-def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "errorifexists") -> None:
     """Write one text line per row (``line`` is a string column or expression)."""
     col = F.col(line) if isinstance(line, str) else line
     df.select(col.alias("value")).write.mode(mode).text(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write all columns as unquoted ``sep``-joined lines, NULL as an empty field."""
     write_lines(df, path, delimited_line([F.col(c) for c in df.columns], sep), mode)

@@ -123,8 +123,8 @@ def write_validated(lines: DataFrame, out_dir: str, strict: bool = False) -> Dat
             if bad is not None:
                 raise ValueError(f"invalid line {bad[0]}:{bad[1]}: {bad[2]!r}")
         for kind in KINDS:
-            valid_records(checked, kind).write.mode("overwrite").parquet(f"{out_dir}/records/{kind}")
-        invalid_lines(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+            valid_records(checked, kind).write.mode("errorifexists").parquet(f"{out_dir}/records/{kind}")
+        invalid_lines(checked).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     finally:
         checked.unpersist()
     return lines.sparkSession.read.parquet(f"{out_dir}/quarantine")

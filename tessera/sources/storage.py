@@ -1,12 +1,18 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
-Resumable jobs need to know which steps or rounds an earlier attempt committed. They go
-through the same Hadoop file system Spark itself uses, so the paths work unchanged on
-HDFS, object stores and local folders.
+Resumable jobs need to know which steps, rounds or micro-batches an earlier attempt
+committed. Each attempt writes into its own folder ``{prefix}{number}_{attempt}`` and
+never deletes anything; a Spark write leaves a commit marker only when it finished, and
+readers take the first committed attempt of each number. A replayed or retried unit of
+work therefore cannot be counted twice, and nothing written by another run is removed.
+The helpers use the file system Spark itself uses, so paths work unchanged on HDFS,
+object stores and local folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -24,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def require_absent(spark: SparkSession, path: str) -> str:
+    """Refuse to reuse an existing location (the library never clears one it did not make)."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists; pass a new location")
+    return path
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its commit marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}")
@@ -37,11 +50,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Sorted numbers ``n`` of committed sub-folders named ``{prefix}{n}``."""
-    numbers = []
+def attempt_folder(folder: str, prefix: str, number: int) -> str:
+    """A new, unique folder for one attempt at unit ``number``."""
+    return f"{folder.rstrip('/')}/{prefix}{number:05d}_{uuid.uuid4().hex[:16]}"
+
+
+def committed_units(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Unit number -> path of its first committed attempt, for sub-folders ``{prefix}{n}_{id}``."""
+    units: dict[int, str] = {}
     for name in child_names(spark, folder):
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if is_committed(spark, f"{folder.rstrip('/')}/{name}"):
-                numbers.append(int(name[len(prefix):]))
-    return sorted(numbers)
+        if not name.startswith(prefix):
+            continue
+        number, _, _ = name[len(prefix):].partition("_")
+        if number.isdigit() and int(number) not in units:
+            path = f"{folder.rstrip('/')}/{name}"
+            if is_committed(spark, path):
+                units[int(number)] = path
+    return units

@@ -11,6 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.storage import require_absent
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 # Text-table options: keep values exactly as stored (no whitespace trimming on write or
@@ -40,7 +42,12 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def create_delimited_table(spark: SparkSession, name: str, schema: str, location: str,
                            sep: str = ",") -> None:
-    """Declare ``name`` as a delimited text table at ``location`` with a fixed schema."""
+    """Declare ``name`` as a delimited text table at a new ``location`` with a fixed schema.
+
+    The location must not exist yet, so later overwriting loads only ever replace rows
+    that loads of this table wrote.
+    """
+    require_absent(spark, location)
     options = dict(TEXT_TABLE_OPTIONS, sep=sep)
     opts = ", ".join(f"'{k}' '{v}'" if v != "'" else f"'{k}' \"'\"" for k, v in options.items())
     spark.sql(f"CREATE TABLE {_check_name(name)} ({schema}) USING csv OPTIONS ({opts}) LOCATION '{location}'")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
 from tessera.operators.clustering import Centers, assign_nearest
-from tessera.sources.raw_lines import KINDS, invalid_lines, valid_records, with_validity
-from tessera.streaming.sinks import latest_rows, run_until_caught_up, versioned_writer
+from tessera.sources.raw_lines import KINDS, invalid_lines, kind_counts, valid_records, with_validity
+from tessera.sources.storage import attempt_folder
+from tessera.streaming.sinks import batch_writer, committed_batches, latest_rows, run_until_caught_up
 
 EDGE_SCHEMA = "src bigint, dst bigint, seen_at timestamp"
 POINT_SCHEMA = "point_id bigint, source string, x double, y double, taken_at timestamp"
@@ -36,7 +37,7 @@ def in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     edges = _stream(spark, source_dir, EDGE_SCHEMA, max_files_per_trigger)
     counts = edges.where(F.col("dst").isNotNull()).groupBy(F.col("dst").alias("node")).agg(
         F.count(F.lit(1)).alias("cnt"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir)),
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
     return latest_rows(spark, out_dir, ["node"], "node bigint, cnt bigint")
 
@@ -57,7 +58,7 @@ def hourly_in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str,
     counts = (edges.groupBy(F.window("seen_at", "1 hour").alias("w"), F.col("dst").alias("node"))
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select(F.col("w.start").alias("window_start"), "node", "cnt"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir)),
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
     return latest_rows(spark, out_dir, ["window_start", "node"], "window_start timestamp, node bigint, cnt bigint")
 
@@ -87,7 +88,7 @@ def kmeans_partials_stream(spark: SparkSession, source_dir: str, centroids: Data
     valid = points.where(is_valid_point("x", "y")).select("x", "y")
     sums = assign_nearest(valid, centers, tie="first", squared=True).groupBy("cid").agg(
         F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"), F.count(F.lit(1)).alias("n"))
-    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir)),
+    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
     return latest_rows(spark, out_dir, ["cid"], "cid int, sum_x double, sum_y double, n bigint")
 
@@ -97,7 +98,7 @@ def grouped_average_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     """Running mean per key from running sums and counts: ``key, mean``."""
     readings = _stream(spark, source_dir, READING_SCHEMA, max_files_per_trigger)
     sums = readings.groupBy("key").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
-    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir)),
+    run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
     latest = latest_rows(spark, out_dir, ["key"], "key int, total double, n bigint")
     return latest.select("key", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean"))
@@ -108,12 +109,12 @@ def _ingest_batch(out_dir: str):
         checked = with_validity(batch).persist()
         try:
             for kind in KINDS:
-                (valid_records(checked, kind).write.mode("overwrite")
-                 .parquet(f"{out_dir}/records/{kind}/batch={batch_id}"))
-            invalid_lines(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-            (checked.groupBy("kind").agg(F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
-                                         F.count(F.when(~F.col("valid"), 1)).alias("bad_lines"))
-             .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
+                (valid_records(checked, kind).write.mode("errorifexists")
+                 .parquet(attempt_folder(f"{out_dir}/records/{kind}", "batch=", batch_id)))
+            (invalid_lines(checked).write.mode("errorifexists")
+             .parquet(attempt_folder(f"{out_dir}/quarantine", "batch=", batch_id)))
+            (kind_counts(checked).write.mode("errorifexists")
+             .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
         finally:
             checked.unpersist()
 
@@ -124,13 +125,13 @@ def raw_lines_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate arriving lines: typed records per kind, invalid lines to quarantine.
 
-    Layout of ``out_dir``: ``records/{kind}/batch=N``, ``quarantine/batch=N`` and
-    ``counts/batch=N``; each batch overwrites only its own folders, so a replayed batch
-    cannot duplicate rows. Returns ``kind, valid_lines, bad_lines`` over all batches.
+    Layout of ``out_dir``: ``records/{kind}``, ``quarantine`` and ``counts``, each holding
+    one ``batch=NNNNN_<attempt>`` folder per micro-batch attempt; readers take the first
+    committed attempt of every batch, so a replayed batch cannot duplicate rows.
+    Returns ``kind, valid_lines, bad_lines`` over all batches.
     """
     lines = _stream(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)
     run_until_caught_up(lines.writeStream.foreachBatch(_ingest_batch(out_dir)), checkpoint_dir)
-    counts = spark.read.schema("kind string, valid_lines bigint, bad_lines bigint, batch bigint").parquet(
-        f"{out_dir}/counts")
+    counts = committed_batches(spark, f"{out_dir}/counts", "kind string, valid_lines bigint, bad_lines bigint")
     return counts.groupBy("kind").agg(F.sum("valid_lines").cast("bigint").alias("valid_lines"),
                                       F.sum("bad_lines").cast("bigint").alias("bad_lines"))

@@ -1,9 +1,10 @@
-"""Exactly-once output for streaming aggregations.
+"""Exactly-once output for streaming aggregations without deleting anything.
 
-Running aggregates live in Spark's checkpointed state store. Each micro-batch's updated
-rows are written with ``foreachBatch`` to ``{out}/batch=N``, overwriting that folder, so
-a batch replayed after a failure replaces its own earlier attempt instead of adding to
-it. Readers take, per key, the row of the newest batch.
+Running aggregates live in Spark's checkpointed state store. Each micro-batch's rows are
+written with ``foreachBatch`` to a fresh folder ``{out}/batch=NNNNN_<attempt>``. If a
+batch is replayed after a failure, the replay writes another attempt folder; readers use
+the first committed attempt of every batch, so a batch counts exactly once and no file
+of an earlier attempt has to be removed.
 """
 
 from __future__ import annotations
@@ -14,23 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tessera.sources.storage import attempt_folder, committed_units
 
-def batch_folder(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch={batch_id}"
+PREFIX = "batch="
 
 
-def versioned_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch to its own numbered folder."""
+def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each batch attempt to its own new folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        batch.write.mode("errorifexists").parquet(attempt_folder(out_dir, PREFIX, batch_id))
 
     return write
 
 
+def committed_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """All rows of the first committed attempt of every batch, with a ``batch`` column."""
+    paths = [path for _, path in sorted(committed_units(spark, out_dir, PREFIX).items())]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    number = F.regexp_extract(F.col("_metadata.file_path"), rf"/{PREFIX}(\d+)_[^/]*/[^/]*$", 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn("batch", number.cast("bigint"))
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Per key (NULL keys included), the row written by the newest batch."""
-    versions = spark.read.schema(f"{schema}, batch bigint").parquet(out_dir)
+    versions = committed_batches(spark, out_dir, schema)
     values = [c for c in versions.columns if c not in (*keys, "batch")]
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -102,8 +102,8 @@ def test_round_trip_is_bit_exact(spark, scratch):
     values = [(1, 1.5, -0.0), (2, float("nan"), 1e300), (3, None, 5e-324), (3, None, 5e-324),
               (None, 123456789.123456789, -7.25e6)]
     df = spark.createDataFrame(values, "point_id bigint, x double, y double")
-    write_delimited(df, scratch)
-    back = rows(read_delimited(spark, scratch, "point_id bigint, x double, y double"))
+    write_delimited(df, f"{scratch}/points")
+    back = rows(read_delimited(spark, f"{scratch}/points", "point_id bigint, x double, y double"))
 
     def bits(r):
         return tuple(None if v is None else (v.hex() if isinstance(v, float) else v) for v in r)
