@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tessera.session import new_work_dir, table_path
 from tessera.sources.centroids import centroid_set
 from tessera.sources.delimited import write_lines
 
-DEFAULT_CUT = "2026-03-15 00:00:00"
+DEFAULT_CUT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +193,7 @@ GROUP BY c.cid
 
 
 def kmeans_merge_partials(spark: SparkSession, tables_dir: str, set_name: str = "grid",
-                          cut: str = DEFAULT_CUT, store_dir: str | None = None) -> DataFrame:
+                          cut: dt.datetime = DEFAULT_CUT, store_dir: str | None = None) -> DataFrame:
     """Store partial sums of the points before ``cut`` and after it, then merge the stored tables.
 
     The merge reads only the two small partial-sum tables, never the points again, which
@@ -200,7 +202,7 @@ def kmeans_merge_partials(spark: SparkSession, tables_dir: str, set_name: str =
     store = store_dir or new_work_dir(spark, "kmeans-portions")
     points = _points(spark, tables_dir)
     centers = _centers(spark, tables_dir, set_name)
-    before = F.col("taken_at") < F.to_timestamp(F.lit(cut))
+    before = F.col("taken_at") < F.lit(cut)
     for name, portion in (("earlier", points.where(before)), ("later", points.where(~before))):
         clustering.kmeans_partials(portion, centers, tie="last", squared=True) \
             .write.mode("errorifexists").parquet(f"{store}/{name}")

@@ -1,6 +1,6 @@
 """Text readers and writers, named tables and raw-line validation."""
 
-from tessera.sources.centroids import MAX_CENTROIDS, centroid_lines, centroid_set
+from tessera.sources.centroids import MAX_CENTROIDS, centroid_lines, centroid_set, read_centroids
 from tessera.sources.delimited import (
     parse_lines,
     parse_schema,
@@ -17,6 +17,7 @@ from tessera.sources.raw_lines import (
     lines_of_kind,
     parse_adjacency,
     parse_kind,
+    read_adjacency,
     with_validity,
     write_validated,
 )
@@ -39,6 +40,8 @@ __all__ = [
     "parse_kind",
     "parse_lines",
     "parse_schema",
+    "read_adjacency",
+    "read_centroids",
     "read_delimited",
     "replace_table",
     "with_validity",

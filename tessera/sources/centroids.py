@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, read_double, split_fields
 from tessera.sources.delimited import layout_is_valid
-from tessera.sources.raw_lines import LAYOUTS
+from tessera.sources.raw_lines import FILE_ORDER, LAYOUTS, lines_of_files
 
 MAX_CENTROIDS = 100_000
 
 
-def centroid_lines(lines: DataFrame, k: int = 100, max_centroids: int = MAX_CENTROIDS) -> DataFrame:
-    """The first ``k`` valid ``x,y`` lines in (path, line_no) order as ``cid, cx, cy``.
+def centroid_lines(lines: DataFrame, k: int = 100, max_centroids: int = MAX_CENTROIDS,
+                   order: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """The first ``k`` valid ``x,y`` lines in file order as ``cid, cx, cy``.
 
     ``k = 0`` keeps every valid line (up to ``max_centroids``). A line is valid when it
     has exactly two fields that both read as doubles other than NaN; invalid lines are
@@ -28,11 +29,11 @@ def centroid_lines(lines: DataFrame, k: int = 100, max_centroids: int = MAX_CENT
     fields = split_fields(F.col("line"))
     x, y = read_double(field(fields, 1)), read_double(field(fields, 2))
     valid = (lines.where(layout_is_valid(F.col("line"), fields, LAYOUTS["centroids"]))
-             .select("path", "line_no", x.alias("cx"), y.alias("cy"))
+             .select(*order, x.alias("cx"), y.alias("cy"))
              .where(~F.isnan("cx") & ~F.isnan("cy")))
     cap = k if k > 0 else max_centroids + 1
     # A top-k sort keeps at most ``cap`` rows per task, so the single final task stays small.
-    first = valid.orderBy("path", "line_no").limit(cap)
+    first = valid.orderBy(*order).limit(cap)
     rows = first.collect()
     if not rows:
         raise ValueError("no valid centroid line: refusing to return an empty centroid set")
@@ -44,6 +45,11 @@ def centroid_lines(lines: DataFrame, k: int = 100, max_centroids: int = MAX_CENT
     return table
 
 
+def read_centroids(spark, path: str, k: int = 100, max_centroids: int = MAX_CENTROIDS) -> DataFrame:
+    """The first ``k`` valid lines of centroid text files (file order) as ``cid, cx, cy``."""
+    return centroid_lines(lines_of_files(spark, path), k, max_centroids, order=FILE_ORDER)
+
+
 def centroid_set(centroid_sets: DataFrame, set_name: str, max_cid: int | None = None) -> DataFrame:
     """Rows of one named set as ``cid, cx, cy`` (optionally only ``cid < max_cid``)."""
     rows = centroid_sets.where(F.col("set_name") == F.lit(set_name))

@@ -39,13 +39,25 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(path, line)`` rows with the file path of each line.
+    """Read text files as ``path, block_start, row, line`` with each line's file order.
 
-    Line numbers are not recoverable from a distributed text scan; jobs that need file
-    order take it from a lines table or a line-number column written by the producer.
+    A distributed scan has no line numbers, but every line knows its file, the start of
+    the file split it came from, and an id that increases in read order within that
+    split; ``(path, block_start, row)`` therefore sorts the lines in file order.
     """
     return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block_start"),
+                    F.monotonically_increasing_id().alias("row"),
+                    F.col("value").alias("line")))
+
+
+FILE_ORDER = ("path", "block_start", "row")
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """Adjacency text files ``id,n1,n2,...`` as ``path, block_start, row, id, adjacent``."""
+    return parse_adjacency(lines_of_files(spark, path), keep=FILE_ORDER)
 
 
 def adjacency_is_valid(line: Column, fields: Column) -> Column:

@@ -109,3 +109,18 @@ def test_round_trip_is_bit_exact(spark, scratch):
         return tuple(None if v is None else (v.hex() if isinstance(v, float) else v) for v in r)
 
     assert sorted(map(bits, back), key=repr) == sorted(map(bits, values), key=repr)
+
+
+def test_file_readers_keep_file_order(spark, scratch):
+    from tessera.sources.centroids import read_centroids
+    from tessera.sources.delimited import write_lines
+    from tessera.sources.raw_lines import read_adjacency
+
+    centroid_text = spark.createDataFrame([("bad",), ("5,6",), ("1,NaN",), ("7,8",), ("9,10",)], "line string")
+    write_lines(centroid_text.coalesce(1), f"{scratch}/centroids", "line")
+    assert rows(read_centroids(spark, f"{scratch}/centroids", k=2)) == [(0, 5.0, 6.0), (1, 7.0, 8.0)]
+
+    adjacency_text = spark.createDataFrame([("3,4,4",), ("5",), ("x,1",)], "line string")
+    write_lines(adjacency_text.coalesce(1), f"{scratch}/adjacency", "line")
+    got = read_adjacency(spark, f"{scratch}/adjacency").orderBy("path", "block_start", "row")
+    assert [(r["id"], r["adjacent"]) for r in got.collect()] == [(3, [4, 4]), (5, []), (None, [1])]
