@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import field, read_integer, reads_as_integer, split_fields
-from tessera.sources.delimited import Layout, layout_is_valid, parse_lines
+from tessera.sources.delimited import Layout, layout_is_valid, parse_lines, read_field
+from tessera.sources.storage import exists
 
 # Fixed positional layouts of the record kinds; adjacency lines are an id followed by
 # any number of neighbour ids and are handled separately.
@@ -67,6 +68,15 @@ def adjacency_is_valid(line: Column, fields: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def adjacency_columns(fields: Column) -> tuple[Column, Column]:
+    """``id`` and ``adjacent`` from the fields of one adjacency line."""
+    neighbours = F.when(
+        F.size(fields) > F.lit(1),
+        F.transform(F.slice(fields, 2, F.size(fields) - F.lit(1)), lambda f: read_integer(f, "bigint")),
+    ).otherwise(F.array().cast("array<bigint>"))
+    return read_integer(field(fields, 1), "bigint"), neighbours
+
+
 def parse_adjacency(lines: DataFrame, line_col: str = "line", sep: str = ",",
                     keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """Variable-length lines ``id,n1,n2,...`` -> ``id bigint, adjacent array<bigint>``.
@@ -74,15 +84,9 @@ def parse_adjacency(lines: DataFrame, line_col: str = "line", sep: str = ",",
     Tokens that do not read give NULL (as id or as list element); a line holding only an
     id gives an empty list; empty lines give no row.
     """
-    fields = split_fields(F.col(line_col), sep)
-    neighbours = F.when(
-        F.size(fields) > F.lit(1),
-        F.transform(F.slice(fields, 2, F.size(fields) - F.lit(1)), lambda f: read_integer(f, "bigint")),
-    ).otherwise(F.array().cast("array<bigint>"))
+    ident, neighbours = adjacency_columns(split_fields(F.col(line_col), sep))
     return (lines.where(F.col(line_col) != F.lit(""))
-            .select(*[F.col(k) for k in keep],
-                    read_integer(field(fields, 1), "bigint").alias("id"),
-                    neighbours.alias("adjacent")))
+            .select(*[F.col(k) for k in keep], ident.alias("id"), neighbours.alias("adjacent")))
 
 
 def parse_kind(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -120,26 +124,72 @@ def first_invalid(checked: DataFrame) -> tuple[str, int, str] | None:
     return (rows[0]["path"], rows[0]["line_no"], rows[0]["line"]) if rows else None
 
 
+def record_columns() -> dict[str, list[str]]:
+    """The typed columns of every kind, in layout order."""
+    cols = {kind: [name for name, _ in layout] for kind, layout in LAYOUTS.items()}
+    cols[ADJACENCY] = ["id", "adjacent"]
+    return cols
+
+
+def validated_rows(checked: DataFrame) -> DataFrame:
+    """One row per line with every kind's typed columns side by side (NULL where unused).
+
+    Valid lines carry their typed fields; invalid lines carry the line text. Partitioned
+    by ``valid`` and ``kind``, this is a typed table per kind plus a quarantine, written in
+    one pass over the input.
+    """
+    fields = split_fields(F.col("line"))
+    kind, valid = F.col("kind"), F.col("valid")
+    typed: dict[str, Column] = {}
+    for name_kind, layout in LAYOUTS.items():
+        for i, (name, t) in enumerate(layout):
+            value = F.when(kind == F.lit(name_kind), read_field(field(fields, i + 1), t))
+            typed[name] = value if name not in typed else F.coalesce(typed[name], value)
+    ident, neighbours = adjacency_columns(fields)
+    typed["id"] = F.when(kind == F.lit(ADJACENCY), ident)
+    typed["adjacent"] = F.when(kind == F.lit(ADJACENCY), neighbours)
+    return checked.select("path", "line_no", F.when(~valid, F.col("line")).alias("line"),
+                          *[F.when(valid, c).alias(n) for n, c in typed.items()], "valid", "kind")
+
+
 def write_validated(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Write valid records of every kind to a typed Parquet table and bad lines to quarantine.
+    """Validate every line and write typed records and quarantine in one pass.
 
-    Layout of ``out_dir``: ``records/{kind}`` (Parquet, typed columns plus ``path`` and
-    ``line_no``) and ``quarantine`` (Parquet, ``path, line_no, line, kind``). In strict
-    mode nothing is written if any line is invalid; the error names the first one.
-    Returns the quarantine table as read back from storage.
+    Layout of ``out_dir``: ``valid=true/kind={kind}`` holds each kind's records (read them
+    with ``stored_records``) and ``valid=false`` the quarantined lines with ``path,
+    line_no, line, kind``. In strict mode nothing is written if any line is invalid; the
+    error names the first one. Returns the quarantine as read back from storage.
     """
-    checked = with_validity(lines).persist()
-    try:
-        if strict:
-            bad = first_invalid(checked)
-            if bad is not None:
-                raise ValueError(f"invalid line {bad[0]}:{bad[1]}: {bad[2]!r}")
-        for kind in KINDS:
-            valid_records(checked, kind).write.mode("errorifexists").parquet(f"{out_dir}/records/{kind}")
-        invalid_lines(checked).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    finally:
-        checked.unpersist()
-    return lines.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    checked = with_validity(lines)
+    if strict:
+        bad = first_invalid(checked)
+        if bad is not None:
+            raise ValueError(f"invalid line {bad[0]}:{bad[1]}: {bad[2]!r}")
+    validated_rows(checked).write.partitionBy("valid", "kind").mode("errorifexists").parquet(out_dir)
+    return stored_quarantine(lines.sparkSession, out_dir)
+
+
+_COLUMN_TYPES = {name: t for layout in LAYOUTS.values() for name, t in layout}
+_COLUMN_TYPES.update({"id": "bigint", "adjacent": "array<bigint>"})
+
+
+def stored_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Typed records of one kind from a validated folder: ``path, line_no, *fields``."""
+    cols = record_columns()[kind]
+    schema = ", ".join(["path string", "line_no bigint", *[f"{c} {_COLUMN_TYPES[c]}" for c in cols]])
+    folder = f"{out_dir.rstrip('/')}/valid=true/kind={kind}"
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines of a validated folder: ``path, line_no, line, kind``."""
+    folder = f"{out_dir.rstrip('/')}/valid=false"
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "path string, line_no bigint, line string, kind string")
+    return (spark.read.option("basePath", out_dir).parquet(folder)
+            .select("path", "line_no", "line", F.col("kind").cast("string")))
 
 
 def kind_counts(checked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from tessera.streaming.jobs import (
     grouped_average_stream,
     hourly_in_degree_stream,
     in_degree_stream,
+    ingested_records,
     kmeans_partials_stream,
     nearest_centroid_stream,
     raw_lines_ingest_stream,
@@ -13,6 +14,7 @@ __all__ = [
     "grouped_average_stream",
     "hourly_in_degree_stream",
     "in_degree_stream",
+    "ingested_records",
     "kmeans_partials_stream",
     "nearest_centroid_stream",
     "raw_lines_ingest_stream",

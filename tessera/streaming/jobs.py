@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
 from tessera.operators.clustering import Centers, assign_nearest
-from tessera.sources.raw_lines import KINDS, invalid_lines, kind_counts, valid_records, with_validity
+from tessera.sources.raw_lines import kind_counts, validated_rows, with_validity
 from tessera.sources.storage import attempt_folder
 from tessera.streaming.sinks import batch_writer, committed_batches, latest_rows, run_until_caught_up
 
@@ -106,17 +106,11 @@ def grouped_average_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
 def _ingest_batch(out_dir: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = with_validity(batch).persist()
-        try:
-            for kind in KINDS:
-                (valid_records(checked, kind).write.mode("errorifexists")
-                 .parquet(attempt_folder(f"{out_dir}/records/{kind}", "batch=", batch_id)))
-            (invalid_lines(checked).write.mode("errorifexists")
-             .parquet(attempt_folder(f"{out_dir}/quarantine", "batch=", batch_id)))
-            (kind_counts(checked).write.mode("errorifexists")
-             .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
-        finally:
-            checked.unpersist()
+        checked = with_validity(batch)
+        (validated_rows(checked).write.partitionBy("valid", "kind").mode("errorifexists")
+         .parquet(attempt_folder(f"{out_dir}/lines", "batch=", batch_id)))
+        (kind_counts(checked).write.mode("errorifexists")
+         .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
 
     return ingest
 
@@ -125,9 +119,11 @@ def raw_lines_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate arriving lines: typed records per kind, invalid lines to quarantine.
 
-    Layout of ``out_dir``: ``records/{kind}``, ``quarantine`` and ``counts``, each holding
-    one ``batch=NNNNN_<attempt>`` folder per micro-batch attempt; readers take the first
-    committed attempt of every batch, so a replayed batch cannot duplicate rows.
+    Layout of ``out_dir``: ``lines`` and ``counts``, each holding one
+    ``batch=NNNNN_<attempt>`` folder per micro-batch attempt; a ``lines`` attempt is a
+    validated folder (typed records per kind and quarantine, see ``write_validated``),
+    written in one pass. Readers take the first committed attempt of every batch
+    (``ingested_records``), so a replayed batch cannot duplicate rows.
     Returns ``kind, valid_lines, bad_lines`` over all batches.
     """
     lines = _stream(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)
@@ -135,3 +131,16 @@ def raw_lines_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
     counts = committed_batches(spark, f"{out_dir}/counts", "kind string, valid_lines bigint, bad_lines bigint")
     return counts.groupBy("kind").agg(F.sum("valid_lines").cast("bigint").alias("valid_lines"),
                                       F.sum("bad_lines").cast("bigint").alias("bad_lines"))
+
+
+def ingested_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Typed records of one kind over every committed micro-batch of an ingest stream."""
+    from tessera.sources.raw_lines import stored_records
+    from tessera.sources.storage import committed_units
+
+    frames = [stored_records(spark, path, kind)
+              for _, path in sorted(committed_units(spark, f"{out_dir}/lines", "batch=").items())]
+    out = frames[0] if frames else stored_records(spark, f"{out_dir}/lines", kind)
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -74,5 +74,5 @@ def test_grouped_average_and_ingest_streams(spark, scratch):
     _land(spark, lines, [("edges/a", 3, "3,4")], "path string, line_no bigint, line string", 1)
     counts = streaming.raw_lines_ingest_stream(spark, lines, f"{scratch}/ingest", f"{scratch}/ck3", 1)
     assert sorted(rows(counts)) == [("edges", 2, 1), ("points", 0, 1)]
-    edges = spark.read.parquet(f"{scratch}/ingest/records/edges")
+    edges = streaming.ingested_records(spark, f"{scratch}/ingest", "edges")
     assert sorted(rows(edges.select("src", "dst"))) == [(1, 2), (3, 4)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import read_double, read_integer, split_fields
 from tessera.sources.centroids import centroid_lines
 from tessera.sources.delimited import read_delimited, write_delimited
-from tessera.sources.raw_lines import first_invalid, parse_kind, with_validity, write_validated
+from tessera.sources.raw_lines import first_invalid, parse_kind, stored_records, with_validity, write_validated
 from tests.helpers import assert_same_bag, rows
 
 
@@ -80,10 +80,13 @@ def test_validation_and_quarantine(spark, scratch):
     assert bad == [("adjacency/a", 2), ("employees/e", 2), ("employees/e", 3), ("readings/r", 2),
                    ("readings/r", 3)]
     assert first_invalid(checked)[:2] == ("adjacency/a", 2)
-    quarantine = write_validated(raw, scratch)
+    out = f"{scratch}/validated"
+    quarantine = write_validated(raw, out)
     assert quarantine.count() == 5
-    employees = spark.read.parquet(f"{scratch}/records/employees")
+    employees = stored_records(spark, out, "employees")
     assert rows(employees.select("name", "dno", "address")) == [("Ann", 7, "1 Main St")]
+    assert sorted(rows(stored_records(spark, out, "adjacency").select("id", "adjacent"))) == [(4, [])]
+    assert rows(stored_records(spark, out, "points")) == []
     with pytest.raises(ValueError, match="adjacency/a:2"):
         write_validated(raw, os.path.join(scratch, "strict"), strict=True)
 
