@@ -381,3 +381,27 @@ def fit_spread_seeding(points: DataFrame, k: int, seed: int = 42, max_iter: int
     sizes = model.summary.clusterSizes
     rows = [(i, float(c[0]), float(c[1]), int(sizes[i])) for i, c in enumerate(model.clusterCenters())]
     return points.sparkSession.createDataFrame(rows, "cid int, cx double, cy double, n bigint")
+
+
+def stored_steps(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Centroids of every committed step of a stored run: ``step, cid, cx, cy, n``."""
+    frames = [spark.read.schema(_STEP_SCHEMA).parquet(path).select(F.lit(step).alias("step"), "cid", "cx", "cy", "n")
+              for step, path in sorted(committed_units(spark, store_dir, "step=").items())]
+    if not frames:
+        return spark.createDataFrame([], "step int, cid int, cx double, cy double, n bigint")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def cost_per_step(points: DataFrame, store_dir: str, x: str = "x", y: str = "y") -> DataFrame:
+    """``step, points, cost`` for the centroids stored after each step of a run.
+
+    Every step's centroid set is evaluated in the same single scan of the points, as the
+    named sets of ``clustering_cost`` are.
+    """
+    steps = stored_steps(points.sparkSession, store_dir).select(
+        F.col("step").cast("string").alias("set_name"), "cid", "cx", "cy")
+    return (clustering_cost(points, steps, x, y)
+            .select(F.col("set_name").cast("int").alias("step"), "points", "cost"))

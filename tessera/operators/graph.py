@@ -230,3 +230,23 @@ def merge_lines(adjacency: DataFrame) -> DataFrame:
     return merged.select("id", F.transform("items", lambda s: s["v"]).alias("adjacent"),
                          F.col("lines").cast("bigint").alias("lines"))
 
+
+
+def partition_balance(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per seed (``-1`` included): size, share of all vertices, and how its out-edges split.
+
+    ``internal_edges`` join two vertices of the seed, ``outgoing_edges`` leave it;
+    ``internal_ratio`` is internal over all edges starting in the seed (NULL without any).
+    Built from the partition sizes and the edge cut, both already aggregated per seed.
+    """
+    sizes = partition_sizes(state)
+    cut = edge_cut(edges, state).groupBy(F.col("src_seed").alias("seed")).agg(
+        F.sum(F.when(F.col("src_seed") == F.col("dst_seed"), F.col("edges")).otherwise(0)).alias("internal_edges"),
+        F.sum(F.when(F.col("src_seed") != F.col("dst_seed"), F.col("edges")).otherwise(0)).alias("outgoing_edges"))
+    total = F.sum("size").over(Window.partitionBy())
+    internal = F.coalesce("internal_edges", F.lit(0)).cast("bigint")
+    outgoing = F.coalesce("outgoing_edges", F.lit(0)).cast("bigint")
+    return (sizes.join(cut, "seed", "left")
+            .select("seed", "size", (F.col("size") / total).alias("share"),
+                    internal.alias("internal_edges"), outgoing.alias("outgoing_edges"),
+                    F.when(internal + outgoing > 0, internal / (internal + outgoing)).alias("internal_ratio")))

@@ -296,3 +296,13 @@ def kmeans_sample_step(spark: SparkSession, tables_dir: str, set_name: str = "gr
 def kmeans_plus_plus_fit(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
     """k centroids fitted to all valid points without given starting centroids."""
     return clustering.fit_spread_seeding(_points(spark, tables_dir), k, seed)
+
+
+def kmeans_cost_per_step(spark: SparkSession, tables_dir: str, set_name: str = "grid", steps: int = 5,
+                         store_dir: str | None = None) -> DataFrame:
+    """Clustering cost after every step of a stored fixed-step run (Euclidean, least cid ties)."""
+    store = store_dir or new_work_dir(spark, "kmeans-cost-steps")
+    points = _points(spark, tables_dir)
+    clustering.kmeans(points, _centers(spark, tables_dir, set_name), steps=steps, tie="first", squared=False,
+                      store_dir=store)
+    return clustering.cost_per_step(points, store)

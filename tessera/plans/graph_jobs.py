@@ -259,3 +259,23 @@ SELECT
     AS dangling_targets
 FROM adjacency
 """
+
+
+def partition_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seed of the 10-seed, 8-hop partitioning: size, share and internal-edge ratio."""
+    adjacency = _adjacency(spark, tables_dir)
+    state = cut_lineage(partition_adjacency(adjacency, 10, 8))
+    return graph.partition_balance(state, graph.adjacency_edges(adjacency))
+
+
+PARTITION_BALANCE_REPORT_SQL = f"""
+WITH sizes AS ({PARTITION_SIZES_SQL}),
+cut AS ({PARTITION_EDGE_CUT_SQL})
+SELECT s.seed, s.size, s.size / sum(s.size) OVER () AS share,
+       CAST(coalesce(sum(c.edges) FILTER (WHERE c.src_seed = c.dst_seed), 0) AS BIGINT) AS internal_edges,
+       CAST(coalesce(sum(c.edges) FILTER (WHERE c.src_seed <> c.dst_seed), 0) AS BIGINT) AS outgoing_edges,
+       CASE WHEN coalesce(sum(c.edges), 0) > 0
+            THEN coalesce(sum(c.edges) FILTER (WHERE c.src_seed = c.dst_seed), 0) / sum(c.edges) END AS internal_ratio
+FROM sizes s LEFT JOIN cut c ON c.src_seed = s.seed
+GROUP BY s.seed, s.size
+"""

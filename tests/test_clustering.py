@@ -144,3 +144,14 @@ def test_spread_seeding_fit_recovers_separated_blobs(spark):
     assert sum(r[3] for r in fitted) == 400
     for cx, cy in truth:
         assert min((r[1] - cx) ** 2 + (r[2] - cy) ** 2 for r in fitted) < 0.5
+
+
+def test_cost_per_step_never_rises(spark, scratch):
+    rnd = random.Random(21)
+    pts = _points(spark, [(rnd.uniform(0, 30), rnd.uniform(0, 30)) for _ in range(300)] + [(None, 2.0)])
+    start = Centers.from_rows([(i, float(3 * i), float(3 * i)) for i in range(6)])
+    clustering.kmeans(pts, start, steps=4, squared=True, store_dir=scratch)
+    got = sorted(rows(clustering.cost_per_step(pts, scratch)))
+    assert [r[0] for r in got] == [1, 2, 3, 4] and {r[1] for r in got} == {300}
+    costs = [r[2] for r in got]
+    assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))

@@ -105,3 +105,13 @@ def test_merge_lines_keeps_file_order(spark):
                                       "id bigint, adjacent array<bigint>, block int, line_no bigint")
     got = sorted(rows(graph.merge_lines(adjacency)))
     assert got == [(1, [9, 5, 4], 2), (2, [], 1)]
+
+
+def test_partition_balance_adds_up(spark):
+    edges = _edges(spark, [(1, 2), (2, 3), (3, 1), (1, 9), (5, 6), (6, 6)])
+    state = graph.bfs_partition(edges, _ids(spark, [1, 5]), max_depth=1)
+    got = {r[0]: tuple(r[1:]) for r in rows(graph.partition_balance(state, edges))}
+    # 1 reaches 2 and 9; 5 reaches 6; 3 is unreached.
+    assert got[1][:1] == (3,) and got[5][:1] == (2,) and got[-1][:1] == (1,)
+    assert abs(sum(v[1] for v in got.values()) - 1.0) < 1e-12
+    assert got[1][2:4] == (2, 1) and got[-1][2:4] == (0, 1) and got[5][2:] == (2, 0, 1.0)

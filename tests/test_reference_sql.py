@@ -44,6 +44,7 @@ CASES = [
     (gr.partition_sizes, gr.PARTITION_SIZES_SQL),
     (gr.partition_depth_profile, gr.PARTITION_DEPTH_PROFILE_SQL),
     (gr.partition_edge_cut, gr.PARTITION_EDGE_CUT_SQL),
+    (gr.partition_balance_report, gr.PARTITION_BALANCE_REPORT_SQL),
     (gr.graph_partition_block_seeds, gr.GRAPH_PARTITION_BLOCK_SEEDS_SQL),
     (gr.block_seed_partition_sizes, gr.BLOCK_SEED_PARTITION_SIZES_SQL),
     (gr.edge_graph_partition, gr.EDGE_GRAPH_PARTITION_SQL),
