@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,9 @@ from tessera.sources.storage import attempt_folder, committed_units
 
 # Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
 _CELLS_PER_CHUNK = 1 << 20
+# Centroid sets up to this size travel inside the UDF closure; larger ones are sent to
+# each executor once as a broadcast variable instead of with every task.
+_CLOSURE_CENTROIDS = 4096
 
 
 @dataclass(frozen=True)
@@ -94,21 +97,30 @@ def _nearest_kernel(x: np.ndarray, y: np.ndarray, centers: Centers, last: bool,
     return idx, best
 
 
+def _shipped(centers: "Centers"):
+    """A zero-argument accessor for ``centers`` on the executors."""
+    if len(centers) <= _CLOSURE_CENTROIDS:
+        return lambda: centers
+    handle = SparkContext.getOrCreate().broadcast(centers)
+    return lambda: handle.value
+
+
 def nearest(x: Column | str, y: Column | str, centers: Centers, tie: str = "first",
             squared: bool = True) -> Column:
     """``struct<cid:int, dist:double>`` of the nearest centroid; NULL fields for invalid points."""
     if tie not in ("first", "last"):
         raise ValueError("tie must be 'first' or 'last'")
     last = tie == "last"
-    cids = centers.cid
+    shipped = _shipped(centers)
 
     @F.pandas_udf("cid int, dist double")
     def nearest_centroid(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        local = shipped()
         xa = xs.to_numpy(dtype=np.float64, na_value=np.nan)
         ya = ys.to_numpy(dtype=np.float64, na_value=np.nan)
-        idx, best = _nearest_kernel(xa, ya, centers, last, squared)
+        idx, best = _nearest_kernel(xa, ya, local, last, squared)
         bad = np.isnan(xa) | np.isnan(ya)
-        cid = pd.array(cids[idx], dtype="Int32")
+        cid = pd.array(local.cid[idx], dtype="Int32")
         cid[bad] = pd.NA
         dist = pd.array(best, dtype="Float64")
         dist[bad] = pd.NA
@@ -193,13 +205,15 @@ def cluster_sizes(points: DataFrame, centroids: DataFrame | Centers, tie: str =
 def _moves(x: Column, y: Column, centers: Centers, previous: Centers, tie: str, squared: bool) -> Column:
     """``struct<cid:int, moved:bigint>``: the nearest centroid now, and 1 if it differs from before."""
     last = tie == "last"
+    now_centers, before_centers = _shipped(centers), _shipped(previous)
 
     @F.pandas_udf("cid int, moved bigint")
     def nearest_and_moved(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
         xa = xs.to_numpy(dtype=np.float64, na_value=np.nan)
         ya = ys.to_numpy(dtype=np.float64, na_value=np.nan)
-        now = centers.cid[_nearest_kernel(xa, ya, centers, last, squared)[0]]
-        before = previous.cid[_nearest_kernel(xa, ya, previous, last, squared)[0]]
+        current, earlier = now_centers(), before_centers()
+        now = current.cid[_nearest_kernel(xa, ya, current, last, squared)[0]]
+        before = earlier.cid[_nearest_kernel(xa, ya, earlier, last, squared)[0]]
         return pd.DataFrame({"cid": now.astype(np.int32), "moved": (now != before).astype(np.int64)})
 
     return nearest_and_moved(x, y)
@@ -294,11 +308,13 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
 
 
 def _min_distance_kernel(centers_list: list[Centers]):
+    shipped = [_shipped(c) for c in centers_list]
+
     @F.pandas_udf("array<double>")
     def least_squared_distances(xs: pd.Series, ys: pd.Series) -> pd.Series:
         xa = xs.to_numpy(dtype=np.float64, na_value=np.nan)
         ya = ys.to_numpy(dtype=np.float64, na_value=np.nan)
-        cols = [_nearest_kernel(xa, ya, c, False, True)[1] for c in centers_list]
+        cols = [_nearest_kernel(xa, ya, get(), False, True)[1] for get in shipped]
         return pd.Series(list(np.stack(cols, axis=1)))
 
     return least_squared_distances

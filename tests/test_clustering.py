@@ -155,3 +155,15 @@ def test_cost_per_step_never_rises(spark, scratch):
     assert [r[0] for r in got] == [1, 2, 3, 4] and {r[1] for r in got} == {300}
     costs = [r[2] for r in got]
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
+
+
+def test_large_centroid_sets_are_broadcast_and_agree(spark, monkeypatch):
+    rnd = random.Random(2)
+    pts = _points(spark, [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(200)])
+    cs = Centers.from_rows([(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)])
+    inline = rows(clustering.assign_nearest(pts, cs).select("point_id", "cid"))
+    monkeypatch.setattr(clustering, "_CLOSURE_CENTROIDS", 8)
+    shipped = rows(clustering.assign_nearest(pts, cs).select("point_id", "cid"))
+    assert sorted(shipped) == sorted(inline)
+    assert sorted(inline) == sorted((i, _nearest(x, y, cs.rows())) for i, (x, y) in
+                                    enumerate([(r[1], r[2]) for r in rows(pts.orderBy("point_id"))]))
