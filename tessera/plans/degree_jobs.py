@@ -15,11 +15,11 @@ from tessera.sources.tables import replace_table
 def in_degree_job(spark: SparkSession, edges_path: str, out_path: str) -> DataFrame:
     """Read edges (Parquet, fixed schema), write ``node,cnt`` lines in rank order.
 
-    Returns the written ranking as read back from ``out_path``.
+    Returns the written ranking as read back from ``out_path``, in rank order.
     """
     edges = spark.read.schema(SCHEMAS["edge_list"]).parquet(edges_path).select("src", "dst")
     write_delimited(degree.in_degree_ranking(edges), out_path, sep=",")
-    return read_delimited(spark, out_path, "node bigint, cnt bigint")
+    return degree.rank_by_count(read_delimited(spark, out_path, "node bigint, cnt bigint"))
 
 
 def in_degree_ranking(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -109,7 +109,7 @@ def partition_sizes(spark: SparkSession, tables_dir: str, out_path: str | None =
     sizes = cut_lineage(graph.partition_sizes(state))
     write_lines(sizes.orderBy("seed"), out_path or new_work_dir(spark, "partition-sizes"),
                 delimited_line(["seed", "size"], "\t"))
-    return sizes
+    return sizes.orderBy("seed")
 
 
 PARTITION_SIZES_SQL = f"""

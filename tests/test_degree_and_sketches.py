@@ -69,3 +69,9 @@ def test_heavy_hitters_job_against_exact_counts(spark, tables):
     n = sum(exact.values())
     assert {k for k, v in exact.items() if v >= 0.01 * n} <= set(got)
     assert all(exact[k] - 0.001 * n <= v <= exact[k] and exact[k] >= 0.009 * n for k, v in got.items())
+
+
+def test_ranking_job_returns_rows_in_rank_order(spark, tables):
+    got = rows(degree_jobs.in_degree_ranking(spark, tables))
+    keys = [(-c, n is None, n if n is not None else 0) for n, c in got]
+    assert keys == sorted(keys)
