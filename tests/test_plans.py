@@ -65,3 +65,19 @@ def test_seed_per_block_limits_rows_before_the_shuffle(spark):
                                       "id bigint, adjacent array<bigint>, block int, line_no bigint")
     plan = _plan(graph.first_line_seeds(adjacency, 5, per_block=True).where(F.col("id") >= 0))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_join_broadcasts_a_counted_small_side_only(spark):
+    from tessera.operators import relational
+
+    left = spark.createDataFrame([(i % 3, i) for i in range(50)], "k int, v int")
+    right = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"])
+        large = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"], broadcast_rows=1)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
