@@ -161,14 +161,25 @@ def graph_partition_unbounded(spark: SparkSession, tables_dir: str) -> DataFrame
     return partition_adjacency(_adjacency(spark, tables_dir), 10, None)
 
 
+def block_seed_partition_job(spark: SparkSession, graph_path: str, out_path: str, rounds: int = 6,
+                             seeds_per_block: int = 5) -> DataFrame:
+    """Partition from the first lines of every block within ``rounds`` hops.
+
+    Reads the adjacency table at ``graph_path`` and writes one ``(seed,size)`` line per
+    seed, ``-1`` included, to ``out_path``; returns ``id, seed`` for every vertex.
+    """
+    adjacency = spark.read.schema(SCHEMAS["adjacency"]).parquet(graph_path)
+    state = cut_lineage(partition_adjacency(adjacency, seeds_per_block, rounds, per_block=True)
+                        .select("id", "seed"))
+    write_lines(graph.partition_sizes(state), out_path, tuple_line(["seed", "size"]))
+    return state
+
+
 def graph_partition_block_seeds(spark: SparkSession, tables_dir: str, rounds: int = 6,
                                 out_path: str | None = None) -> DataFrame:
     """Partitioning from the first 5 lines of every block within ``rounds`` hops; ``(seed,size)`` lines."""
-    state = cut_lineage(partition_adjacency(_adjacency(spark, tables_dir), 5, rounds, per_block=True)
-                        .select("id", "seed"))
-    write_lines(graph.partition_sizes(state), out_path or new_work_dir(spark, "block-partition"),
-                tuple_line(["seed", "size"]))
-    return state
+    return block_seed_partition_job(spark, table_path(tables_dir, "adjacency"),
+                                    out_path or new_work_dir(spark, "block-partition"), rounds)
 
 
 _BLOCK_SEEDS_SQL = """(SELECT DISTINCT id FROM adjacency
