@@ -115,3 +115,20 @@ def test_partition_balance_adds_up(spark):
     assert got[1][:1] == (3,) and got[5][:1] == (2,) and got[-1][:1] == (1,)
     assert abs(sum(v[1] for v in got.values()) - 1.0) < 1e-12
     assert got[1][2:4] == (2, 1) and got[-1][2:4] == (0, 1) and got[5][2:] == (2, 0, 1.0)
+
+
+def test_resume_ignores_an_uncommitted_round(spark, scratch):
+    import os
+
+    rnd = random.Random(8)
+    pairs = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(120)]
+    edges, seeds = _edges(spark, pairs), _ids(spark, [1, 2])
+    full = rows(graph.bfs_partition(edges, seeds, max_depth=5))
+    store = f"{scratch}/rounds"
+    graph.bfs_partition(edges, seeds, max_depth=5, store_dir=store, stop_after=2)
+    # A round-3 attempt that crashed before committing: no marker, unreadable content.
+    crashed = os.path.join(store, "round=00003_crashed")
+    os.makedirs(crashed)
+    with open(os.path.join(crashed, "part-00000.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
+    assert_same_bag(rows(graph.bfs_partition(edges, seeds, max_depth=5, store_dir=store)), full)

@@ -76,3 +76,16 @@ def test_grouped_average_and_ingest_streams(spark, scratch):
     assert sorted(rows(counts)) == [("edges", 2, 1), ("points", 0, 1)]
     edges = streaming.ingested_records(spark, f"{scratch}/ingest", "edges")
     assert sorted(rows(edges.select("src", "dst"))) == [(1, 2), (3, 4)]
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    from tessera.streaming.sinks import batch_writer, latest_rows
+
+    out = f"{scratch}/versions"
+    write = batch_writer(out)
+    first = spark.createDataFrame([(1, 5), (2, 3)], "node bigint, cnt bigint")
+    write(first, 0)
+    write(spark.createDataFrame([(1, 7)], "node bigint, cnt bigint"), 1)
+    # The same batch written again, as after a failure between the write and the commit log.
+    write(spark.createDataFrame([(1, 7)], "node bigint, cnt bigint"), 1)
+    assert sorted(rows(latest_rows(spark, out, ["node"], "node bigint, cnt bigint"))) == [(1, 7), (2, 3)]
