@@ -16,7 +16,7 @@ from tessera.functions.geometry import is_valid_point
 from tessera.operators.clustering import Centers, assign_nearest
 from tessera.sources.raw_lines import kind_counts, validated_rows, with_validity
 from tessera.sources.storage import attempt_folder
-from tessera.streaming.sinks import batch_writer, committed_batches, latest_rows, run_until_caught_up
+from tessera.streaming.sinks import batch_writer, committed_batches, compact, latest_rows, run_until_caught_up
 
 EDGE_SCHEMA = "src bigint, dst bigint, seen_at timestamp"
 POINT_SCHEMA = "point_id bigint, source string, x double, y double, taken_at timestamp"
@@ -39,6 +39,7 @@ def in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         F.count(F.lit(1)).alias("cnt"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
+    compact(spark, out_dir, ["node"], "node bigint, cnt bigint")
     return latest_rows(spark, out_dir, ["node"], "node bigint, cnt bigint")
 
 
@@ -60,7 +61,9 @@ def hourly_in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str,
               .select(F.col("w.start").alias("window_start"), "node", "cnt"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
-    return latest_rows(spark, out_dir, ["window_start", "node"], "window_start timestamp, node bigint, cnt bigint")
+    schema = "window_start timestamp, node bigint, cnt bigint"
+    compact(spark, out_dir, ["window_start", "node"], schema)
+    return latest_rows(spark, out_dir, ["window_start", "node"], schema)
 
 
 def nearest_centroid_stream(spark: SparkSession, source_dir: str, centroids: DataFrame | Centers,
@@ -90,6 +93,7 @@ def kmeans_partials_stream(spark: SparkSession, source_dir: str, centroids: Data
         F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"), F.count(F.lit(1)).alias("n"))
     run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
+    compact(spark, out_dir, ["cid"], "cid int, sum_x double, sum_y double, n bigint")
     return latest_rows(spark, out_dir, ["cid"], "cid int, sum_x double, sum_y double, n bigint")
 
 
@@ -100,6 +104,7 @@ def grouped_average_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     sums = readings.groupBy("key").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
     run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
                         checkpoint_dir)
+    compact(spark, out_dir, ["key"], "key int, total double, n bigint")
     latest = latest_rows(spark, out_dir, ["key"], "key int, total double, n bigint")
     return latest.select("key", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean"))
 

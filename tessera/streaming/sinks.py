@@ -29,23 +29,69 @@ def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def committed_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All rows of the first committed attempt of every batch, with a ``batch`` column."""
-    paths = [path for _, path in sorted(committed_units(spark, out_dir, PREFIX).items())]
+SNAPSHOT = "snapshot="
+# Batches written after the newest snapshot before a job folds them into a new one.
+COMPACT_AFTER = 20
+
+
+def committed_batches(spark: SparkSession, out_dir: str, schema: str, after: int = -1) -> DataFrame:
+    """Rows of the first committed attempt of every batch numbered above ``after``, with ``batch``."""
+    paths = [path for number, path in sorted(committed_units(spark, out_dir, PREFIX).items()) if number > after]
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch bigint")
     number = F.regexp_extract(F.col("_metadata.file_path"), rf"/{PREFIX}(\d+)_[^/]*/[^/]*$", 1)
     return spark.read.schema(schema).parquet(*paths).withColumn("batch", number.cast("bigint"))
 
 
+def _newest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
+    snapshots = committed_units(spark, out_dir, SNAPSHOT)
+    if not snapshots:
+        return None
+    newest = max(snapshots)
+    return newest, snapshots[newest]
+
+
+def _versions(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest snapshot (its rows tagged with its batch) plus every later batch."""
+    snapshot = _newest_snapshot(spark, out_dir)
+    if snapshot is None:
+        return committed_batches(spark, out_dir, schema)
+    upto, path = snapshot
+    base = spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(upto).cast("bigint"))
+    return base.unionByName(committed_batches(spark, out_dir, schema, after=upto))
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Per key (NULL keys included), the row written by the newest batch."""
-    versions = committed_batches(spark, out_dir, schema)
+    versions = _versions(spark, out_dir, schema)
     values = [c for c in versions.columns if c not in (*keys, "batch")]
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
+            min_batches: int = COMPACT_AFTER) -> bool:
+    """Fold the batches written since the newest snapshot into a new snapshot.
+
+    Only runs when at least ``min_batches`` batches are waiting. The snapshot is a new
+    attempt folder ``snapshot=NNNNN_<attempt>`` named after the last batch it covers; older
+    batches and snapshots are left in place (readers simply start from the newest one), so
+    nothing is deleted and a crash during compaction loses nothing.
+    """
+    snapshot = _newest_snapshot(spark, out_dir)
+    after = snapshot[0] if snapshot else -1
+    waiting = [n for n in committed_units(spark, out_dir, PREFIX) if n > after]
+    if len(waiting) < max(1, min_batches):
+        return False
+    upto = max(waiting)
+    versions = _versions(spark, out_dir, schema).where(F.col("batch") <= upto)
+    values = [c for c in versions.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
+    latest = versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest.write.mode("errorifexists").parquet(attempt_folder(out_dir, SNAPSHOT, upto))
+    return True
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process everything available now, resuming from the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()

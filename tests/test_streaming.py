@@ -89,3 +89,20 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     # The same batch written again, as after a failure between the write and the commit log.
     write(spark.createDataFrame([(1, 7)], "node bigint, cnt bigint"), 1)
     assert sorted(rows(latest_rows(spark, out, ["node"], "node bigint, cnt bigint"))) == [(1, 7), (2, 3)]
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch):
+    from tessera.streaming.sinks import batch_writer, compact, latest_rows
+
+    out = f"{scratch}/versions"
+    schema = "node bigint, cnt bigint"
+    write = batch_writer(out)
+    for batch, data in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(3, 1), (None, 0)]]):
+        write(spark.createDataFrame(data, schema), batch)
+    assert not compact(spark, out, ["node"], schema, min_batches=5)
+    assert compact(spark, out, ["node"], schema, min_batches=2)
+    write(spark.createDataFrame([(2, 4)], schema), 3)
+    expected = [(1, 2), (2, 4), (3, 1), (None, 0)]
+    assert sorted(rows(latest_rows(spark, out, ["node"], schema)), key=repr) == sorted(expected, key=repr)
+    assert compact(spark, out, ["node"], schema, min_batches=1)
+    assert sorted(rows(latest_rows(spark, out, ["node"], schema)), key=repr) == sorted(expected, key=repr)
