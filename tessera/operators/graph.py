@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import bounded_count
 from tessera.session import cut_lineage, new_work_dir
 from tessera.sources.storage import attempt_folder, committed_units
 
@@ -200,7 +201,7 @@ def depth_profile(state: DataFrame) -> DataFrame:
     return state.groupBy("depth").agg(F.count(F.lit(1)).alias("vertices"))
 
 
-def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
+def edge_cut(edges: DataFrame, state: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``src_seed, dst_seed, edges`` over a bag of edges; targets with no state count as -1.
 
     Edges are first collapsed to ``(src_seed, dst, count)`` - at most one row per seed
@@ -208,6 +209,9 @@ def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
     second join as a handful of rows instead of millions.
     """
     seeds = state.select(F.col("id"), F.col("seed"))
+    if bounded_count(seeds, broadcast_rows) is not None:
+        # A counted, small state joins map-side: edges are never shuffled, hubs cost nothing.
+        seeds = F.broadcast(seeds)
     by_src = (edges.join(seeds.withColumnRenamed("id", "src").withColumnRenamed("seed", "src_seed"), "src", "left")
               .groupBy("src_seed", "dst").agg(F.count(F.lit(1)).alias("edges")))
     both = by_src.join(seeds.withColumnRenamed("id", "dst").withColumnRenamed("seed", "dst_seed"), "dst", "left")
