@@ -222,8 +222,8 @@ def kmeans_five_steps(spark: SparkSession, tables_dir: str, set_name: str = "gri
     return result
 
 
-def _steps_sql(steps: int, distance: str, cid_order: str, set_filter: str = "set_name = 'grid'") -> str:
-    """Chained SQL for a fixed number of Lloyd steps; empty centroids drop out."""
+def _steps_ctes(steps: int, distance: str, cid_order: str, set_filter: str = "set_name = 'grid'") -> list[str]:
+    """CTEs ``c0`` .. ``c{steps}`` of chained Lloyd steps over the valid points ``p``."""
     parts = [f"c0 AS (SELECT cid, cx, cy, 0 AS n FROM centroid_sets WHERE {set_filter})",
              f"p AS (SELECT x, y FROM points WHERE {_VALID})"]
     for i in range(1, steps + 1):
@@ -231,6 +231,12 @@ def _steps_sql(steps: int, distance: str, cid_order: str, set_filter: str = "set
                  ORDER BY {distance}, c.cid {cid_order} LIMIT 1) AS cid FROM p)""")
         parts.append(f"""c{i} AS (SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, count(*) AS n
                  FROM a{i} GROUP BY cid)""")
+    return parts
+
+
+def _steps_sql(steps: int, distance: str, cid_order: str, set_filter: str = "set_name = 'grid'") -> str:
+    """Chained SQL for a fixed number of Lloyd steps; empty centroids drop out."""
+    parts = _steps_ctes(steps, distance, cid_order, set_filter)
     return "WITH " + ",\n".join(parts) + f"\nSELECT cid, cx, cy, n FROM c{steps}"
 
 
@@ -306,3 +312,23 @@ def kmeans_cost_per_step(spark: SparkSession, tables_dir: str, set_name: str = "
     clustering.kmeans(points, _centers(spark, tables_dir, set_name), steps=steps, tie="first", squared=False,
                       store_dir=store)
     return clustering.cost_per_step(points, store)
+
+
+def _cost_per_step_sql(steps: int) -> str:
+    parts = _steps_ctes(steps, _ROOT, "ASC")
+    costs = " UNION ALL ".join(
+        f"SELECT {i} AS step, (SELECT count(*) FROM p) AS points, "
+        f"(SELECT sum((SELECT min({_SQ}) FROM c{i} c)) FROM p) AS cost" for i in range(1, steps + 1))
+    return "WITH " + ",\n".join(parts) + f"\nSELECT CAST(step AS INTEGER) AS step, points, cost FROM ({costs})"
+
+
+KMEANS_COST_PER_STEP_SQL = _cost_per_step_sql(5)
+
+CENTROID_DISTANCE_LISTS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, point_id, x, y FROM points),
+c AS (SELECT cid, cx, cy FROM centroid_sets WHERE set_name = 'grid')
+SELECT any_value(p.point_id) AS point_id, any_value(p.x) AS x, any_value(p.y) AS y,
+       list({{'distance': sqrt({_SQ}), 'cx': c.cx, 'cy': c.cy}} ORDER BY c.cid) AS distances
+FROM p CROSS JOIN c
+GROUP BY p.rid
+"""

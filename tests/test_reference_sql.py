@@ -24,6 +24,8 @@ CASES = [
     (km.kmeans_five_steps, km.KMEANS_FIVE_STEPS_SQL),
     (km.kmeans_resume, km.KMEANS_RESUME_SQL),
     (km.kmeans_until_stable, km.KMEANS_UNTIL_STABLE_SQL),
+    (km.kmeans_cost_per_step, km.KMEANS_COST_PER_STEP_SQL),
+    (km.centroid_distance_lists, km.CENTROID_DISTANCE_LISTS_SQL),
     (deg.in_degree_ranking, deg.IN_DEGREE_RANKING_SQL),
     (deg.in_degree_top_k, deg.IN_DEGREE_TOP_K_SQL),
     (deg.in_degree_histogram, deg.IN_DEGREE_HISTOGRAM_SQL),
