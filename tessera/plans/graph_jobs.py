@@ -42,12 +42,12 @@ def graph_seeds(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return graph.initial_state(_line_ids(adjacency), graph.first_line_seeds(adjacency, n))
 
 
-_SEEDS_SQL = "(SELECT DISTINCT id FROM (SELECT id FROM adjacency ORDER BY block, line_no LIMIT {n}))"
+FIRST_LINE_SEEDS_SQL = "(SELECT DISTINCT id FROM (SELECT id FROM adjacency ORDER BY block, line_no LIMIT {n}))"
 
 GRAPH_SEEDS_SQL = f"""
 SELECT v.id, CASE WHEN s.id IS NULL THEN -1 ELSE v.id END AS seed,
        CASE WHEN s.id IS NULL THEN NULL ELSE 0 END::INTEGER AS depth
-FROM (SELECT DISTINCT id FROM adjacency) v LEFT JOIN {_SEEDS_SQL.format(n=10)} s ON v.id = s.id
+FROM (SELECT DISTINCT id FROM adjacency) v LEFT JOIN {FIRST_LINE_SEEDS_SQL.format(n=10)} s ON v.id = s.id
 """
 
 
@@ -60,7 +60,7 @@ _ADJACENCY_EDGES_SQL = """SELECT DISTINCT id AS src, e AS dst
     FROM (SELECT id, unnest(adjacent) AS e FROM adjacency) WHERE e IS NOT NULL"""
 
 
-def _bfs_sql(seeds_sql: str, rounds: int, edges_sql: str = _ADJACENCY_EDGES_SQL,
+def bfs_partition_sql(seeds_sql: str, rounds: int, edges_sql: str = _ADJACENCY_EDGES_SQL,
              vertices_sql: str = "SELECT id FROM adjacency") -> str:
     """Recursive SQL for the least (depth, seed) label of every vertex within ``rounds`` hops."""
     return f"""
@@ -81,8 +81,8 @@ FROM vertices v LEFT JOIN best b ON v.id = b.id
 """
 
 
-BFS_ONE_ROUND_SQL = _bfs_sql(_SEEDS_SQL.format(n=10), 1)
-GRAPH_PARTITION_JOB_SQL = _bfs_sql(_SEEDS_SQL.format(n=10), 8)
+BFS_ONE_ROUND_SQL = bfs_partition_sql(FIRST_LINE_SEEDS_SQL.format(n=10), 1)
+GRAPH_PARTITION_JOB_SQL = bfs_partition_sql(FIRST_LINE_SEEDS_SQL.format(n=10), 8)
 
 
 def graph_partition_job(spark: SparkSession, graph_path: str, snapshot_dir: str, out_path: str,
@@ -182,10 +182,10 @@ def graph_partition_block_seeds(spark: SparkSession, tables_dir: str, rounds: in
                                     out_path or new_work_dir(spark, "block-partition"), rounds)
 
 
-_BLOCK_SEEDS_SQL = """(SELECT DISTINCT id FROM adjacency
+BLOCK_SEEDS_SQL = """(SELECT DISTINCT id FROM adjacency
     QUALIFY row_number() OVER (PARTITION BY block ORDER BY line_no) <= 5)"""
 
-GRAPH_PARTITION_BLOCK_SEEDS_SQL = f"SELECT id, seed FROM ({_bfs_sql(_BLOCK_SEEDS_SQL, 6)})"
+GRAPH_PARTITION_BLOCK_SEEDS_SQL = f"SELECT id, seed FROM ({bfs_partition_sql(BLOCK_SEEDS_SQL, 6)})"
 
 
 def block_seed_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def block_seed_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 BLOCK_SEED_PARTITION_SIZES_SQL = f"""
-SELECT seed, count(*) AS size FROM ({_bfs_sql(_BLOCK_SEEDS_SQL, 6)}) GROUP BY seed
+SELECT seed, count(*) AS size FROM ({bfs_partition_sql(BLOCK_SEEDS_SQL, 6)}) GROUP BY seed
 """
 
 
@@ -206,7 +206,7 @@ def edge_graph_partition(spark: SparkSession, tables_dir: str, seeds: int = 10,
                                store_dir=snapshot_dir or new_work_dir(spark, "edge-bfs-rounds"))
 
 
-EDGE_GRAPH_PARTITION_SQL = _bfs_sql(
+EDGE_GRAPH_PARTITION_SQL = bfs_partition_sql(
     "(SELECT DISTINCT src AS id FROM edge_list WHERE src IS NOT NULL ORDER BY id LIMIT 10)", 8,
     edges_sql="SELECT DISTINCT src, dst FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL",
     vertices_sql="SELECT src AS id FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL "

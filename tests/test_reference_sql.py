@@ -83,3 +83,10 @@ def test_jobs_on_dirty_copy(spark, data_root, job, sql):
     """The small copy with extra NULLs, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
     assert_same_bag(rows(job(spark, odd)), duck(odd).execute(sql).fetchall())
+
+
+def test_unbounded_partitioning_equals_a_limit_past_its_deepest_vertex(spark, tables):
+    got = rows(gr.graph_partition_unbounded(spark, tables))
+    deepest = max(r[2] for r in got if r[2] is not None)
+    sql = gr.bfs_partition_sql(gr.FIRST_LINE_SEEDS_SQL.format(n=10), deepest + 1)
+    assert_same_bag(got, duck(tables).execute(sql).fetchall())
