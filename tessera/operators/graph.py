@@ -11,8 +11,9 @@ Plan per round ``d`` (frontier = vertices first labelled in round ``d-1``):
   ``broadcast_rows``; otherwise both sides shuffle and AQE splits a skewed source.
 * ``GROUP BY dst -> min(seed)`` with map-side partial aggregation, so a hub target that
   receives a large share of all messages costs one row per task before the shuffle.
-* ``LEFT ANTI JOIN visited`` drops vertices labelled in earlier rounds (broadcast while
-  the visited set is small, shuffled afterwards).
+* The offers are unioned with "already labelled" markers of the visited set and reduced
+  in the same aggregation, which drops vertices labelled in earlier rounds with a single
+  shuffle by id (the visited set is never broadcast to every executor).
 * The new layer is written as a Parquet round in the shared folder, which cuts the
   lineage so a lost executor costs one round, and its row count ends the loop early.
 """
@@ -27,7 +28,7 @@ from tessera.session import cut_lineage, new_work_dir
 from tessera.sources.storage import attempt_folder, committed_units
 
 UNASSIGNED = -1
-# Largest frontier or visited set (in rows of two longs) that may be broadcast.
+# Largest frontier (in rows of two longs) that may be broadcast.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -78,14 +79,21 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
 
 
 def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int,
-                    frontier_rows: int, visited_rows: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """One round: vertices first reached from ``frontier``, labelled with the least seed."""
+                    frontier_rows: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """One round: vertices first reached from ``frontier``, labelled with the least seed.
+
+    Offers and "already labelled" markers for the visited vertices are unioned and reduced
+    per id in one aggregation, so the visited set is shuffled once by id and never
+    broadcast (a broadcast would copy it to every executor); partial aggregation still
+    collapses the offers to a hub target inside each task.
+    """
     messages = (_maybe_broadcast(frontier.select("id", "seed"), frontier_rows, broadcast_rows)
                 .join(edges, F.col("id") == F.col("src"))
-                .select(F.col("dst").alias("id"), "seed"))
-    offers = messages.groupBy("id").agg(F.min("seed").alias("seed"))
-    fresh = offers.join(_maybe_broadcast(visited.select("id"), visited_rows, broadcast_rows), "id", "left_anti")
-    return fresh.select("id", "seed", F.lit(depth).cast("int").alias("depth"))
+                .select(F.col("dst").alias("id"), "seed", F.lit(False).alias("seen")))
+    seen = visited.select("id", F.lit(None).cast("bigint").alias("seed"), F.lit(True).alias("seen"))
+    reduced = messages.unionByName(seen).groupBy("id").agg(
+        F.min("seed").alias("seed"), F.max("seen").alias("seen"))
+    return reduced.where(~F.col("seen")).select("id", "seed", F.lit(depth).cast("int").alias("depth"))
 
 
 def _seed_layer(seeds: DataFrame) -> DataFrame:
@@ -154,7 +162,7 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
             break
         depth += 1
         visited = _union(kept)
-        layer = expand_frontier(kept[-1], edges, visited, depth, counts[-1], sum(counts), broadcast_rows)
+        layer = expand_frontier(kept[-1], edges, visited, depth, counts[-1], broadcast_rows)
         written, n = layers.keep(layer, depth)
         kept.append(written)
         counts.append(n)

@@ -34,9 +34,11 @@ def test_kmeans_partials_shuffle_only_partial_sums(spark, tables):
 def test_small_frontier_is_broadcast_and_edges_are_not_shuffled(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)], "src bigint, dst bigint")
     frontier = spark.createDataFrame([(0, 0, 0)], "id bigint, seed bigint, depth int")
-    plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 1, 1))
+    plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 1))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+    # Offers and visited markers are reduced by one aggregation, not an anti-join.
+    assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_large_frontier_falls_back_to_a_shuffled_join(spark):
@@ -44,7 +46,7 @@ def test_large_frontier_falls_back_to_a_shuffled_join(spark):
     frontier = spark.createDataFrame([(0, 0, 0)], "id bigint, seed bigint, depth int")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 10, 10, broadcast_rows=5))
+        plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 10, broadcast_rows=5))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
