@@ -62,8 +62,9 @@ def first_line_seeds(adjacency: DataFrame, n: int, per_block: bool = False,
 
 
 def least_seeds(edges: DataFrame, n: int) -> DataFrame:
-    """The ``n`` least distinct non-null source ids."""
-    return edges.where(F.col("src").isNotNull()).select(F.col("src").alias("id")).distinct().orderBy("id").limit(n)
+    """The ``n`` least distinct source ids of edges whose two ends are both present."""
+    usable = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return usable.select(F.col("src").alias("id")).distinct().orderBy("id").limit(n)
 
 
 def initial_state(vertices: DataFrame, seeds: DataFrame) -> DataFrame:

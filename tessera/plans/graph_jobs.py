@@ -207,7 +207,7 @@ def edge_graph_partition(spark: SparkSession, tables_dir: str, seeds: int = 10,
 
 
 EDGE_GRAPH_PARTITION_SQL = bfs_partition_sql(
-    "(SELECT DISTINCT src AS id FROM edge_list WHERE src IS NOT NULL ORDER BY id LIMIT 10)", 8,
+    "(SELECT DISTINCT src AS id FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL ORDER BY id LIMIT 10)", 8,
     edges_sql="SELECT DISTINCT src, dst FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL",
     vertices_sql="SELECT src AS id FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL "
                  "UNION SELECT dst FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL")

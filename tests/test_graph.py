@@ -132,3 +132,8 @@ def test_resume_ignores_an_uncommitted_round(spark, scratch):
     with open(os.path.join(crashed, "part-00000.parquet"), "wb") as f:
         f.write(b"not a parquet file")
     assert_same_bag(rows(graph.bfs_partition(edges, seeds, max_depth=5, store_dir=store)), full)
+
+
+def test_least_seeds_ignore_rows_with_a_missing_end(spark):
+    edges = _edges(spark, [(1, None), (2, 3), (2, 4), (5, 6), (None, 7)])
+    assert sorted(r[0] for r in graph.least_seeds(edges, 2).collect()) == [2, 5]
