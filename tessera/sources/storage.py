@@ -55,14 +55,18 @@ def attempt_folder(folder: str, prefix: str, number: int) -> str:
     return f"{folder.rstrip('/')}/{prefix}{number:05d}_{uuid.uuid4().hex[:16]}"
 
 
-def committed_units(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """Unit number -> path of its first committed attempt, for sub-folders ``{prefix}{n}_{id}``."""
+def committed_units(spark: SparkSession, folder: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """Unit number -> path of its first committed attempt, for sub-folders ``{prefix}{n}_{id}``.
+
+    Units numbered ``after`` or lower are skipped without probing their commit markers,
+    so readers that start from a snapshot touch only the newer folders.
+    """
     units: dict[int, str] = {}
     for name in child_names(spark, folder):
         if not name.startswith(prefix):
             continue
         number, _, _ = name[len(prefix):].partition("_")
-        if number.isdigit() and int(number) not in units:
+        if number.isdigit() and int(number) > after and int(number) not in units:
             path = f"{folder.rstrip('/')}/{name}"
             if is_committed(spark, path):
                 units[int(number)] = path

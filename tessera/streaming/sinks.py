@@ -36,7 +36,7 @@ COMPACT_AFTER = 20
 
 def committed_batches(spark: SparkSession, out_dir: str, schema: str, after: int = -1) -> DataFrame:
     """Rows of the first committed attempt of every batch numbered above ``after``, with ``batch``."""
-    paths = [path for number, path in sorted(committed_units(spark, out_dir, PREFIX).items()) if number > after]
+    paths = [path for _, path in sorted(committed_units(spark, out_dir, PREFIX, after).items())]
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch bigint")
     number = F.regexp_extract(F.col("_metadata.file_path"), rf"/{PREFIX}(\d+)_[^/]*/[^/]*$", 1)
@@ -80,7 +80,7 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
     """
     snapshot = _newest_snapshot(spark, out_dir)
     after = snapshot[0] if snapshot else -1
-    waiting = [n for n in committed_units(spark, out_dir, PREFIX) if n > after]
+    waiting = list(committed_units(spark, out_dir, PREFIX, after))
     if len(waiting) < max(1, min_batches):
         return False
     upto = max(waiting)
