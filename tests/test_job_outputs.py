@@ -85,3 +85,13 @@ def test_partition_jobs_write_size_lines(spark, scratch):
     block_out = os.path.join(scratch, "blocks")
     graph_jobs.block_seed_partition_job(spark, graph, block_out, rounds=6, seeds_per_block=1)
     assert sorted(_lines(block_out)) == ["(-1,1)", "(5,3)", "(7,1)"]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from tessera.__main__ import main
+
+    edges = _table(spark, scratch, "edge_list", [(1, 2, T0), (3, 2, T0), (2, 3, T0)],
+                   "src bigint, dst bigint, seen_at timestamp")
+    out = os.path.join(scratch, "cli-ranking")
+    main(["in-degree", edges, out])
+    assert _lines(out) == ["2,2", "3,1"]
