@@ -256,7 +256,9 @@ def partition_balance(state: DataFrame, edges: DataFrame) -> DataFrame:
     cut = edge_cut(edges, state).groupBy(F.col("src_seed").alias("seed")).agg(
         F.sum(F.when(F.col("src_seed") == F.col("dst_seed"), F.col("edges")).otherwise(0)).alias("internal_edges"),
         F.sum(F.when(F.col("src_seed") != F.col("dst_seed"), F.col("edges")).otherwise(0)).alias("outgoing_edges"))
-    total = F.sum("size").over(Window.partitionBy())
+    # One number: the vertex count, aggregated in parallel and used as a literal.
+    vertices = sizes.agg(F.sum("size")).first()[0] or 0
+    total = F.lit(vertices).cast("double")
     internal = F.coalesce("internal_edges", F.lit(0)).cast("bigint")
     outgoing = F.coalesce("outgoing_edges", F.lit(0)).cast("bigint")
     return (sizes.join(cut, "seed", "left")
