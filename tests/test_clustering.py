@@ -167,3 +167,22 @@ def test_large_centroid_sets_are_broadcast_and_agree(spark, monkeypatch):
     assert sorted(shipped) == sorted(inline)
     assert sorted(inline) == sorted((i, _nearest(x, y, cs.rows())) for i, (x, y) in
                                     enumerate([(r[1], r[2]) for r in rows(pts.orderBy("point_id"))]))
+
+
+def test_close_centroids_stay_separate_clusters(spark):
+    # x values differ by less than 1: each centroid keeps its own points.
+    pts = _points(spark, [(0.1, 0.0), (0.2, 0.0), (0.7, 0.0), (0.8, 0.0)])
+    cs = Centers.from_rows([(0, 0.0, 0.0), (1, 0.9, 0.0)])
+    got = sorted(rows(clustering.kmeans_step(pts, cs)))
+    assert [(r[0], r[3]) for r in got] == [(0, 2), (1, 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    rnd = random.Random(13)
+    # Whole numbers keep sums exact whatever the order of addition.
+    pts = [(float(rnd.randint(0, 30)), float(rnd.randint(0, 30))) for _ in range(250)]
+    df = _points(spark, pts).repartition(parts)
+    start = Centers.from_rows([(i, float(5 * i), float(30 - 5 * i)) for i in range(6)])
+    got = rows(clustering.kmeans(df, start, steps=3).drop("steps_run"))
+    assert_same_bag(got, _lloyd(pts, start.rows(), 3, "first", False))

@@ -137,3 +137,12 @@ def test_resume_ignores_an_uncommitted_round(spark, scratch):
 def test_least_seeds_ignore_rows_with_a_missing_end(spark):
     edges = _edges(spark, [(1, None), (2, 3), (2, 4), (5, 6), (None, 7)])
     assert sorted(r[0] for r in graph.least_seeds(edges, 2).collect()) == [2, 5]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_labels_do_not_depend_on_partitioning(spark, parts):
+    rnd = random.Random(17)
+    pairs = [(rnd.randrange(50), rnd.randrange(50)) for _ in range(100)]
+    edges = _edges(spark, pairs).repartition(parts)
+    got = rows(graph.bfs_partition(edges, _ids(spark, [3, 7]), max_depth=4))
+    assert_same_bag(got, _python_bfs(pairs, [3, 7], [v for p in pairs for v in p], 4))
