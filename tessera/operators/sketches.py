@@ -64,7 +64,13 @@ def heavy_hitters(items: DataFrame, phi: float = 0.01, eps: float = 0.001) -> Da
     summaries = items.select(F.col("item").cast("bigint")).mapInPandas(_summaries(capacity), "item bigint, cnt bigint")
     # At most capacity + 1 rows per task reach this aggregation.
     merged = summaries.groupBy("item").agg(F.sum("cnt").alias("cnt")).persist()
-    total = merged.where(F.col("item").isNull()).select("cnt").first()
-    n = int(total["cnt"]) if total is not None and total["cnt"] is not None else 0
-    return (merged.where(F.col("item").isNotNull() & (F.col("cnt") >= F.lit((phi - eps) * n)))
-            .select("item", F.col("cnt").cast("bigint").alias("est_cnt")))
+    try:
+        total = merged.where(F.col("item").isNull()).select("cnt").first()
+        n = int(total["cnt"]) if total is not None and total["cnt"] is not None else 0
+        # Every reported item has a true count of at least (phi - eps) * N, so there are at
+        # most 1 / (phi - eps) of them: a bounded result, materialised before releasing the cache.
+        reported = (merged.where(F.col("item").isNotNull() & (F.col("cnt") >= F.lit((phi - eps) * n)))
+                    .select("item", F.col("cnt").cast("bigint").alias("est_cnt")).collect())
+    finally:
+        merged.unpersist()
+    return items.sparkSession.createDataFrame(reported, "item bigint, est_cnt bigint")
