@@ -23,15 +23,26 @@ def employee_department_pairs(employees: DataFrame, departments: DataFrame) -> D
 
 def employee_department_job(spark: SparkSession, employees_path: str, departments_path: str,
                             out_path: str) -> DataFrame:
-    """Join the two tables and write one ``dno<TAB>ename dname`` line per pair."""
+    """Join the two tables and write one ``dno<TAB>ename dname`` line per pair.
+
+    The pairs are computed once into a Parquet table in the shared folder; the lines are
+    written from it and it is returned, so both agree without an executor-side cache.
+    """
     employees = spark.read.schema(SCHEMAS["employees"]).parquet(employees_path)
     departments = spark.read.schema(SCHEMAS["departments"]).parquet(departments_path)
-    pairs = employee_department_pairs(employees, departments).persist()
+    pairs = _stored(spark, employee_department_pairs(employees, departments), "join-pairs")
     write_lines(pairs, out_path, F.concat_ws("\t", F.col("dno").cast("string"),
                                              F.concat_ws(" ", "ename", "dname")))
     return pairs
 
 
+def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new Parquet folder below the shared folder and read it back."""
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def employee_department_join(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Inner equi-join of employees and departments on department number."""
     return employee_department_job(spark, table_path(tables_dir, "employees"),
@@ -100,7 +111,8 @@ def employee_department_join_untyped(spark: SparkSession, tables_dir: str,
                                      out_path: str | None = None) -> DataFrame:
     """Untyped join of employee and department text lines; writes ``ename,dname,address``."""
     lines = load(spark, tables_dir, "raw_lines")
-    pairs = untyped_join(lines_of_kind(lines, "employees"), lines_of_kind(lines, "departments")).persist()
+    pairs = _stored(spark, untyped_join(lines_of_kind(lines, "employees"), lines_of_kind(lines, "departments")),
+                    "untyped-pairs")
     write_delimited(pairs, out_path or new_work_dir(spark, "untyped-join"))
     return pairs
 
