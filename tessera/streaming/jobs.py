@@ -111,11 +111,15 @@ def grouped_average_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
 def _ingest_batch(out_dir: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = with_validity(batch)
-        (validated_rows(checked).write.partitionBy("valid", "kind").mode("errorifexists")
-         .parquet(attempt_folder(f"{out_dir}/lines", "batch=", batch_id)))
-        (kind_counts(checked).write.mode("errorifexists")
-         .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
+        # Two outputs per micro-batch: keep the (bounded) batch so its files are read once.
+        checked = with_validity(batch).persist()
+        try:
+            (validated_rows(checked).write.partitionBy("valid", "kind").mode("errorifexists")
+             .parquet(attempt_folder(f"{out_dir}/lines", "batch=", batch_id)))
+            (kind_counts(checked).write.mode("errorifexists")
+             .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
+        finally:
+            checked.unpersist()
 
     return ingest
 
