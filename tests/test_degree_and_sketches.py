@@ -75,3 +75,13 @@ def test_ranking_job_returns_rows_in_rank_order(spark, tables):
     got = rows(degree_jobs.in_degree_ranking(spark, tables))
     keys = [(-c, n is None, n if n is not None else 0) for n, c in got]
     assert keys == sorted(keys)
+
+
+def test_heavy_hitters_with_a_key_holding_a_third_of_all_rows(spark):
+    rnd = random.Random(5)
+    items = [42] * 10000 + [rnd.randrange(50000) for _ in range(20000)]
+    rnd.shuffle(items)
+    df = spark.createDataFrame([(i,) for i in items], "item bigint").repartition(8)
+    got = dict(rows(sketches.heavy_hitters(df, 0.05, 0.01)))
+    assert set(got) == {42}
+    assert 10000 - 0.01 * 30000 <= got[42] <= 10000

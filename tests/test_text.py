@@ -127,3 +127,16 @@ def test_file_readers_keep_file_order(spark, scratch):
     write_lines(adjacency_text.coalesce(1), f"{scratch}/adjacency", "line")
     got = read_adjacency(spark, f"{scratch}/adjacency").orderBy("path", "block_start", "row")
     assert [(r["id"], r["adjacent"]) for r in got.collect()] == [(3, [4, 4]), (5, []), (None, [1])]
+
+
+def test_strict_read_names_the_first_bad_line(spark, scratch):
+    from tessera.sources.delimited import write_lines
+
+    # Made-up readings lines, one with a bad number and one with an extra field.
+    text = spark.createDataFrame([("1,2.5",), ("2,abc",), ("3,4.0,extra",), ("",)], "line string")
+    write_lines(text.coalesce(1), f"{scratch}/readings", "line")
+    lenient = sorted(rows(read_delimited(spark, f"{scratch}/readings", "key int, value double")),
+                     key=lambda r: r[0])
+    assert lenient == [(1, 2.5), (2, None), (3, 4.0)]
+    with pytest.raises(ValueError, match="2,abc"):
+        read_delimited(spark, f"{scratch}/readings", "key int, value double", strict=True)
