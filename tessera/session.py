@@ -8,7 +8,11 @@ driver can see what an earlier attempt wrote.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +58,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the current round, not a replay of every earlier one.
     """
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Only the driver needs it installed. Operators call this before they run Python functions
+    in tasks; Spark hands the archive to each executor once per application.
+    """
+    _ship(spark.sparkContext.applicationId)
+
+
+@lru_cache(maxsize=1)
+def _ship(application: str) -> None:
+    package = Path(__file__).parent
+    archive = shutil.make_archive(tempfile.mkdtemp(prefix="tessera-package-") + "/tessera", "zip",
+                                  package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
