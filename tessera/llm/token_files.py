@@ -20,8 +20,10 @@ from tessera.session import ship_package
 
 #: A block of codes takes whole documents until it holds this many ids.
 BLOCK_IDS = 1 << 18
-#: Distinct words whose ids a task remembers before it starts anew.
-MAX_WORDS = 1_000_000
+#: Distinct words whose ids a worker remembers before it starts anew.
+MAX_WORDS = 400_000
+#: Texts whose words are numbered together.
+TEXTS = 1000
 FILE_COLUMNS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 #: Control characters at which Python splits but tokenizers don't.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
@@ -93,19 +95,21 @@ class WordIds(dict):
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if len(self) > MAX_WORDS:
-            self.restart()
-        numbers = [np.fromiter(map(self.__getitem__, text.split()), np.int64)
-                   if self.by_word and not ODD_SPACES.search(text) else None for text in texts]
-        if self.new:
-            self.encode_new()
-        for text, words in zip(texts, numbers):
-            if words is None:
-                yield self.of_text(text)
-            else:
-                sizes = self.sizes[words]
-                shift = self.starts[words] - np.cumsum(sizes) + sizes
-                yield self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        for at in range(0, len(texts), TEXTS):
+            if len(self) > MAX_WORDS:
+                self.restart()
+            some = texts[at:at + TEXTS]
+            numbers = [np.fromiter(map(self.__getitem__, text.split()), np.int64)
+                       if self.by_word and not ODD_SPACES.search(text) else None for text in some]
+            if self.new:
+                self.encode_new()
+            for text, words in zip(some, numbers):
+                if words is None:
+                    yield self.of_text(text)
+                else:
+                    sizes = self.sizes[words]
+                    shift = self.starts[words] - np.cumsum(sizes) + sizes
+                    yield self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
 @lru_cache(maxsize=1)
