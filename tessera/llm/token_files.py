@@ -21,7 +21,7 @@ from tessera.session import ship_package
 #: A block of codes takes whole documents until it holds this many ids.
 BLOCK_IDS = 1 << 18
 #: Distinct words whose ids a worker remembers before it starts anew.
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
 #: Texts whose words are numbered together.
 TEXTS = 1000
 FILE_COLUMNS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
@@ -74,7 +74,9 @@ class WordIds(dict):
     def encode_new(self) -> None:
         """Find the ids of the words that were numbered since the last call."""
         model, parts, found = self.whole.model, self.parts, []
-        plain = [w for w in self.new if not any(s in w for s in self.special)]
+        plain, text = self.new, " ".join(self.new)
+        if any(s in text for s in self.special):
+            plain = [w for w in plain if not any(s in w for s in self.special)]
         split = self.split_words(plain)
         if len(split) != len(plain):  # a word that the normalizer empties or breaks up
             plain, split = [], []
