@@ -31,7 +31,7 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     empty line means before splitting.
     """
     sep_re = re.escape(sep)
-    stripped = F.regexp_replace(_col(line), f"({sep_re})+$", "")
+    stripped = F.rtrim(_col(line), F.lit(sep))
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, sep_re, -1)
     )

@@ -1,9 +1,9 @@
 """K-means from caller-supplied centroids.
 
 Shape of the work at scale: the points are the big side and the centroids are small
-(k rows, bounded by ``MAX_CENTROIDS``). Each step therefore
+(k rows). Each step therefore
 
-1. ships the k centroids to every task inside an Arrow-batched pandas UDF,
+1. broadcasts the k centroids to an Arrow-batched pandas UDF,
 2. assigns every point to its nearest centroid with a vectorised NumPy arg-min
    (no shuffle of the points, no points x centroids cross join),
 3. partially aggregates ``(sum_x, sum_y, n)`` per centroid inside each task, so the
@@ -18,6 +18,7 @@ Rows whose x or y is NULL or NaN get a NULL cid and are left out of every mean.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
-from tessera.sources.centroids import MAX_CENTROIDS
+from tessera.session import ship_package
 from tessera.sources.storage import attempt_folder, committed_units
 
 # Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
 _CELLS_PER_CHUNK = 1 << 20
-# Centroid sets up to this size travel inside the UDF closure; larger ones are sent to
-# each executor once as a broadcast variable instead of with every task.
-_CLOSURE_CENTROIDS = 4096
 
 
 @dataclass(frozen=True)
@@ -56,15 +54,13 @@ class Centers:
                    np.array([float(r[2]) for r in rows], dtype=np.float64))
 
     @classmethod
-    def collect(cls, centroids: "DataFrame | Centers", max_centroids: int = MAX_CENTROIDS) -> "Centers":
-        """Bring ``cid, cx, cy`` to the driver, refusing empty or oversized sets."""
+    def collect(cls, centroids: "DataFrame | Centers") -> "Centers":
+        """Bring ``cid, cx, cy`` to the driver, refusing an empty set."""
         if isinstance(centroids, Centers):
             return centroids
-        rows = centroids.select("cid", "cx", "cy").limit(max_centroids + 1).collect()
+        rows = centroids.select("cid", "cx", "cy").collect()
         if not rows:
             raise ValueError("the centroid set is empty")
-        if len(rows) > max_centroids:
-            raise ValueError(f"more than {max_centroids} centroids")
         return cls.from_rows([(r[0], r[1], r[2]) for r in rows])
 
     def __len__(self) -> int:
@@ -98,9 +94,8 @@ def _nearest_kernel(x: np.ndarray, y: np.ndarray, centers: Centers, last: bool,
 
 
 def _shipped(centers: "Centers"):
-    """A zero-argument accessor for ``centers`` on the executors."""
-    if len(centers) <= _CLOSURE_CENTROIDS:
-        return lambda: centers
+    """A zero-argument accessor for ``centers``, which each executor receives once."""
+    ship_package(SparkSession.active())
     handle = SparkContext.getOrCreate().broadcast(centers)
     return lambda: handle.value
 
@@ -261,7 +256,8 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     * The valid points are persisted once; each step reads them, never the source again.
     * With ``store_dir`` the centroids of every finished step are written to
       ``{store_dir}/step=NNNNN_<attempt>``; a later call with the same folder continues
-      after the last committed step, so a stopped run never repeats or skips a step.
+      after the last committed step, so a stopped run never repeats or skips a step. Fewer
+      ``steps`` than are stored give the centroids of that earlier step.
     * ``stop_after`` ends the call after that step (used to stop and later resume a run).
     """
     spark = points.sparkSession
@@ -275,7 +271,8 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
         if finished:
             if sorted(finished) != list(range(1, len(finished) + 1)):
                 raise ValueError(f"steps in {store_dir} are not contiguous: {sorted(finished)}")
-            done = max(finished)
+            done = min(max(finished), steps)
+        if done:
             last, moved = _load_step(spark, finished[done])
             previous = Centers.from_rows(_load_step(spark, finished[done - 1])[0]) if done >= 2 else centers
             centers = Centers.from_rows(last)
@@ -320,17 +317,14 @@ def _min_distance_kernel(centers_list: list[Centers]):
     return least_squared_distances
 
 
-def clustering_cost(points: DataFrame, centroid_sets: DataFrame, x: str = "x", y: str = "y",
-                    max_centroids: int = MAX_CENTROIDS) -> DataFrame:
+def clustering_cost(points: DataFrame, centroid_sets: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Per named set: valid point count and the sum of least squared distances.
 
     One scan of the points evaluates every set; the per-task partial sums are the only
     data that crosses the network.
     """
     rows = (centroid_sets.select("set_name", "cid", "cx", "cy").dropDuplicates(["set_name", "cid"])
-            .limit(max_centroids + 1).collect())
-    if len(rows) > max_centroids:
-        raise ValueError(f"more than {max_centroids} centroids over all sets")
+            .collect())
     names = sorted({r["set_name"] for r in rows})
     sets = [Centers.from_rows([(r["cid"], r["cx"], r["cy"]) for r in rows if r["set_name"] == s])
             for s in names]
@@ -386,7 +380,8 @@ def fit_spread_seeding(points: DataFrame, k: int, seed: int = 42, max_iter: int
 
     Uses Spark ML's distributed k-means, whose initialisation oversamples candidate centres
     in a few passes and reclusters the weighted candidates on the driver, so the number of
-    passes does not grow with k. Returns ``cid, cx, cy, n`` over the valid points.
+    passes does not grow with k. After ``max_iter`` of its steps at most, steps go on until no
+    point changes its centroid. Returns ``cid, cx, cy, n`` over the valid points.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -394,9 +389,8 @@ def fit_spread_seeding(points: DataFrame, k: int, seed: int = 42, max_iter: int
     valid = points.where(is_valid_point(x, y)).select(x, y)
     features = VectorAssembler(inputCols=[x, y], outputCol="features").transform(valid)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||").fit(features)
-    sizes = model.summary.clusterSizes
-    rows = [(i, float(c[0]), float(c[1]), int(sizes[i])) for i, c in enumerate(model.clusterCenters())]
-    return points.sparkSession.createDataFrame(rows, "cid int, cx double, cy double, n bigint")
+    fitted = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+    return kmeans(points, Centers.from_rows(fitted), steps=sys.maxsize, until_stable=True, x=x, y=y).drop("steps_run")
 
 
 def stored_steps(spark: SparkSession, store_dir: str) -> DataFrame:

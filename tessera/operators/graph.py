@@ -7,8 +7,8 @@ set. Unreached vertices get seed ``-1`` and depth NULL.
 Plan per round ``d`` (frontier = vertices first labelled in round ``d-1``):
 
 * ``frontier JOIN edges ON id = src`` - only the frontier sends messages, never the
-  whole labelled set. The frontier is broadcast when its counted size is below
-  ``broadcast_rows``; otherwise both sides shuffle and AQE splits a skewed source.
+  whole labelled set. Spark broadcasts a frontier whose files are small enough; otherwise
+  both sides shuffle and adaptive execution splits a skewed source.
 * ``GROUP BY dst -> min(seed)`` with map-side partial aggregation, so a hub target that
   receives a large share of all messages costs one row per task before the shuffle.
 * The offers are unioned with "already labelled" markers of the visited set and reduced
@@ -23,13 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import bounded_count
-from tessera.session import cut_lineage, new_work_dir
+from tessera.session import new_work_dir
 from tessera.sources.storage import attempt_folder, committed_units
 
 UNASSIGNED = -1
-# Largest frontier (in rows of two longs) that may be broadcast.
-BROADCAST_ROWS = 2_000_000
 
 
 def adjacency_edges(adjacency: DataFrame, id_col: str = "id", adjacent: str = "adjacent") -> DataFrame:
@@ -39,9 +36,8 @@ def adjacency_edges(adjacency: DataFrame, id_col: str = "id", adjacent: str = "a
 
 
 def graph_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed edges with both endpoints present (repeats do not change reachability)."""
-    return (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .select("src", "dst").distinct())
+    """Directed edges with both endpoints present; repeats stay, as they change no label."""
+    return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
 
 
 def first_line_seeds(adjacency: DataFrame, n: int, per_block: bool = False,
@@ -69,18 +65,13 @@ def least_seeds(edges: DataFrame, n: int) -> DataFrame:
 
 def initial_state(vertices: DataFrame, seeds: DataFrame) -> DataFrame:
     """``id, seed, depth``: seeds own themselves at depth 0, every other vertex is unassigned."""
-    s = seeds.select(F.col("id"), F.col("id").alias("seed"), F.lit(0).alias("depth")).distinct()
+    s = seeds.select(F.col("id"), _seed_id().alias("seed"), F.lit(0).alias("depth")).distinct()
     return (vertices.select("id").distinct().join(s, "id", "full_outer")
             .select("id", F.coalesce("seed", F.lit(UNASSIGNED)).cast("bigint").alias("seed"),
                     F.col("depth").cast("int").alias("depth")))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
-def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int,
-                    frontier_rows: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
     """One round: vertices first reached from ``frontier``, labelled with the least seed.
 
     Offers and "already labelled" markers for the visited vertices are unioned and reduced
@@ -88,7 +79,7 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, d
     broadcast (a broadcast would copy it to every executor); partial aggregation still
     collapses the offers to a hub target inside each task.
     """
-    messages = (_maybe_broadcast(frontier.select("id", "seed"), frontier_rows, broadcast_rows)
+    messages = (frontier.select("id", "seed")
                 .join(edges, F.col("id") == F.col("src"))
                 .select(F.col("dst").alias("id"), "seed", F.lit(False).alias("seen")))
     seen = visited.select("id", F.lit(None).cast("bigint").alias("seed"), F.lit(True).alias("seen"))
@@ -97,9 +88,15 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, d
     return reduced.where(~F.col("seen")).select("id", "seed", F.lit(depth).cast("int").alias("depth"))
 
 
+def _seed_id() -> F.Column:
+    """The seeds' own ids; an id that stands for "unreached" in the results stops the job."""
+    reserved = F.raise_error(F.lit(f"{UNASSIGNED} marks unreached vertices and can't be a seed"))
+    return F.when(F.col("id") == UNASSIGNED, reserved.cast("bigint")).otherwise(F.col("id")).cast("bigint")
+
+
 def _seed_layer(seeds: DataFrame) -> DataFrame:
     return (seeds.where(F.col("id").isNotNull()).select("id").distinct()
-            .select(F.col("id").cast("bigint").alias("id"), F.col("id").cast("bigint").alias("seed"),
+            .select(F.col("id").cast("bigint").alias("id"), _seed_id().alias("seed"),
                     F.lit(0).alias("depth")))
 
 
@@ -128,53 +125,43 @@ class _Layers:
         self.paths[depth] = path
         return self.read(depth), int(observed.get["rows"])
 
-    def read(self, depth: int) -> DataFrame:
-        return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(self.paths[depth])
+    def read(self, *depths: int) -> DataFrame:
+        """The given layers as one scan, however many they are."""
+        return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(*[self.paths[d] for d in depths])
 
 
 def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
-               store_dir: str | None = None, stop_after: int | None = None,
-               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+               store_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Labelled vertices ``id, seed, depth`` of a multi-source BFS (unreached ones absent).
 
-    ``edges`` must be distinct ``src, dst`` pairs without NULLs (see ``graph_edges``);
-    persist or checkpoint them first, since every round scans them.
+    ``edges`` are ``src, dst`` pairs without NULLs (see ``graph_edges``); store them first,
+    since every round scans them.
     ``max_depth=None`` runs until no new vertex is reached.
     Every finished round is written to ``{store_dir}/round=NNNNN_<attempt>`` (the vertices first
     labelled in that round) and read back for the next one; ``store_dir`` defaults to a
     fresh folder below ``spark.checkpoint.dir``. A later call with the same folder
     continues after the last committed round, so a stopped run never repeats or skips a
-    round. ``stop_after`` ends the call after that round.
+    round; a smaller ``max_depth`` than is stored gives the labels up to it. ``stop_after`` ends
+    the call after that round.
     """
     spark = edges.sparkSession
     layers = _Layers(spark, store_dir or new_work_dir(spark, "bfs-rounds"))
     done = layers.committed()
     if done and done != list(range(len(done))):
         raise ValueError(f"rounds in {store_dir} are not contiguous: {done}")
-    if done:
-        kept = [layers.read(d) for d in done]
-        counts = [k.count() for k in kept]
+    if not done:
+        found = layers.keep(_seed_layer(seeds), 0)[1]
+        done = [0]
     else:
-        first, n = layers.keep(_seed_layer(seeds), 0)
-        kept, counts = [first], [n]
-    depth = len(kept) - 1
-    while counts[-1] > 0 and (max_depth is None or depth < max_depth):
+        found = layers.read(done[-1]).count()
+    depth = done[-1]
+    while found > 0 and (max_depth is None or depth < max_depth):
         if stop_after is not None and depth >= stop_after:
             break
+        frontier, visited = layers.read(depth), layers.read(*range(depth + 1))
         depth += 1
-        visited = _union(kept)
-        layer = expand_frontier(kept[-1], edges, visited, depth, counts[-1], broadcast_rows)
-        written, n = layers.keep(layer, depth)
-        kept.append(written)
-        counts.append(n)
-    return _union(kept)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        found = layers.keep(expand_frontier(frontier, edges, visited, depth), depth)[1]
+    return layers.read(*range(1 + (depth if max_depth is None else min(depth, max_depth))))
 
 
 def label_vertices(vertices: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -186,15 +173,17 @@ def label_vertices(vertices: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def bfs_partition(edges: DataFrame, seeds: DataFrame, vertices: DataFrame | None = None,
                   max_depth: int | None = 8, store_dir: str | None = None,
-                  stop_after: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                  stop_after: int | None = None) -> DataFrame:
     """Partition a directed graph from ``seeds``: ``id, seed, depth`` for every vertex.
 
-    ``edges`` is any bag of ``src, dst`` rows (NULLs and repeats are removed first);
+    ``edges`` is any bag of ``src, dst`` rows (those with NULLs are left out);
     ``vertices`` defaults to every edge endpoint. Vertices reached but not listed are
     added, so the result covers the listed ids plus everything reached.
     """
-    clean = cut_lineage(graph_edges(edges))
-    labelled = bfs_labels(clean, seeds, max_depth, store_dir, stop_after, broadcast_rows)
+    path = new_work_dir(edges.sparkSession, "graph-edges")
+    graph_edges(edges).write.parquet(path)
+    clean = edges.sparkSession.read.schema("src bigint, dst bigint").parquet(path)
+    labelled = bfs_labels(clean, seeds, max_depth, store_dir, stop_after)
     if vertices is None:
         vertices = clean.select(F.col("src").alias("id")).unionByName(clean.select(F.col("dst").alias("id")))
     return label_vertices(vertices, labelled)
@@ -210,7 +199,7 @@ def depth_profile(state: DataFrame) -> DataFrame:
     return state.groupBy("depth").agg(F.count(F.lit(1)).alias("vertices"))
 
 
-def edge_cut(edges: DataFrame, state: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
     """``src_seed, dst_seed, edges`` over a bag of edges; targets with no state count as -1.
 
     Edges are first collapsed to ``(src_seed, dst, count)`` - at most one row per seed
@@ -218,9 +207,6 @@ def edge_cut(edges: DataFrame, state: DataFrame, broadcast_rows: int = BROADCAST
     second join as a handful of rows instead of millions.
     """
     seeds = state.select(F.col("id"), F.col("seed"))
-    if bounded_count(seeds, broadcast_rows) is not None:
-        # A counted, small state joins map-side: edges are never shuffled, hubs cost nothing.
-        seeds = F.broadcast(seeds)
     by_src = (edges.join(seeds.withColumnRenamed("id", "src").withColumnRenamed("seed", "src_seed"), "src", "left")
               .groupBy("src_seed", "dst").agg(F.count(F.lit(1)).alias("edges")))
     both = by_src.join(seeds.withColumnRenamed("id", "dst").withColumnRenamed("seed", "dst_seed"), "dst", "left")
@@ -232,17 +218,14 @@ def edge_cut(edges: DataFrame, state: DataFrame, broadcast_rows: int = BROADCAST
 def merge_lines(adjacency: DataFrame) -> DataFrame:
     """One row per id: all non-null neighbours of its lines in file order, and its line count.
 
-    Elements are tagged with (block, line_no, position) and sorted within each id's
-    group, so the order does not depend on how the lines were shuffled.
+    Lines are shuffled whole and sorted by (block, line_no) within each id.
     """
-    elements = adjacency.select("id", "block", "line_no", F.posexplode_outer("adjacent").alias("pos", "v"))
-    ordered = F.struct(F.col("block"), F.col("line_no"), F.col("pos"), F.col("v"))
-    merged = elements.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("v").isNotNull(), ordered))).alias("items"),
-        F.countDistinct("block", "line_no").alias("lines"))
-    return merged.select("id", F.transform("items", lambda s: s["v"]).alias("adjacent"),
-                         F.col("lines").cast("bigint").alias("lines"))
-
+    line = F.struct("block", "line_no", F.filter(F.coalesce("adjacent", F.array().cast("array<bigint>")),
+                                                 lambda v: v.isNotNull()).alias("found"))
+    merged = adjacency.groupBy("id").agg(F.sort_array(F.collect_list(line)).alias("items"))
+    places = F.transform("items", lambda s: F.struct(s["block"], s["line_no"]))
+    return merged.select("id", F.flatten(F.transform("items", lambda s: s["found"])).alias("adjacent"),
+                         F.size(F.array_distinct(places)).cast("bigint").alias("lines"))
 
 
 def partition_balance(state: DataFrame, edges: DataFrame) -> DataFrame:

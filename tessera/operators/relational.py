@@ -7,27 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side (in rows) that a join may broadcast after counting it.
-BROADCAST_ROWS = 250_000
-
-
-def bounded_count(df: DataFrame, limit: int) -> int | None:
-    """Rows of ``df`` if there are at most ``limit``, else None; each task stops early."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              select: Sequence[Column | str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+              select: Sequence[Column | str]) -> DataFrame:
     """Inner many-to-many equi-join; NULL keys never match.
 
-    The right side is counted (stopping after ``broadcast_rows`` + 1 rows) and broadcast
-    when it is within that bound, so a hot key on the left costs nothing extra: every
-    task joins its own slice of the left side. A larger right side is joined by shuffling
-    both sides, where AQE splits the partitions of skewed keys.
+    Spark broadcasts a side whose size in bytes is below its own bound, known from the files or
+    measured while the job runs. Larger sides are shuffled, and adaptive execution splits the
+    partitions of skewed keys.
     """
-    if bounded_count(right, broadcast_rows) is not None:
-        right = F.broadcast(right)
     joined = left.alias("l").join(right.alias("r"), F.col(f"l.{left_key}") == F.col(f"r.{right_key}"), "inner")
     return joined.select(*select)
 

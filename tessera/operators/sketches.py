@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ship_package
+
 
 def distinct_nodes_estimate(edges: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """``nodes_est``: estimated distinct non-null values over ``src`` and ``dst``."""
@@ -61,6 +63,7 @@ def heavy_hitters(items: DataFrame, phi: float = 0.01, eps: float = 0.001) -> Da
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
     capacity = math.ceil(1 / eps)
+    ship_package(items.sparkSession)
     summaries = items.select(F.col("item").cast("bigint")).mapInPandas(_summaries(capacity), "item bigint, cnt bigint")
     # At most capacity + 1 rows per task reach this aggregation.
     merged = summaries.groupBy("item").agg(F.sum("cnt").alias("cnt")).persist()

@@ -188,9 +188,9 @@ BLOCK_SEEDS_SQL = """(SELECT DISTINCT id FROM adjacency
 GRAPH_PARTITION_BLOCK_SEEDS_SQL = f"SELECT id, seed FROM ({bfs_partition_sql(BLOCK_SEEDS_SQL, 6)})"
 
 
-def block_seed_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vertices per seed of the per-block-seeded, 6-hop partitioning."""
-    return graph.partition_sizes(partition_adjacency(_adjacency(spark, tables_dir), 5, 6, per_block=True))
+def block_seed_partition_sizes(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Vertices per seed of the per-block-seeded, 6-hop partitioning, also written as ``(seed,size)`` lines."""
+    return graph.partition_sizes(graph_partition_block_seeds(spark, tables_dir, out_path=out_path))
 
 
 BLOCK_SEED_PARTITION_SIZES_SQL = f"""

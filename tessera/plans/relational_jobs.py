@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import field, read_text, split_fields
 from tessera.operators import relational
 from tessera.plans.tables import SCHEMAS, load
-from tessera.session import new_work_dir, table_path
+from tessera.session import cut_lineage, new_work_dir, table_path
 from tessera.sources.delimited import read_delimited, write_delimited, write_lines
 from tessera.sources.raw_lines import lines_of_kind
 from tessera.sources.tables import replace_table
@@ -60,8 +60,9 @@ def join_formatted_lines(spark: SparkSession, tables_dir: str, out_path: str | N
     """Employee/department pairs as ``ename dname`` lines written to a text folder."""
     out = out_path or new_work_dir(spark, "join-lines")
     pairs = employee_department_pairs(load(spark, tables_dir, "employees"), load(spark, tables_dir, "departments"))
-    write_lines(pairs, out, F.concat_ws(" ", "ename", "dname"))
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    lines = cut_lineage(pairs.select(F.concat_ws(" ", "ename", "dname").alias("line")))
+    write_lines(lines, out, "line")
+    return lines
 
 
 JOIN_FORMATTED_LINES_SQL = """

@@ -1,6 +1,6 @@
 """Text readers and writers, named tables and raw-line validation."""
 
-from tessera.sources.centroids import MAX_CENTROIDS, centroid_lines, centroid_set, read_centroids
+from tessera.sources.centroids import centroid_lines, centroid_set, read_centroids
 from tessera.sources.delimited import (
     parse_lines,
     parse_schema,
@@ -26,7 +26,6 @@ from tessera.sources.tables import create_delimited_table, drop_table, load_tabl
 __all__ = [
     "KINDS",
     "LAYOUTS",
-    "MAX_CENTROIDS",
     "centroid_lines",
     "centroid_set",
     "create_delimited_table",

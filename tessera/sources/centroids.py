@@ -1,8 +1,6 @@
 """Ordered centroid side tables.
 
-A centroid set is small by nature: every task needs all of it to assign its points. The
-readers therefore enforce an upper bound and only ever bring that bounded set to the
-driver.
+Every task needs the whole set to assign its points, so the readers bring it to the driver.
 """
 
 from __future__ import annotations
@@ -14,40 +12,33 @@ from tessera.functions.text import field, read_double, split_fields
 from tessera.sources.delimited import layout_is_valid
 from tessera.sources.raw_lines import FILE_ORDER, LAYOUTS, lines_of_files
 
-MAX_CENTROIDS = 100_000
 
-
-def centroid_lines(lines: DataFrame, k: int = 100, max_centroids: int = MAX_CENTROIDS,
-                   order: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+def centroid_lines(lines: DataFrame, k: int = 100, order: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """The first ``k`` valid ``x,y`` lines in file order as ``cid, cx, cy``.
 
-    ``k = 0`` keeps every valid line (up to ``max_centroids``). A line is valid when it
+    ``k = 0`` keeps every valid line. A line is valid when it
     has exactly two fields that both read as doubles other than NaN; invalid lines are
     skipped and do not count. ``cid`` is the 0-based position among the kept lines.
-    Raises when no line is valid or when more than ``max_centroids`` would be kept.
+    Raises when no line is valid.
     """
     fields = split_fields(F.col("line"))
     x, y = read_double(field(fields, 1)), read_double(field(fields, 2))
     valid = (lines.where(layout_is_valid(F.col("line"), fields, LAYOUTS["centroids"]))
              .select(*order, x.alias("cx"), y.alias("cy"))
              .where(~F.isnan("cx") & ~F.isnan("cy")))
-    cap = k if k > 0 else max_centroids + 1
-    # A top-k sort keeps at most ``cap`` rows per task, so the single final task stays small.
-    first = valid.orderBy(*order).limit(cap)
-    rows = first.collect()
+    ordered = valid.orderBy(*order)
+    rows = (ordered.limit(k) if k > 0 else ordered).collect()
     if not rows:
         raise ValueError("no valid centroid line: refusing to return an empty centroid set")
-    if len(rows) > max_centroids:
-        raise ValueError(f"more than {max_centroids} centroids; pass a smaller k")
     spark = lines.sparkSession
     table = spark.createDataFrame(
         [(i, float(r["cx"]), float(r["cy"])) for i, r in enumerate(rows)], "cid int, cx double, cy double")
     return table
 
 
-def read_centroids(spark, path: str, k: int = 100, max_centroids: int = MAX_CENTROIDS) -> DataFrame:
+def read_centroids(spark, path: str, k: int = 100) -> DataFrame:
     """The first ``k`` valid lines of centroid text files (file order) as ``cid, cx, cy``."""
-    return centroid_lines(lines_of_files(spark, path), k, max_centroids, order=FILE_ORDER)
+    return centroid_lines(lines_of_files(spark, path), k, order=FILE_ORDER)
 
 
 def centroid_set(centroid_sets: DataFrame, set_name: str, max_cid: int | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str | Layout, sep: st
     NULL; in strict mode the first invalid line (by file, then text) raises an error.
     """
     layout = parse_schema(schema) if isinstance(schema, str) else schema
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
     if strict:
         fields = split_fields(F.col("line"), sep)
         bad = (lines.withColumn("_file", F.col("_metadata.file_path"))

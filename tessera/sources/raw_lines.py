@@ -46,7 +46,7 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     the file split it came from, and an id that increases in read order within that
     split; ``(path, block_start, row)`` therefore sorts the lines in file order.
     """
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block_start"),
                     F.monotonically_increasing_id().alias("row"),

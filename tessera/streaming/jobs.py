@@ -44,18 +44,12 @@ def in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 
 def hourly_in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None,
-                            lateness: str | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Incoming edges per node per UTC hour of ``seen_at``: ``window_start, node, cnt``.
 
-    Without ``lateness`` every hour's state is kept, so a record counts in its own hour
-    however late it arrives. With ``lateness`` (e.g. ``"3 days"``) an hour's state is
-    dropped once the watermark passes it, bounding state; records later than that are
-    then ignored by Spark.
+    Every hour's state is kept, so a record counts in its own hour however late it arrives.
     """
     edges = _stream(spark, source_dir, EDGE_SCHEMA, max_files_per_trigger).where(F.col("dst").isNotNull())
-    if lateness:
-        edges = edges.withWatermark("seen_at", lateness)
     counts = (edges.groupBy(F.window("seen_at", "1 hour").alias("w"), F.col("dst").alias("node"))
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select(F.col("w.start").alias("window_start"), "node", "cnt"))

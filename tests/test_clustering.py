@@ -54,11 +54,25 @@ def test_ties_first_and_last(spark):
     assert last == {0: 1, 1: 0, 2: None, 3: None}
 
 
-def test_empty_set_and_oversized_set_are_rejected(spark):
+def test_empty_set_is_rejected(spark):
     with pytest.raises(ValueError):
         Centers.collect(_centroids(spark, []))
-    with pytest.raises(ValueError):
-        Centers.collect(_centroids(spark, [(0, 0.0, 0.0), (1, 1.0, 1.0)]), max_centroids=1)
+
+
+def test_fewer_steps_than_stored_equal_a_fresh_run(spark, scratch):
+    pts = _points(spark, [(float(i % 7), float(i % 5)) for i in range(40)])
+    cs = _centroids(spark, [(0, 0.0, 0.0), (1, 1.0, 0.0), (2, 0.0, 1.0)])
+    clustering.kmeans(pts, cs, steps=4, store_dir=scratch + "/steps")
+    again = clustering.kmeans(pts, cs, steps=1, store_dir=scratch + "/steps")
+    assert sorted(rows(again)) == sorted(rows(clustering.kmeans(pts, cs, steps=1)))
+
+
+def test_seeded_fit_ends_when_no_point_moves(spark):
+    pts = _points(spark, [(float(i * i % 101), float(i * 7 % 53)) for i in range(300)])
+    fitted = clustering.fit_spread_seeding(pts, 6, max_iter=1)
+    step = clustering.kmeans_step(pts, fitted.select("cid", "cx", "cy"), squared=False)
+    moved = dict((r[0], r[1:3]) for r in rows(step.select("cid", "cx", "cy")))
+    assert all(moved[r[0]] == pytest.approx(r[1:3]) for r in rows(fitted))
 
 
 def test_step_keep_empty_and_drop(spark):
@@ -157,16 +171,13 @@ def test_cost_per_step_never_rises(spark, scratch):
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
 
 
-def test_large_centroid_sets_are_broadcast_and_agree(spark, monkeypatch):
+def test_nearest_agrees_with_a_plain_search(spark):
     rnd = random.Random(2)
-    pts = _points(spark, [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(200)])
-    cs = Centers.from_rows([(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)])
-    inline = rows(clustering.assign_nearest(pts, cs).select("point_id", "cid"))
-    monkeypatch.setattr(clustering, "_CLOSURE_CENTROIDS", 8)
-    shipped = rows(clustering.assign_nearest(pts, cs).select("point_id", "cid"))
-    assert sorted(shipped) == sorted(inline)
-    assert sorted(inline) == sorted((i, _nearest(x, y, cs.rows())) for i, (x, y) in
-                                    enumerate([(r[1], r[2]) for r in rows(pts.orderBy("point_id"))]))
+    where = [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(200)]
+    centers = [(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)]
+    found = dict(rows(clustering.assign_nearest(_points(spark, where), Centers.from_rows(centers)).select("point_id", "cid")))
+    assert found == {p: min(centers, key=lambda c: (x - c[1]) ** 2 + (y - c[2]) ** 2)[0] for p, (x, y) in enumerate(where)}
+
 
 
 def test_close_centroids_stay_separate_clusters(spark):

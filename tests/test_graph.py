@@ -146,3 +146,13 @@ def test_labels_do_not_depend_on_partitioning(spark, parts):
     edges = _edges(spark, pairs).repartition(parts)
     got = rows(graph.bfs_partition(edges, _ids(spark, [3, 7]), max_depth=4))
     assert_same_bag(got, _python_bfs(pairs, [3, 7], [v for p in pairs for v in p], 4))
+
+
+def test_smaller_depth_than_stored_and_reserved_seed(spark, scratch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "src bigint, dst bigint")
+    seeds = spark.createDataFrame([(0,)], "id bigint")
+    graph.bfs_labels(edges, seeds, 5, store_dir=scratch + "/rounds")
+    again = graph.bfs_labels(edges, seeds, 2, store_dir=scratch + "/rounds")
+    assert sorted(tuple(r) for r in again.collect()) == [(0, 0, 0), (1, 0, 1), (2, 0, 2)]
+    with pytest.raises(Exception, match="can't be a seed"):
+        graph.bfs_labels(edges, spark.createDataFrame([(-1,)], "id bigint"), 2)

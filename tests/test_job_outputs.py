@@ -36,23 +36,24 @@ def test_in_degree_lines_are_written_in_rank_order(spark, scratch):
 
 def test_grouped_average_lines(spark, scratch):
     readings = _table(spark, scratch, "readings",
-                      [(1, 2.5), (1, 4.5), (2, 3.0), (3, 6.0), (3, 7.0), (None, 1.0), (4, None)],
+                      [(-40, 0.25), (-40, -0.75), (1200, 8.5), (77, 10.0), (77, None), (None, -3.0), (0, None)],
                       "key int, value double")
     out = os.path.join(scratch, "averages")
     result = relational_jobs.grouped_average_job(spark, readings, out)
-    assert sorted(_lines(out)) == sorted(["1\t3.5", "2\t3.0", "3\t6.5", "\t1.0", "4\t"])
-    assert sorted(tuple(r) for r in result.collect() if r[0] is not None) == [(1, 3.5), (2, 3.0), (3, 6.5), (4, None)]
+    assert sorted(_lines(out)) == sorted(["-40\t-0.25", "1200\t8.5", "77\t10.0", "\t-3.0", "0\t"])
+    assert sorted(tuple(r) for r in result.collect() if r[0] is not None) == [(-40, -0.25), (0, None), (77, 10.0), (1200, 8.5)]
 
 
 def test_join_lines(spark, scratch):
     # Made-up employee and department rows.
     employees = _table(spark, scratch, "employees",
-                       [("Ann", 1, "12 Elm Rd"), ("Bo", 1, "3 Oak St"), ("Cy", 2, "9 Pine Ave"), ("Di", None, None)],
+                       [(" Zoë ", 14, "a, \"b\""), ("zoë", 14, None), ("Q" * 300, 0, ""), ("Lost", None, "x"), ("None", 99, "y")],
                        "name string, dno int, address string")
-    departments = _table(spark, scratch, "departments", [("Sales", 1), ("Ops", 2)], "name string, dno int")
+    departments = _table(spark, scratch, "departments", [("North", 14), ("South", 14), ("Root", 0), ("Empty", 5)], "name string, dno int")
     out = os.path.join(scratch, "pairs")
     relational_jobs.employee_department_job(spark, employees, departments, out)
-    assert sorted(_lines(out)) == ["1\tAnn Sales", "1\tBo Sales", "2\tCy Ops"]
+    assert sorted(_lines(out)) == sorted(
+        ["14\t Zoë  North", "14\t Zoë  South", "14\tzoë North", "14\tzoë South", "0\t" + "Q" * 300 + " Root"])
 
 
 def test_kmeans_jobs_write_centroid_lines(spark, scratch):

@@ -32,9 +32,9 @@ def test_kmeans_partials_shuffle_only_partial_sums(spark, tables):
 
 
 def test_small_frontier_is_broadcast_and_edges_are_not_shuffled(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(100)], "src bigint, dst bigint")
-    frontier = spark.createDataFrame([(0, 0, 0)], "id bigint, seed bigint, depth int")
-    plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 1))
+    edges = spark.range(100).selectExpr("id as src", "id + 1 as dst")
+    frontier = spark.range(1).selectExpr("id", "id as seed", "0 as depth")
+    plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     # Offers and visited markers are reduced by one aggregation, not an anti-join.
@@ -42,11 +42,11 @@ def test_small_frontier_is_broadcast_and_edges_are_not_shuffled(spark):
 
 
 def test_large_frontier_falls_back_to_a_shuffled_join(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(100)], "src bigint, dst bigint")
-    frontier = spark.createDataFrame([(0, 0, 0)], "id bigint, seed bigint, depth int")
+    edges = spark.range(100).selectExpr("id as src", "id + 1 as dst")
+    frontier = spark.range(1).selectExpr("id", "id as seed", "0 as depth")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1, 10, broadcast_rows=5))
+        plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
@@ -69,16 +69,16 @@ def test_seed_per_block_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_join_broadcasts_a_counted_small_side_only(spark):
+def test_spark_chooses_the_join_by_size(spark):
     from tessera.operators import relational
 
-    left = spark.createDataFrame([(i % 3, i) for i in range(50)], "k int, v int")
-    right = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    left = spark.range(50).selectExpr("id % 3 as k", "id as v")
+    right = spark.range(2).selectExpr("id as k", "cast(id as string) as name")
+    small = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"])
+    assert "BroadcastHashJoin" in _plan(small)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"])
-        large = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"], broadcast_rows=1)
-        assert "BroadcastHashJoin" in _plan(small)
+        large = relational.equi_join(left, right, "k", "k", ["l.v", "r.name"])
         assert "BroadcastHashJoin" not in _plan(large)
         assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
     finally:

@@ -140,3 +140,16 @@ def test_strict_read_names_the_first_bad_line(spark, scratch):
     assert lenient == [(1, 2.5), (2, None), (3, 4.0)]
     with pytest.raises(ValueError, match="2,abc"):
         read_delimited(spark, f"{scratch}/readings", "key int, value double", strict=True)
+
+
+def test_files_keep_carriage_returns_like_lines(spark, scratch):
+    from tessera.sources.raw_lines import read_adjacency
+
+    path = os.path.join(scratch, "crlf.txt")
+    with open(path, "wb") as f:
+        f.write(b"1,2,\r\n3,4\r\n5,6,,\n")
+    df = spark.createDataFrame([("1,2,\r",), ("3,4\r",), ("5,6,,",)], "line string")
+    fields = [r[0] for r in df.select(split_fields("line")).collect()]
+    assert fields == [["1", "2", "\r"], ["3", "4\r"], ["5", "6"]]
+    assert [tuple(r) for r in read_adjacency(spark, path).orderBy("row").select("id", "adjacent").collect()] == [
+        (1, [2, None]), (3, [None]), (5, [6])]
