@@ -44,6 +44,9 @@ class WordIds(dict):
         of_text = lambda text: self.of_text(text).tolist()
         self.by_word = bool(self.whole.normalizer and self.whole.pre_tokenizer and not self.whole.post_processor
                             and of_text(" a\n b ") == of_text("a") + of_text("b"))
+        # Most words are plain; a tokenizer that treats these samples so needn't be asked about each.
+        samples = ["Abc", "xYz.", "it,", "Q", "s."]
+        self.simple = self.by_word and self.split_words(samples) == [["abc"], ["xyz", "."], ["it", ","], ["q"], ["s", "."]]
         self.restart()
 
     def restart(self) -> None:
@@ -60,6 +63,15 @@ class WordIds(dict):
         self[word] = number = len(self)
         return number
 
+    def simple_parts(self, word: str) -> tuple[str, ...] | None:
+        """Parts of a word of A-Z letters that may end in a full stop or comma; None for any other."""
+        if self.simple and word.isascii():
+            if word.isalpha():
+                return (word.lower(),)
+            if word[-1] in ".," and word[:-1].isalpha():
+                return word[:-1].lower(), word[-1]
+        return None
+
     def split_words(self, words: list[str]) -> list[list[str]]:
         """The tokenizer's own parts of each word; a gap between two parts is the space between words."""
         text = self.whole.normalizer.normalize_str(" ".join(words))
@@ -74,21 +86,25 @@ class WordIds(dict):
     def encode_new(self) -> None:
         """Find the ids of the words that were numbered since the last call."""
         model, parts, found = self.whole.model, self.parts, []
-        plain, text = self.new, " ".join(self.new)
+        rest = [w for w in self.new if self.simple_parts(w) is None]
+        text = " ".join(rest)
         if any(s in text for s in self.special):
-            plain = [w for w in plain if not any(s in w for s in self.special)]
-        split = self.split_words(plain)
-        if len(split) != len(plain):  # a word that the normalizer empties or breaks up
-            plain, split = [], []
-        by_word = dict(zip(plain, split))
+            rest = [w for w in rest if not any(s in w for s in self.special)]
+        split = self.split_words(rest)
+        # Lengths differ if the normalizer empties or breaks up a word; then each is encoded whole.
+        by_word = dict(zip(rest, split)) if len(split) == len(rest) else {}
         for word in self.new:
+            split_word = self.simple_parts(word) or by_word.get(word)
+            if split_word is None:
+                found.append(self.of_text(word).tolist())
+                continue
             ids = []
-            for part in by_word.get(word, ()):
+            for part in split_word:
                 known = parts.get(part)
                 if known is None:
                     known = parts[part] = [t.id for t in model.tokenize(part)]
                 ids += known
-            found.append(ids if word in by_word else self.of_text(word).tolist())
+            found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
