@@ -27,6 +27,22 @@ TEXTS = 1000
 FILE_COLUMNS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 #: Control characters at which Python splits but tokenizers don't.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
+#: Letters up to U+00FF, in lower case, and ASCII punctuation; most words are the one, then perhaps the other.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: One match a line: the letters and punctuation of such a word, two empty groups for any other.
+PLAIN_WORDS = re.compile(f"([{LETTERS}]+)([{re.escape(PUNCTUATION)}]*)\n|.*\n")
+
+
+class PartIds(dict):
+    """Ids of the parts into which a tokenizer splits words; each part is encoded once."""
+
+    def __init__(self, model):
+        self.model = model
+
+    def __missing__(self, part: str) -> list[int]:
+        self[part] = ids = [t.id for t in self.model.tokenize(part)]
+        return ids
 
 
 class WordIds(dict):
@@ -44,15 +60,13 @@ class WordIds(dict):
         of_text = lambda text: self.of_text(text).tolist()
         self.by_word = bool(self.whole.normalizer and self.whole.pre_tokenizer and not self.whole.post_processor
                             and of_text(" a\n b ") == of_text("a") + of_text("b"))
-        # Most words are plain; a tokenizer that treats these samples so needn't be asked about each.
-        samples = ["Abc", "xYz.", "it,", "Q", "s."]
-        self.simple = self.by_word and self.split_words(samples) == [["abc"], ["xyz", "."], ["it", ","], ["q"], ["s", "."]]
+        self.plain = self.by_word and self.splits_plainly()
         self.restart()
 
     def restart(self) -> None:
         """Forget all words, so that memory stays bounded."""
         self.clear()
-        self.new, self.parts = [], {}
+        self.new, self.parts = [], PartIds(self.whole.model)
         self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def of_text(self, text: str) -> np.ndarray:
@@ -63,14 +77,18 @@ class WordIds(dict):
         self[word] = number = len(self)
         return number
 
-    def simple_parts(self, word: str) -> tuple[str, ...] | None:
-        """Parts of a word of A-Z letters that may end in a full stop or comma; None for any other."""
-        if self.simple and word.isascii():
-            if word.isalpha():
-                return (word.lower(),)
-            if word[-1] in ".," and word[:-1].isalpha():
-                return word[:-1].lower(), word[-1]
-        return None
+    def splits_plainly(self) -> bool:
+        """Whether the tokenizer only lower-cases plain words and parts them before punctuation.
+
+        It then needn't be asked about each. Also finds the signs by which it spells the letters.
+        """
+        lower, upper = self.split_words(list(LETTERS)), self.split_words([c.upper() for c in LETTERS if c not in "ßÿ"])
+        signs = ["".join(parts) for parts in lower]
+        self.signs = str.maketrans(dict(zip(LETTERS, signs)))
+        samples = [f"{c}b{mark}" for c, mark in zip(LETTERS, PUNCTUATION + "".join(PUNCTUATION[::-1]))] + ["it,!!", "s'--"]
+        expected = [[w.rstrip(PUNCTUATION).translate(self.signs), w.lstrip(LETTERS)] for w in samples]
+        return (len(lower) == len(LETTERS) and upper == [[s] for c, s in zip(LETTERS, signs) if c not in "ßÿ"]
+                and all(c == s for c, s in zip(LETTERS[:26], signs)) and self.split_words(samples) == expected)
 
     def split_words(self, words: list[str]) -> list[list[str]]:
         """The tokenizer's own parts of each word; a gap between two parts is the space between words."""
@@ -85,26 +103,20 @@ class WordIds(dict):
 
     def encode_new(self) -> None:
         """Find the ids of the words that were numbered since the last call."""
-        model, parts, found = self.whole.model, self.parts, []
-        rest = [w for w in self.new if self.simple_parts(w) is None]
-        text = " ".join(rest)
-        if any(s in text for s in self.special):
-            rest = [w for w in rest if not any(s in w for s in self.special)]
+        parts, found = self.parts, []
+        plain = PLAIN_WORDS.findall("\n".join(self.new).lower() + "\n") if self.plain else [("", "")] * len(self.new)
+        rest = [w for w, (letters, _) in zip(self.new, plain) if not letters and not any(s in w for s in self.special)]
         split = self.split_words(rest)
         # Lengths differ if the normalizer empties or breaks up a word; then each is encoded whole.
         by_word = dict(zip(rest, split)) if len(split) == len(rest) else {}
-        for word in self.new:
-            split_word = self.simple_parts(word) or by_word.get(word)
-            if split_word is None:
+        for word, (letters, marks) in zip(self.new, plain):
+            if letters:
+                ids = parts[letters if letters.isascii() else letters.translate(self.signs)]
+                found.append(ids + parts[marks] if marks else ids)
+            elif word in by_word:
+                found.append([i for part in by_word[word] for i in parts[part]])
+            else:
                 found.append(self.of_text(word).tolist())
-                continue
-            ids = []
-            for part in split_word:
-                known = parts.get(part)
-                if known is None:
-                    known = parts[part] = [t.id for t in model.tokenize(part)]
-                ids += known
-            found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
