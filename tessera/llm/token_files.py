@@ -40,8 +40,8 @@ class PartIds(dict):
     def __init__(self, model):
         self.model = model
 
-    def __missing__(self, part: str) -> list[int]:
-        self[part] = ids = [t.id for t in self.model.tokenize(part)]
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        self[part] = ids = tuple([t.id for t in self.model.tokenize(part)])
         return ids
 
 
@@ -103,7 +103,7 @@ class WordIds(dict):
 
     def encode_new(self) -> None:
         """Find the ids of the words that were numbered since the last call."""
-        parts, found = self.parts, []
+        parts, ids, ends = self.parts, [], []
         plain = PLAIN_WORDS.findall("\n".join(self.new).lower() + "\n") if self.plain else [("", "")] * len(self.new)
         rest = [w for w, (letters, _) in zip(self.new, plain) if not letters and not any(s in w for s in self.special)]
         split = self.split_words(rest)
@@ -111,16 +111,18 @@ class WordIds(dict):
         by_word = dict(zip(rest, split)) if len(split) == len(rest) else {}
         for word, (letters, marks) in zip(self.new, plain):
             if letters:
-                ids = parts[letters if letters.isascii() else letters.translate(self.signs)]
-                found.append(ids + parts[marks] if marks else ids)
+                ids += parts[letters if letters.isascii() else letters.translate(self.signs)]
+                if marks:
+                    ids += parts[marks]
             elif word in by_word:
-                found.append([i for part in by_word[word] for i in parts[part]])
+                ids += chain.from_iterable(parts[part] for part in by_word[word])
             else:
-                found.append(self.of_text(word).tolist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+                ids += self.of_text(word).tolist()
+            ends.append(len(ids))
+        starts = np.array([0, *ends])
+        self.starts = np.concatenate([self.starts, len(self.ids) + starts[:-1]])
+        self.sizes = np.concatenate([self.sizes, np.diff(starts)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
         self.new = []
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
