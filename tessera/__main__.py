@@ -3,8 +3,8 @@
     spark-submit --py-files tessera.zip tessera/__main__.py in-degree EDGES OUT
     python -m tessera kmeans-step POINTS CENTROIDS OUT --set-name grid
 
-Every job reads Parquet tables with fixed schemas and writes text lines to a new output
-location; the session (master, ``spark.checkpoint.dir`` and the rest) comes from the
+Jobs read Parquet tables with fixed schemas, those named ``*-files`` text files; all write text
+lines to a new output location; the session (master, ``spark.checkpoint.dir`` and the rest) comes from the
 environment or ``spark-submit``.
 """
 
@@ -15,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import clustering_jobs, degree_jobs, graph_jobs, relational_jobs
+from tessera.plans import clustering_jobs, degree_jobs, file_jobs, graph_jobs, relational_jobs
+from tessera.sources.delimited import write_delimited
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,6 +63,36 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("out")
     p.add_argument("--rounds", type=int, default=6)
     p.add_argument("--seeds-per-block", type=int, default=5)
+
+    p = jobs.add_parser("kmeans-files", help="k-means from x,y lines of points and centroids; writes cx,cy lines")
+    p.add_argument("points")
+    p.add_argument("centroids")
+    p.add_argument("out")
+    p.add_argument("--steps", type=int, default=5)
+    p.add_argument("--store", help="folder of finished steps, from which a stopped run continues")
+
+    p = jobs.add_parser("graph-partition-files", help="BFS partitioning of id,n1,n2,... lines; "
+                                                      "writes seed<TAB>size lines")
+    p.add_argument("graph")
+    p.add_argument("snapshots")
+    p.add_argument("out")
+    p.add_argument("--rounds", type=int, default=8)
+    p.add_argument("--seeds", type=int, default=10)
+
+    p = jobs.add_parser("grouped-average-files", help="mean per key of key,value lines; writes key<TAB>mean lines")
+    p.add_argument("readings")
+    p.add_argument("out")
+
+    p = jobs.add_parser("in-degree-files", help="load src,dst lines into the table Graph; writes ranked node,cnt lines")
+    p.add_argument("edges")
+    p.add_argument("table_location")
+    p.add_argument("out")
+
+    p = jobs.add_parser("join-files", help="load employee and department lines into tables; writes ename,dname lines")
+    p.add_argument("employees")
+    p.add_argument("departments")
+    p.add_argument("table_location")
+    p.add_argument("out")
     return parser
 
 
@@ -84,6 +115,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         graph_jobs.graph_partition_job(spark, args.graph, args.snapshots, args.out, args.rounds, args.seeds)
     elif args.job == "block-partition":
         graph_jobs.block_seed_partition_job(spark, args.graph, args.out, args.rounds, args.seeds_per_block)
+    elif args.job == "kmeans-files":
+        file_jobs.kmeans_files(spark, args.points, args.centroids, args.out, args.steps, args.store)
+    elif args.job == "graph-partition-files":
+        file_jobs.graph_partition_files(spark, args.graph, args.snapshots, args.out, args.rounds, args.seeds)
+    elif args.job == "grouped-average-files":
+        file_jobs.grouped_average_files(spark, args.readings, args.out)
+    elif args.job == "in-degree-files":
+        write_delimited(file_jobs.in_degree_files(spark, args.edges, args.table_location), args.out)
+    elif args.job == "join-files":
+        write_delimited(file_jobs.employee_department_files(spark, args.employees, args.departments,
+                                                            args.table_location), args.out)
 
 
 if __name__ == "__main__":

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
 from tessera.session import ship_package
-from tessera.sources.storage import attempt_folder, committed_units
+from tessera.sources.storage import attempt_folder, bind_store, checksum, committed_units
 
 # Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
 _CELLS_PER_CHUNK = 1 << 20
@@ -257,7 +257,8 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     * With ``store_dir`` the centroids of every finished step are written to
       ``{store_dir}/step=NNNNN_<attempt>``; a later call with the same folder continues
       after the last committed step, so a stopped run never repeats or skips a step. Fewer
-      ``steps`` than are stored give the centroids of that earlier step.
+      ``steps`` than are stored give the centroids of that earlier step. A folder that holds
+      steps over other points, from other centroids or by other rules raises an error.
     * ``stop_after`` ends the call after that step (used to stop and later resume a run).
     """
     spark = points.sparkSession
@@ -267,6 +268,9 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
     done = 0
     stable = False
     if store_dir is not None:
+        bind_store(spark, store_dir, {
+            "points": checksum(points.where(is_valid_point(x, y)).select(x, y)),
+            "centroids": str(centers.rows()), "tie": tie, "squared": str(squared)})
         finished = committed_units(spark, store_dir, "step=")
         if finished:
             if sorted(finished) != list(range(1, len(finished) + 1)):

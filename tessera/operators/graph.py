@@ -20,11 +20,13 @@ Plan per round ``d`` (frontier = vertices first labelled in round ``d-1``):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
-from tessera.sources.storage import attempt_folder, committed_units
+from tessera.sources.storage import attempt_folder, bind_store, checksum, committed_units
 
 UNASSIGNED = -1
 
@@ -41,19 +43,18 @@ def graph_edges(edges: DataFrame) -> DataFrame:
 
 
 def first_line_seeds(adjacency: DataFrame, n: int, per_block: bool = False,
-                     order: tuple[str, str] = ("block", "line_no")) -> DataFrame:
+                     order: Sequence[str] = ("block", "line_no")) -> DataFrame:
     """Seed ids: the ids of the first ``n`` lines in file order, overall or per block.
 
     Overall this is a top-n sort. Per block, ``row_number() <= n`` lets Spark apply the
     limit within each task before the shuffle, so a huge block ships n rows per task.
     A repeated id is one seed.
     """
-    block, line_no = order
     if per_block:
-        w = Window.partitionBy(block).orderBy(line_no)
+        w = Window.partitionBy(order[0]).orderBy(*order[1:])
         firsts = adjacency.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     else:
-        firsts = adjacency.orderBy(block, line_no).limit(n)
+        firsts = adjacency.orderBy(*order).limit(n)
     return firsts.where(F.col("id").isNotNull()).select("id").distinct()
 
 
@@ -141,10 +142,13 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
     labelled in that round) and read back for the next one; ``store_dir`` defaults to a
     fresh folder below ``spark.checkpoint.dir``. A later call with the same folder
     continues after the last committed round, so a stopped run never repeats or skips a
-    round; a smaller ``max_depth`` than is stored gives the labels up to it. ``stop_after`` ends
-    the call after that round.
+    round; a smaller ``max_depth`` than is stored gives the labels up to it. A folder that holds
+    rounds of other edges or seeds raises an error. ``stop_after`` ends the call after that round.
     """
     spark = edges.sparkSession
+    if store_dir is not None:
+        bind_store(spark, store_dir, {"edges": checksum(edges.select("src", "dst")),
+                                      "seeds": checksum(_seed_layer(seeds).select("id"))})
     layers = _Layers(spark, store_dir or new_work_dir(spark, "bfs-rounds"))
     done = layers.committed()
     if done and done != list(range(len(done))):

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from tessera.operators import degree, quality, sketches
 from tessera.plans.tables import SCHEMAS, load
-from tessera.session import new_work_dir, table_path
-from tessera.sources.delimited import read_delimited, write_delimited
+from tessera.session import cut_lineage, new_work_dir, table_path
+from tessera.sources.delimited import write_delimited
 from tessera.sources.tables import replace_table
 
 
 def in_degree_job(spark: SparkSession, edges_path: str, out_path: str) -> DataFrame:
     """Read edges (Parquet, fixed schema), write ``node,cnt`` lines in rank order.
 
-    Returns the written ranking as read back from ``out_path``, in rank order.
+    The edges are counted once, into a stored table of a row per node; the lines and the
+    returned ranking both come from it.
     """
-    edges = spark.read.schema(SCHEMAS["edge_list"]).parquet(edges_path).select("src", "dst")
-    write_delimited(degree.in_degree_ranking(edges), out_path, sep=",")
-    return degree.rank_by_count(read_delimited(spark, out_path, "node bigint, cnt bigint"))
+    edges = spark.read.schema(SCHEMAS["edge_list"]).parquet(edges_path).select("dst")
+    ranking = degree.rank_by_count(cut_lineage(degree.in_degree(edges)))
+    write_delimited(ranking, out_path, sep=",")
+    return ranking
 
 
 def in_degree_ranking(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -56,6 +56,11 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
 FILE_ORDER = ("path", "block_start", "row")
 
 
+def plain_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``lines_of_files`` without the carriage return that ends lines in files of some systems."""
+    return lines_of_files(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """Adjacency text files ``id,n1,n2,...`` as ``path, block_start, row, id, adjacent``."""
     return parse_adjacency(lines_of_files(spark, path), keep=FILE_ORDER)

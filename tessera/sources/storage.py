@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_SUCCESS"
+#: Readers of the whole folder pass over names that start so.
+SETTINGS = "_settings-"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -55,6 +58,27 @@ def attempt_folder(folder: str, prefix: str, number: int) -> str:
     return f"{folder.rstrip('/')}/{prefix}{number:05d}_{uuid.uuid4().hex[:16]}"
 
 
+def checksum(df: DataFrame) -> str:
+    """Number of rows and a checksum of their values, whatever order they come in."""
+    # 24 bits of each hash leave room to add up 2^39 rows.
+    n, total = df.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(F.xxhash64(*df.columns), 40))).first()
+    return f"{n} rows, {total or 0:x}"
+
+
+def bind_store(spark: SparkSession, folder: str, settings: dict[str, str]) -> None:
+    """Tie a folder of stored steps to the run that makes them; raise if it belongs to another."""
+    schema = "name string, value string"
+    stored = committed_units(spark, folder, SETTINGS)
+    if not stored:
+        (spark.createDataFrame(sorted(settings.items()), schema).coalesce(1)
+         .write.parquet(attempt_folder(folder, SETTINGS, 0)))
+        return
+    known = {r["name"]: r["value"] for r in spark.read.schema(schema).parquet(stored[0]).collect()}
+    differ = sorted(k for k in {*known, *settings} if known.get(k) != settings.get(k))
+    if differ:
+        raise ValueError(f"{folder} holds steps of a run with other {', '.join(differ)}")
+
+
 def committed_units(spark: SparkSession, folder: str, prefix: str, after: int = -1) -> dict[int, str]:
     """Unit number -> path of its first committed attempt, for sub-folders ``{prefix}{n}_{id}``.
 

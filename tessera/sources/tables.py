@@ -11,6 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.delimited import parse_lines
+from tessera.sources.raw_lines import plain_lines
 from tessera.sources.storage import require_absent
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -61,6 +63,12 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, overwrite: bool
     rows.toDF(*columns).write.insertInto(name, overwrite=overwrite)
 
 
+def load_files(spark: SparkSession, name: str, path: str, sep: str = ",", overwrite: bool = True) -> None:
+    """Load text files into table ``name``: fields by position, NULL where one is missing or doesn't read."""
+    layout = [(f.name, f.dataType.simpleString()) for f in spark.table(_check_name(name)).schema]
+    load_table(spark, name, parse_lines(plain_lines(spark, path), layout, sep=sep), overwrite)
+
+
 def replace_table(spark: SparkSession, name: str, schema: str, location: str, rows: DataFrame,
                   sep: str = ",", loads: int = 1) -> DataFrame:
     """Drop, declare and load ``name`` (``loads`` times, each with overwrite); return it."""

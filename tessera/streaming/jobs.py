@@ -16,7 +16,7 @@ from tessera.functions.geometry import is_valid_point
 from tessera.operators.clustering import Centers, assign_nearest
 from tessera.sources.raw_lines import kind_counts, validated_rows, with_validity
 from tessera.sources.storage import attempt_folder
-from tessera.streaming.sinks import batch_writer, committed_batches, compact, latest_rows, run_until_caught_up
+from tessera.streaming.sinks import added_rows, batch_writer, committed_batches, compact, latest_rows, run_until_caught_up
 
 EDGE_SCHEMA = "src bigint, dst bigint, seen_at timestamp"
 POINT_SCHEMA = "point_id bigint, source string, x double, y double, taken_at timestamp"
@@ -47,17 +47,21 @@ def hourly_in_degree_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Incoming edges per node per UTC hour of ``seen_at``: ``window_start, node, cnt``.
 
-    Every hour's state is kept, so a record counts in its own hour however late it arrives.
+    Each micro-batch is counted by itself and the stored counts are added up on reading. Nothing
+    stays in memory between batches, and a record counts in its own hour however late it arrives.
     """
+    schema, keys = "window_start timestamp, node bigint, cnt bigint", ["window_start", "node"]
     edges = _stream(spark, source_dir, EDGE_SCHEMA, max_files_per_trigger).where(F.col("dst").isNotNull())
-    counts = (edges.groupBy(F.window("seen_at", "1 hour").alias("w"), F.col("dst").alias("node"))
-              .agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("w.start").alias("window_start"), "node", "cnt"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir)),
-                        checkpoint_dir)
-    schema = "window_start timestamp, node bigint, cnt bigint"
-    compact(spark, out_dir, ["window_start", "node"], schema)
-    return latest_rows(spark, out_dir, ["window_start", "node"], schema)
+    write = batch_writer(out_dir)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(F.window("seen_at", "1 hour").alias("w"), F.col("dst").alias("node"))
+                  .agg(F.count(F.lit(1)).alias("cnt")))
+        write(counts.select(F.col("w.start").alias("window_start"), "node", "cnt"), batch_id)
+
+    run_until_caught_up(edges.writeStream.foreachBatch(count), checkpoint_dir)
+    compact(spark, out_dir, keys, schema, add=True)
+    return added_rows(spark, out_dir, keys, schema)
 
 
 def nearest_centroid_stream(spark: SparkSession, source_dir: str, centroids: DataFrame | Centers,

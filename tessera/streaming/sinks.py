@@ -61,19 +61,31 @@ def _versions(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return base.unionByName(committed_batches(spark, out_dir, schema, after=upto))
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key (NULL keys included), the row written by the newest batch."""
-    versions = _versions(spark, out_dir, schema)
+def _fold(versions: DataFrame, keys: Sequence[str], add: bool) -> DataFrame:
+    """One row per key: the one of the newest batch, or with ``add`` the sums over all batches."""
     values = [c for c in versions.columns if c not in (*keys, "batch")]
+    if add:
+        return versions.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key (NULL keys included), the row written by the newest batch."""
+    return _fold(_versions(spark, out_dir, schema), keys, add=False)
+
+
+def added_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key (NULL keys included), the sums of what all batches wrote."""
+    return _fold(_versions(spark, out_dir, schema), keys, add=True)
+
+
 def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
-            min_batches: int = COMPACT_AFTER) -> bool:
+            min_batches: int = COMPACT_AFTER, add: bool = False) -> bool:
     """Fold the batches written since the newest snapshot into a new snapshot.
 
-    Only runs when at least ``min_batches`` batches are waiting. The snapshot is a new
+    ``add`` says that the batches hold sums to add up. Only runs when at least ``min_batches``
+    batches are waiting. The snapshot is a new
     attempt folder ``snapshot=NNNNN_<attempt>`` named after the last batch it covers; older
     batches and snapshots are left in place (readers simply start from the newest one), so
     nothing is deleted and a crash during compaction loses nothing.
@@ -85,10 +97,7 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
         return False
     upto = max(waiting)
     versions = _versions(spark, out_dir, schema).where(F.col("batch") <= upto)
-    values = [c for c in versions.columns if c not in (*keys, "batch")]
-    newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
-    latest = versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    latest.write.mode("errorifexists").parquet(attempt_folder(out_dir, SNAPSHOT, upto))
+    _fold(versions, keys, add).write.mode("errorifexists").parquet(attempt_folder(out_dir, SNAPSHOT, upto))
     return True
 
 
