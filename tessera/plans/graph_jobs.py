@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import delimited_line, tuple_line
-from tessera.operators import graph, quality, relational
+from tessera.operators import graph, quality, ranking, relational
 from tessera.plans.tables import SCHEMAS, load
 from tessera.session import cut_lineage, new_work_dir, table_path
 from tessera.sources.delimited import write_lines
@@ -290,3 +290,8 @@ SELECT s.seed, s.size, s.size / sum(s.size) OVER () AS share,
 FROM sizes s LEFT JOIN cut c ON c.src_seed = s.seed
 GROUP BY s.seed, s.size
 """
+
+
+def page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+    """Nodes of the edge log by the importance of the nodes that point to them."""
+    return ranking.page_rank(load(spark, tables_dir, "edge_list"), damping, rounds)
