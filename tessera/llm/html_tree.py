@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -25,6 +26,10 @@ CHROME_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|gdpr|notice|notification|popup|"
     r"modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|newsletter|subscribe|related|"
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names of readers' comments, whose posts are often ``article`` elements.
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
+#: Elements that hold an article only if it is marked as one.
+NEVER_WRAPPERS = (CHROME_TAGS | {"header"}) - {"form"}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -88,39 +93,89 @@ def shapes(page: Page) -> list[int]:
     return found
 
 
+def landmarks(page: Page) -> set[int]:
+    """The ``main`` elements, or else the ``article`` elements that are not readers' comments."""
+    main = {i for i, tag in enumerate(page.tags) if tag == "main"}
+    return main or {i for i, tag in enumerate(page.tags) if tag == "article" and not any(
+        COMMENT_WORDS.search(page.names[above]) for above in path_to(page, i) if page.tags[above] not in ("html", "body"))}
+
+
+def path_to(page: Page, i: int) -> Iterator[int]:
+    """An element and all that enclose it, from the inside out."""
+    while i >= 0:
+        yield i
+        i = page.parents[i]
+
+
+def text_blocks(page: Page) -> dict[int, int]:
+    """How much text each element holds in itself and its own paragraphs."""
+    held: dict[int, int] = {}
+    for i, text in page.texts:
+        while page.tags[i] in INLINE:
+            i = page.parents[i]
+        i = page.parents[i] if page.tags[i] == "p" else i
+        held[i] = held.get(i, 0) + len(text.strip())
+    return held
+
+
 def article(page: Page) -> list[bool]:
     """Which elements hold the article or are part of it, so that no template rule takes them.
 
     That is each ``article`` or ``main`` element, or else the element with the most text in its
     own paragraphs.
     """
-    main = {i for i, tag in enumerate(page.tags) if tag in ("article", "main")}
-    if not main:
-        held: dict[int, int] = {}
-        for i, text in page.texts:
-            while page.tags[i] in INLINE:
-                i = page.parents[i]
-            i = page.parents[i] if page.tags[i] == "p" else i
-            held[i] = held.get(i, 0) + len(text.strip())
+    main = landmarks(page)
+    if main:
+        main |= {i for i, tag in enumerate(page.tags) if tag == "article"}
+    else:
+        held = text_blocks(page)
         main = {max(held, key=held.get)} if held else {0}
     kept = [False] * len(page.tags)
     for i in range(len(kept)):
         kept[i] = i in main or (i > 0 and kept[page.parents[i]])
     for i in main:
-        while i >= 0:
-            kept[i] = True
-            i = page.parents[i]
+        for above in path_to(page, i):
+            kept[above] = True
         # the ancestors hold the article; their other children are judged on their own
     return kept
 
 
+def furniture(page: Page, inside: list[bool]) -> list[bool]:
+    """Which elements are named as page furniture and don't enclose the article.
+
+    Layout wrappers often carry such a name too ("has-sidebar"). While one text block below a
+    named element is longer than all text outside such elements, the outermost of them is a wrapper.
+    Where ``main`` or ``article`` elements exist, only their texts are compared. Readers' comments can
+    be longer than an article, so an element named after them is a wrapper only around a main heading.
+    """
+    named = [i > 0 and (tag in CHROME_TAGS or (tag == "header" and not inside[i])
+                        or (tag not in ("html", "body", "article", "main") and bool(CHROME_WORDS.search(page.names[i]))))
+             for i, tag in enumerate(page.tags)]
+    marks, held = landmarks(page), text_blocks(page)
+    marks = {i for i in marks if not any(named[above] for above in path_to(page, i))} or marks
+    headed = {above for i, tag in enumerate(page.tags) if tag == "h1" or i in marks for above in path_to(page, i)}
+    leaf = [tag in NEVER_WRAPPERS or (named[i] and i not in headed and bool(COMMENT_WORDS.search(page.names[i])))
+            for i, tag in enumerate(page.tags)]
+    while True:
+        outermost, within, never = [0] * len(named), [not marks] * len(named), [False] * len(named)
+        for i in range(1, len(named)):
+            above = page.parents[i]
+            outermost[i] = outermost[above] or (i if named[i] else 0)
+            within[i] = within[above] or i in marks
+            never[i] = (never[above] or leaf[i]) and i not in marks
+        free = sum(size for i, size in held.items() if within[i] and not outermost[i])
+        size, block = max(((size, i) for i, size in held.items() if within[i] and outermost[i] and not never[i]),
+                          default=(0, 0))
+        if size <= free:
+            return named
+        named[outermost[block]] = False
+
+
 def text_without(page: Page, templates: frozenset[int]) -> str:
     """Text of a page without template subtrees and elements named as page furniture."""
     inside, shape = article(page), shapes(page)
+    named = furniture(page, inside)
     dropped = [False] * len(page.tags)
     for i in range(1, len(dropped)):
-        tag = page.tags[i]
-        dropped[i] = (dropped[page.parents[i]] or tag in CHROME_TAGS or (tag == "header" and not inside[i])
-                      or (tag not in ("html", "body", "article", "main") and bool(CHROME_WORDS.search(page.names[i])))
-                      or (not inside[i] and shape[i] in templates))
+        dropped[i] = dropped[page.parents[i]] or named[i] or (not inside[i] and shape[i] in templates)
     return " ".join(unescape("".join(text for i, text in page.texts if not dropped[i])).split())

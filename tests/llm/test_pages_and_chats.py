@@ -7,7 +7,7 @@ from base64 import b32encode
 
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_format, html_extraction, warc
+from tessera.llm import chat_format, html_extraction, html_tree, warc
 from tessera.session import new_work_dir
 
 
@@ -28,6 +28,18 @@ def test_article_text_without_site_template(spark):
     assert found[0].n_chars == len(found[0].text) and len(found) == len(rows)
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    body = "<h1>Head</h1><p>The story of the day.</p>"
+    aside = "<div class=sidebar><p>Other news</p></div>"
+    comments = "<div id=comments><article><p>A reader's comment, which is longer than the story itself.</p></article></div>"
+    text = lambda html: html_tree.text_without(html_tree.read_page(f"<body><div>Site</div>{html}"), frozenset())
+    for inner in (f"<main>{body}</main>", f"<article>{body}</article>", f"<main><div class='row menu'>{body}</div></main>",
+                  f"<div>{body}</div>"):
+        for wrapper in ("div class=content-sidebar-wrap", "div id=page class='has-sidebar'", "form", "div"):
+            end = wrapper.split()[0]
+            assert text(f"<{wrapper}>{inner}{aside}{comments}</{end}>") == "Site Head The story of the day."
+
+
 def test_archives_round_trip(spark):
     rows = [(5, "u\r\nX: y", "same"), (3, None, "same"), (4, "v", ""), (9, "w", None), (7, "x", "é" * 9000), (8, "y" * 6000, "b")]
     path = new_work_dir(spark, "test-archives")
