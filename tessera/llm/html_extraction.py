@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
-from tessera.llm.html_tree import article, read_page, shapes, text_without
+from tessera.llm.html_tree import article, read_page, shapes, text_without, worded_shapes
 from tessera.session import ship_package
 
 #: An element outside the article belongs to a site's template if so many of its pages have it.
@@ -17,13 +17,18 @@ TEMPLATE_PAGES = 5
 
 
 def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """page_id and the shapes of its subtrees that recur on at least ``template_pages`` pages of its host."""
+    """page_id and the hashes of its subtrees that recur on at least ``template_pages`` pages of its host.
+
+    Each subtree has two: one of its shape alone and one that covers its words.
+    """
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for html in batch.column("html"):
                 page = read_page(html.as_py())
-                found.append(sorted({s for s, kept in zip(shapes(page), article(page)) if not kept}))
+                shape = shapes(page)
+                found.append(sorted({s for pair in zip(shape, worded_shapes(page, shape), article(page)) if not pair[2]
+                                     for s in pair[:2]}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
                 ["page_id", "host", "shapes"])
@@ -40,10 +45,11 @@ def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Da
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """The article of every page: page_id, url, text, n_chars.
 
-    Subtrees of elements are hashed without their texts and counted per host; those outside
-    the article that recur across the host's pages are its template and go. What is named as
-    menu, footer, advert, comments and the like goes on any page, which also serves hosts with
-    few pages. Scripts, styles and markup are never text. Character references are decoded,
+    Subtrees of elements are hashed and counted per host; those outside the article that recur
+    across the host's pages are its template and go. Where an ``article`` or ``main`` element marks
+    the article, the shape of a subtree is enough; on other pages its words must recur too, so that
+    sections with texts of their own stay. What is named as menu, footer, advert, comments and the
+    like goes on any page unless it encloses the article, which also serves hosts with few pages. Scripts, styles and markup are never text. Character references are decoded,
     runs of white space become one space, and blocks follow in page order.
 
     A null html counts as empty and gives an empty text; a page without a url shares a host

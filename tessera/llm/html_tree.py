@@ -93,6 +93,21 @@ def shapes(page: Page) -> list[int]:
     return found
 
 
+def worded_shapes(page: Page, shape: list[int]) -> list[int]:
+    """A hash for each element's subtree that covers its words too, white space aside."""
+    own: list[list[str]] = [[] for _ in page.tags]
+    for i, text in page.texts:
+        own[i].append(text)
+    below: list[list[int]] = [[] for _ in page.tags]
+    found = [0] * len(page.tags)
+    for i in range(len(page.tags) - 1, -1, -1):
+        words = crc32(f"{' '.join(''.join(own[i]).split())} {below[i]}".encode())
+        found[i] = shape[i] << 31 | words >> 1
+        if i:
+            below[page.parents[i]].append(words)
+    return found
+
+
 def landmarks(page: Page) -> set[int]:
     """The ``main`` elements, or else the ``article`` elements that are not readers' comments."""
     main = {i for i, tag in enumerate(page.tags) if tag == "main"}
@@ -174,6 +189,8 @@ def furniture(page: Page, inside: list[bool]) -> list[bool]:
 def text_without(page: Page, templates: frozenset[int]) -> str:
     """Text of a page without template subtrees and elements named as page furniture."""
     inside, shape = article(page), shapes(page)
+    if not landmarks(page):  # what is the article is a guess then, so only what repeats word for word is template
+        shape = worded_shapes(page, shape)
     named = furniture(page, inside)
     dropped = [False] * len(page.tags)
     for i in range(1, len(dropped)):

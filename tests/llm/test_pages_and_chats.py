@@ -40,6 +40,16 @@ def test_wrappers_named_like_furniture_keep_the_article():
             assert text(f"<{wrapper}>{inner}{aside}{comments}</{end}>") == "Site Head The story of the day."
 
 
+def test_sections_of_their_own_are_no_template(spark):
+    section = lambda i, k: f"<div class=section><p>Part {k} of story {i}{' and so on' * k}</p></div>"
+    rows = [(i, f"http://c.example/{i}", f"<body><div class=top><a>Home</a> <a>News</a></div><h1>Story {i}</h1>"
+             + "".join(section(i, k) for k in range(3)) + "<div class=end>All rights reserved</div>") for i in range(7)]
+    found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Story {i} Part 0 of story {i} Part 1 of story {i} and so on Part 2 of story {i} and so on and so on"
+        for i in range(7)}
+
+
 def test_archives_round_trip(spark):
     rows = [(5, "u\r\nX: y", "same"), (3, None, "same"), (4, "v", ""), (9, "w", None), (7, "x", "é" * 9000), (8, "y" * 6000, "b")]
     path = new_work_dir(spark, "test-archives")
