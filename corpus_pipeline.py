@@ -16,23 +16,46 @@ from tessera.llm.common import stored
 from tessera.session import new_work_dir
 
 
+#: Column that tells the rows of a stage apart, as ids can be missing or repeated.
+KEY = "pipeline row key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a unique KEY, stored so that every later read sees the same keys."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_key(keyed: DataFrame) -> DataFrame:
+    """What operators read of the documents, with KEY in place of the id."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
+
+
+def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose KEY is not among the ``doc_id`` of ``dropped``."""
+    return keyed.join(dropped.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality_classifier.score_quality(docs, jobs.load(spark, tables_dir, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    model = quality_classifier.fit_quality(keyed, jobs.load(spark, tables_dir, "labels"))
+    return without(keyed, quality_classifier.apply_model(by_key(keyed), model).where("predicted = 0"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=2)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep one document: one with the smallest id, if any has an id."""
+    keyed = with_keys(docs)
+    groups = simhash_dedup.near_duplicates(by_key(keyed), shingle=3, distance=2).select("doc_id", "component_id")
+    ids = keyed.select(F.col(KEY).alias("doc_id"), F.col("doc_id").alias("id"))
+    first = (groups.join(ids, "doc_id").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")))
+    return keyed.join(first.select(F.col("first.doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, jobs.load(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    return without(keyed, decontamination.find_leaks(by_key(keyed), jobs.load(spark, tables_dir, "benchmark")))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

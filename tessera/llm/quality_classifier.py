@@ -148,20 +148,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAININ
     return train(rows["text"].tolist(), rows["quality"].tolist())
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
-                  training_docs: int = TRAINING_DOCS) -> DataFrame:
-    """Score every whole text: doc_id, held_out, score (probability of label 1), predicted.
+def apply_model(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
+    """Score every whole text: doc_id, score (probability of label 1), predicted (1 from ``threshold`` on).
 
-    ``predicted`` is 1 from ``threshold`` on. A null text counts as empty; an empty text has
-    the score of the bias alone, and without any labels every score is 0.5. Every input row
-    gives one row, repeated or missing ids included; only texts are scored, and other columns
-    are ignored.
+    ``doc_id`` is only handed on, so any key of the rows can stand for it.
     """
     ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels, training_docs))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = scorer(model.value)
+        score = scorer(sent.value)
         for batch in batches:
             found = [score(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())],
@@ -169,5 +165,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(scores, "doc_id bigint, score double")
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                    (F.col("score") >= threshold).cast("int").alias("predicted")))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
+                  training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """Score every whole text: doc_id, held_out, score (probability of label 1), predicted.
+
+    ``predicted`` is 1 from ``threshold`` on. A null text counts as empty; an empty text has
+    the score of the bias alone, and without any labels every score is 0.5. Every input row
+    gives one row, repeated or missing ids included; only texts are scored, and other columns
+    are ignored.
+    """
+    scores = apply_model(docs, fit_quality(docs, labels, training_docs), threshold)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
