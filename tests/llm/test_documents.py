@@ -200,3 +200,20 @@ def test_mixture_reaches_its_shares(spark):
     odd = table(spark, TEXTS)
     assert mixing.mix(odd, labelled, weights).count() == odd.count()
     assert mixing.mix(docs.limit(0), labelled, weights).count() == 0
+
+
+def test_mixture_keeps_documents_beside_uncertain_ones(spark):
+    rows = [(i, "en", "the of and to") for i in range(300)] + [(300 + i, "de", "der die und zu") for i in range(30)]
+    unknown = [(400 + i, None, "qua lor mip vex") for i in range(60)]  # equally likely in both languages
+    docs = spark.createDataFrame(rows + unknown, "doc_id bigint, lang string, text string")
+    labelled = docs.where("lang is not null").selectExpr("text", "lang as domain")
+    mixed = mixing.mix(docs, labelled, {"en": 0.5, "de": 0.5}).collect()
+    assert len(mixed) == 390 and min(r.rate for r in mixed) >= 1 and min(r.copies for r in mixed) >= 1
+    read = [sum(r.rate * r.n_tokens * r.posterior[i] for r in mixed) for i in range(2)]
+    assert read[0] == pytest.approx(read[1], rel=0.001)
+
+
+def test_mixture_reports_shares_out_of_reach(spark):
+    members = spark.createDataFrame([(10, [0.5, 0.5])], "n_tokens bigint, posterior array<double>")
+    with pytest.warns(UserWarning, match="misses its shares"):
+        mixing.fit_rates(members, [9.0, 1.0])
