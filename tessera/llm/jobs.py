@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat_format, decontamination, exact_dedup, html_extraction, mixing, quality_classifier, simhash_dedup,
-    token_counts, token_files, warc)
+    chat_format, decontamination, exact_dedup, html_extraction, mixing, phrases, quality_classifier, secret_tagging,
+    simhash_dedup, token_counts, token_files, warc)
 from tessera.session import new_work_dir, read_table
 
 SCHEMAS = {
@@ -102,3 +102,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labels outside the held-out fold."""
     return quality_classifier.score_quality(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(load(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in all documents."""
+    return secret_tagging.find_secrets(load(spark, tables_dir, "documents"))
