@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.word_runs import CHUNK, LOWER, cut_words
+from tessera.llm.word_runs import LOWER, cut_words, parts_of
 from tessera.session import ship_package
 
 #: Kinds of spans in the order in which they are listed; the field finds the last.
@@ -282,18 +282,11 @@ def find_secrets(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFra
     sent = docs.sparkSession.sparkContext.broadcast(fit_secrets(docs, training_docs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, first = batch.column("text").to_pylist(), 0
-            sizes = np.cumsum([len(t) for t in texts])
-            while first < len(texts):
-                past = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, past + CHUNK // 4, "right")))
-                found = zip(*find_in(texts[first:last], sent.value))
-                kinds = [pa.int64()] * 3 + [pa.string()] * 2
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), *(pa.array(c, t) for c, t in zip(found, kinds))],
-                    ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-                first = last
+        kinds = [pa.int64()] * 3 + [pa.string()] * 2
+        for batch in (part for whole in batches for part in parts_of(whole, "text")):
+            found = zip(*find_in(batch.column("text").to_pylist(), sent.value))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(found, kinds))],
+                                             ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(find, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"))
