@@ -19,6 +19,12 @@ def ascii_lower(text: Column) -> Column:
     return F.when(single_bytes, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def sample_by_id(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the rows, or all if there are fewer, chosen by a hash of their ``doc_id``."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.xxhash64("doc_id") <= min(int(share * 2.0**64) - 2**63, 2**63 - 1))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the table read back.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     chat_format, decontamination, exact_dedup, html_extraction, mixing, phrases, quality_classifier, secret_tagging,
     simhash_dedup, token_counts, token_files, warc)
+from tessera.llm.common import sample_by_id
 from tessera.session import new_work_dir, read_table
 
 SCHEMAS = {
@@ -61,10 +62,10 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash_dedup.near_duplicates(load(spark, tables_dir, "documents"), shingle=3, distance=2)
 
 
-def labelled_languages(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """Texts that the labels table covers, with their language as the domain."""
-    labelled = load(spark, tables_dir, "labels").select("doc_id").distinct()
-    return docs.join(labelled, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+def labelled_languages(spark: SparkSession, tables_dir: str, docs: DataFrame, most: int = 2500) -> DataFrame:
+    """Texts of about ``most`` documents that the labels table covers, with their language as the domain."""
+    labelled = sample_by_id(load(spark, tables_dir, "labels").select("doc_id").distinct(), most)
+    return docs.join(F.broadcast(labelled), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def language_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

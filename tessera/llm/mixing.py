@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import warnings
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,54 +61,25 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, domains: list[str]) ->
             .select("doc_id", "text_key", "n_tokens", F.transform("weights", lambda w: w / total).alias("posterior")))
 
 
-def domain_factors(members: DataFrame, parts: list[float], tokens: float | None) -> list[float] | None:
-    """A factor per domain with which every domain gets exactly its part of ``tokens``, or None if there is none.
+def fit_rates(members: DataFrame, parts: list[float], tokens: float | None = None) -> DataFrame:
+    """Add ``rate``, how often each document should be read, so that every domain has its part of all tokens.
 
-    A document is read as often as the mean of the factors, weighted by its membership, says. So no
-    document is read less than once if no factor is below 1. Without ``tokens``, the size is the
-    least for which that holds. Domains without a part or without documents keep the factor 1.
-    """
-    n = len(parts)
-    pairs = [(i, j) for i in range(n) for j in range(i, n)]
-    sums = members.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[i] * F.col("posterior")[j]) for i, j in pairs]).first()
-    shared = np.zeros((n, n))
-    for (i, j), x in zip(pairs, sums):
-        shared[i, j] = shared[j, i] = float(x or 0)
-    grown = np.array([p > 0 and shared[i, i] > 0 for i, p in enumerate(parts)])
-    factors = np.ones(n)
-    if not grown.any():
-        return factors.tolist() if tokens is None else None
-    if tokens is not None and not grown.all():
-        return None
-    own = shared[np.ix_(grown, grown)]
-    if np.linalg.cond(own) > 1e9:
-        return None
-    per_token = np.linalg.solve(own, np.array(parts)[grown])
-    fixed = np.linalg.solve(own, shared[np.ix_(grown, ~grown)].sum(1))
-    if tokens is None:
-        if per_token.min() <= 0:
-            return None
-        tokens = float(((1 + fixed) / per_token).max())
-    factors[grown] = tokens * per_token - fixed
-    return factors.tolist() if factors.min() >= 0 else None
-
-
-def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> DataFrame:
-    """Add ``rate``, how often each document should be read, so that expected totals match ``targets``.
-
-    Minimises the squared errors of the domains' token totals, each relative to what the domain
-    has, over rates of at least ``least``. Every step of the projected gradient is one
-    distributed sum; only a number per domain reaches the driver. In these units the
-    steepest curvature is 1, so a step of full length always converges. Warns with the error that
-    remains if it is still above the tolerance after the last step.
+    Minimises the squared errors of the domains' expected token totals, each relative to what the
+    domain has, over rates of at least 0; domains that have less than one token are left out. Without ``tokens`` no rate is below 1, and the size
+    grows until no domain has more than its part. Every step of the projected gradient is
+    one distributed sum; only a number per domain reaches the driver. In these units the steepest
+    curvature is 1, so a step of full length always converges. Warns with the error that remains
+    if it is still above the tolerance after the last step.
     """
     share = lambda i: F.col("posterior")[i]
-    total_of = lambda rate: [F.sum(F.col("n_tokens") * share(i) * rate) for i in range(len(targets))]
-    held = [float(x or 0) for x in members.agg(*total_of(F.lit(1.0))).first()]
+    totals = lambda rows: [float(x or 0) for x in rows.agg(
+        *[F.sum(F.col("n_tokens") * share(i) * F.col("rate")) for i in range(len(parts))]).first()]
+    least = 1.0 if tokens is None else 0.0
     rated = members.withColumn("rate", F.lit(1.0))
+    now = held = totals(rated)
     for step in range(STEPS + 1):
-        now = [float(x or 0) for x in rated.agg(*total_of(F.col("rate"))).first()]
-        errors = [(a - t) / h if h > 0 else 0.0 for a, t, h in zip(now, targets, held)]
+        size = tokens if tokens is not None else max((a / p for a, p in zip(now, parts) if p > 0), default=0.0)
+        errors = [(a - size * p) / h if h >= 1 and (p > 0 or tokens is not None) else 0.0 for a, p, h in zip(now, parts, held)]
         if max(map(abs, errors), default=0) <= TOLERANCE:
             break
         if step == STEPS:
@@ -119,6 +89,7 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
         rated = rated.withColumn("rate", F.greatest(F.lit(least), F.col("rate") - change))
         if step % 8 == 7:
             rated = stored(rated, "document-rates")
+        now = totals(rated)
     return rated
 
 
@@ -134,20 +105,11 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], tokens:
     rate, copies (the rate as a whole number, rounded up for a matching share of documents by a
     hash, so that a rerun decides alike). Null and empty texts have no tokens and equal
     probabilities. Domains without documents can't reach a target; the others still do. Rows that
-    repeat an id each get a row, and an empty table gives none.
+    repeat an id each get a row, other columns are ignored, and an empty table gives no rows.
     """
     domains, parts = list(weights), [w / sum(weights.values()) for w in weights.values()]
     members = stored(domain_posteriors(docs, fit_domains(labelled, domains), domains), "domain-posteriors")
-    least = 1.0 if tokens is None else 0.0
-    factors = domain_factors(members, parts, tokens)
-    if factors is not None:
-        rate = sum((F.col("posterior")[i] * F.lit(f) for i, f in enumerate(factors)), F.lit(0.0))
-        rated = members.withColumn("rate", F.greatest(F.lit(least), rate))
-    else:
-        if tokens is None:
-            held = members.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[i]) for i in range(len(parts))]).first()
-            tokens = max((float(h or 0) / p for h, p in zip(held, parts) if p > 0), default=0.0)
-        rated = fit_rates(members, [tokens * p for p in parts], least)
+    rated = fit_rates(members, parts, tokens)
     chance = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1_000_000)) / 1_000_000
     # Rates that reach a whole number but for the fit's tolerance count as that number.
     return rated.withColumn("copies", F.floor(F.col("rate") + 10 * TOLERANCE + chance * (1 - 10 * TOLERANCE)).cast("int"))

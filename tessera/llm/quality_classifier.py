@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.common import sample_by_id
 from tessera.session import ship_package
 
 #: Rows of the embedding table, to which words, word pairs and character n-grams are hashed.
@@ -140,8 +141,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAININ
     fewer; the bound keeps the sample small enough for one process at any corpus size.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    share = min(1.0, training_docs / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sample_by_id(usable, training_docs)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality").distinct()), "doc_id")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality").toPandas()
             .sort_values(["doc_id", "text", "quality"]))
@@ -168,6 +168,21 @@ def apply_model(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFr
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
+def quality_of(text: Column, model: Model) -> Column:
+    """The probability of label 1 as a column, for filters that keep whole rows; null texts count as empty."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = scorer(sent.value)
+        for part in parts:
+            yield pa.array([score(t.as_py()) for t in part], pa.float64())
+
+    return scores(F.coalesce(text, F.lit("")))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
                   training_docs: int = TRAINING_DOCS) -> DataFrame:
     """Score every whole text: doc_id, held_out, score (probability of label 1), predicted.

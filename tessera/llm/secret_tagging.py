@@ -33,7 +33,7 @@ ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 TAGS = 3
 #: Tokens on each side of a training token that go into a sequence with it.
 REACH = 8
-#: Documents that the fit takes at most from those with and from those without a known secret, and their size.
+#: Documents that the fit takes at most from those with a known secret and from all, and their size.
 TRAINING_DOCS, TRAINING_BYTES = 1000, 100_000
 #: Tokens spread over all training texts, around which sequences are cut as well as around secrets.
 SPREAD = 1500
@@ -255,15 +255,18 @@ def find_in(texts: list[str], field: Field) -> list[tuple[int, int, int, str, st
 
 
 def fit_secrets(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Field:
-    """Learn from about ``training_docs`` documents with a known secret and as many without, chosen by a hash.
+    """Learn from about ``training_docs`` documents with a known secret and as many of all, chosen by a hash.
 
     Longer documents than TRAINING_BYTES aren't learned from, so the sample fits one process.
     """
-    text = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("text")
+    order = F.xxhash64("doc_id", "text")
+    rows = docs.where(F.octet_length("text") <= TRAINING_BYTES).select(order.alias("order"), "text")
     known = F.col("text").rlike(f"(?i:{ASSIGN.pattern.replace('+)', '{8,})')})|{ACCESS.pattern}|{HEX.pattern}")
-    rows = [row[0] for part in (text.where(known), text.where(~known))
-            for row in part.orderBy(F.xxhash64("text"), "text").limit(training_docs).collect()]
-    return fit(rows)
+    # First the hashes that mark the sample, then its texts: tasks never send more than numbers beside it.
+    last = lambda part: max((r[0] for r in part.select("order").orderBy("order").limit(training_docs).collect()),
+                            default=-2**63)
+    chosen = (F.col("order") <= last(rows)) | (F.col("order") <= last(rows.where(known))) & known
+    return fit([r["text"] for r in rows.where(chosen).orderBy("order", "text").collect()])
 
 
 def find_secrets(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:

@@ -216,4 +216,22 @@ def test_mixture_keeps_documents_beside_uncertain_ones(spark):
 def test_mixture_reports_shares_out_of_reach(spark):
     members = spark.createDataFrame([(10, [0.5, 0.5])], "n_tokens bigint, posterior array<double>")
     with pytest.warns(UserWarning, match="misses its shares"):
-        mixing.fit_rates(members, [9.0, 1.0])
+        mixing.fit_rates(members, [0.9, 0.1], tokens=10.0)
+
+
+@pytest.mark.parametrize("tokens", [None, 4000.0])
+def test_rates_match_a_plain_fit(spark, tokens):
+    random = np.random.default_rng(8)
+    words, parts = random.integers(1, 50, 200), np.array([0.5, 0.3, 0.2])
+    members = random.dirichlet([0.05, 0.1, 0.05], 200)
+    rows = [(i, int(n), [float(x) for x in p]) for i, (n, p) in enumerate(zip(words, members))]
+    rated = mixing.fit_rates(spark.createDataFrame(rows, "i int, n_tokens bigint, posterior array<double>"), parts.tolist(), tokens)
+    rates, held = np.ones(200), words @ members
+    for _ in range(2000):
+        now = (words * rates) @ members
+        size = tokens if tokens else (now / parts).max()
+        rates = np.maximum(0 if tokens else 1, rates - members @ ((now - size * parts) / held))
+    found = np.array([r.rate for r in rated.orderBy("i").collect()])
+    assert found == pytest.approx(rates, abs=0.01) and found.min() >= (0 if tokens else 1)
+    now = (words * found) @ members
+    assert now / now.sum() == pytest.approx(parts, abs=0.001)
