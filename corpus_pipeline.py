@@ -20,42 +20,42 @@ from tessera.session import new_work_dir
 KEY = "pipeline row key"
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a unique KEY, stored so that every later read sees the same keys."""
-    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Drop documents that the quality classifier scores below ``threshold``.
 
-
-def by_key(keyed: DataFrame) -> DataFrame:
-    """What operators read of the documents, with KEY in place of the id."""
-    return keyed.select(F.col(KEY).alias("doc_id"), "text")
-
-
-def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose KEY is not among the ``doc_id`` of ``dropped``."""
-    return keyed.join(dropped.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
-
-
-def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    keyed = with_keys(docs)
-    model = quality_classifier.fit_quality(keyed, jobs.load(spark, tables_dir, "labels"))
-    return without(keyed, quality_classifier.apply_model(by_key(keyed), model).where("predicted = 0"))
+    Each row is judged by its text alone (a null one counts as empty), so missing and repeated ids
+    change nothing. Without documents there are none left.
+    """
+    model = quality_classifier.fit_quality(docs, jobs.load(spark, tables_dir, "labels"))
+    return docs.where(quality_classifier.quality_of(F.col("text"), model) >= threshold)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one document: one with the smallest id, if any has an id."""
-    keyed = with_keys(docs)
-    groups = simhash_dedup.near_duplicates(by_key(keyed), shingle=3, distance=2).select("doc_id", "component_id")
-    ids = keyed.select(F.col(KEY).alias("doc_id"), F.col("doc_id").alias("id"))
-    first = (groups.join(ids, "doc_id").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")))
-    return keyed.join(first.select(F.col("first.doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
+    """Of each group of near copies, keep one document: one with the smallest id, if any has an id.
+
+    Rows are told apart by a key, so one of several rows with the same id and text stays. Null
+    texts count as empty and are copies of each other. Without documents there are none left.
+    """
+    keyed = stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash_dedup.near_duplicates(keyed.select(F.col(KEY).alias("doc_id"), "text"), shingle=3, distance=2)
+    groups = stored(groups.select(F.col("doc_id").alias(KEY), "component_id")
+                    .join(keyed.select(KEY, F.col("doc_id").alias("id")), KEY), "copy-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", KEY)).alias("first"))
+    # The keys to drop are stored, so that Spark knows their size and needn't shuffle texts for a few.
+    dropped = stored(groups.join(first, "component_id").where(F.col(KEY) != F.col(f"first.{KEY}")).select(KEY), "dropped-copies")
+    return keyed.join(dropped, KEY, "left_anti").drop(KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    keyed = with_keys(docs)
-    return without(keyed, decontamination.find_leaks(by_key(keyed), jobs.load(spark, tables_dir, "benchmark")))
+    """Drop documents that hold a benchmark item.
+
+    Texts are judged, not ids: all rows with a leaking text go, and null texts stay. Without
+    documents there are none left; without a benchmark all stay.
+    """
+    by_text = docs.withColumn(KEY, F.xxhash64("text"))
+    leaks = decontamination.find_leaks(by_text.select(F.col(KEY).alias("doc_id"), "text"), jobs.load(spark, tables_dir, "benchmark"))
+    dropped = stored(leaks.select(F.col("doc_id").alias(KEY)).distinct(), "leaking-texts")
+    return by_text.join(dropped, KEY, "left_anti").drop(KEY)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
