@@ -347,12 +347,14 @@ def distance_lists(points: DataFrame, centroids: DataFrame | Centers, x: str = "
                    y: str = "y") -> DataFrame:
     """Add ``distances``: per centroid in ascending cid, ``struct(distance, cx, cy)``.
 
-    The centroid list is a constant array, so this is a narrow projection of the points
-    (no join); NULL coordinates give NULL distances and NaN gives NaN.
+    All centroids travel as one broadcast row, so the plan is the same for any number of them and
+    points are not shuffled. NULL coordinates give NULL distances and NaN gives NaN.
     """
     centers = Centers.collect(centroids)
-    table = F.array(*[F.struct(F.lit(float(a)).alias("cx"), F.lit(float(b)).alias("cy"))
-                      for a, b in zip(centers.cx, centers.cy)])
+    spark, column = points.sparkSession, "centroid list"
+    rows = pd.DataFrame({"cx": centers.cx, "cy": centers.cy, "place": range(len(centers.cx))})
+    listed = (spark.createDataFrame(rows, "cx double, cy double, place int")
+              .agg(F.sort_array(F.collect_list(F.struct("place", "cx", "cy"))).alias(column)))
 
     def one(c: Column) -> Column:
         dx = F.col(x) - c["cx"]
@@ -360,7 +362,7 @@ def distance_lists(points: DataFrame, centroids: DataFrame | Centers, x: str = "
         return F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), c["cx"].alias("cx"),
                         c["cy"].alias("cy"))
 
-    return points.withColumn("distances", F.transform(table, one))
+    return points.crossJoin(F.broadcast(listed)).withColumn("distances", F.transform(column, one)).drop(column)
 
 
 def sampled_step(points: DataFrame, centroids: DataFrame | Centers, fraction: float, seed: int = 42,

@@ -83,3 +83,13 @@ def test_spark_chooses_the_join_by_size(spark):
         assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_distance_lists_have_one_plan_for_any_number_of_centroids(spark, tables):
+    points = load(spark, tables, "points")
+    lengths = []
+    for k in (3, 300):
+        plan = _plan(clustering.distance_lists(points, Centers.from_rows([(i, float(i), float(i)) for i in range(k)])))
+        assert "BroadcastNestedLoopJoin" in plan and "SortMergeJoin" not in plan
+        lengths.append(plan.count("\n"))
+    assert lengths[0] == lengths[1]

@@ -65,3 +65,14 @@ def test_headcount_counts_shared_dno_for_each_department(spark, tables):
     per_dno = dict(rows(got.groupBy("dno").agg(F.max("employees"))))
     employees = rel.load(spark, tables, "employees")
     assert per_dno[14] == employees.where("dno = 14").count()
+
+
+def test_named_tables_keep_every_text(spark, scratch):
+    texts = ["A\rB", "A\nB", "\r\n", "", None, " pad ", '"q"', '""', "a,b", "\\", "\\n", "\\e", "\\N", "\\b\\n\n", "é\t日本", "'", "#x", '"a\nb",\\"']
+    rows = [(t, i, t) for i, t in enumerate(texts)] + [(None, None, None), ("", None, "")]
+    data = spark.createDataFrame(rows, "name string, dno int, address string")
+    found = replace_table(spark, "text_t", "name STRING, dno INT, address STRING", f"{scratch}/t", data, loads=2)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+    assert spark.sql("SELECT count(*) FROM text_t WHERE name = ''").first()[0] == 2
+    drop_table(spark, "text_t")
+    assert not spark.catalog.tableExists("text_t") and not spark.catalog.tableExists("text_t_lines")
