@@ -8,7 +8,7 @@ Plan per round ``d`` (frontier = vertices first labelled in round ``d-1``):
 
 * ``frontier JOIN edges ON id = src`` - only the frontier sends messages, never the
   whole labelled set. Spark broadcasts a frontier whose files are small enough; otherwise
-  both sides shuffle and adaptive execution splits a skewed source.
+  the frontier is shuffled to the edges, which are stored in buckets of their source.
 * ``GROUP BY dst -> min(seed)`` with map-side partial aggregation, so a hub target that
   receives a large share of all messages costs one row per task before the shuffle.
 * The offers are unioned with "already labelled" markers of the visited set and reduced
@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.out_edges import OutEdges, store_out_edges
 from tessera.session import new_work_dir
 from tessera.sources.storage import attempt_folder, bind_store, checksum, committed_units
 
@@ -72,7 +73,7 @@ def initial_state(vertices: DataFrame, seeds: DataFrame) -> DataFrame:
                     F.col("depth").cast("int").alias("depth")))
 
 
-def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
+def expand_frontier(frontier: DataFrame, edges: OutEdges, visited: DataFrame, depth: int) -> DataFrame:
     """One round: vertices first reached from ``frontier``, labelled with the least seed.
 
     Offers and "already labelled" markers for the visited vertices are unioned and reduced
@@ -80,8 +81,7 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame, d
     broadcast (a broadcast would copy it to every executor); partial aggregation still
     collapses the offers to a hub target inside each task.
     """
-    messages = (frontier.select("id", "seed")
-                .join(edges, F.col("id") == F.col("src"))
+    messages = (edges.follow(frontier.select("id", "seed"))
                 .select(F.col("dst").alias("id"), "seed", F.lit(False).alias("seen")))
     seen = visited.select("id", F.lit(None).cast("bigint").alias("seed"), F.lit(True).alias("seen"))
     reduced = messages.unionByName(seen).groupBy("id").agg(
@@ -131,12 +131,11 @@ class _Layers:
         return self.spark.read.schema("id bigint, seed bigint, depth int").parquet(*[self.paths[d] for d in depths])
 
 
-def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
+def bfs_labels(edges: OutEdges, seeds: DataFrame, max_depth: int | None = 8,
                store_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Labelled vertices ``id, seed, depth`` of a multi-source BFS (unreached ones absent).
 
-    ``edges`` are ``src, dst`` pairs without NULLs (see ``graph_edges``); store them first,
-    since every round scans them.
+    ``edges`` are stored pairs without NULLs (see ``graph_edges``, ``store_out_edges``).
     ``max_depth=None`` runs until no new vertex is reached.
     Every finished round is written to ``{store_dir}/round=NNNNN_<attempt>`` (the vertices first
     labelled in that round) and read back for the next one; ``store_dir`` defaults to a
@@ -145,9 +144,9 @@ def bfs_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8,
     round; a smaller ``max_depth`` than is stored gives the labels up to it. A folder that holds
     rounds of other edges or seeds raises an error. ``stop_after`` ends the call after that round.
     """
-    spark = edges.sparkSession
+    spark = edges.table.sparkSession
     if store_dir is not None:
-        bind_store(spark, store_dir, {"edges": checksum(edges.select("src", "dst")),
+        bind_store(spark, store_dir, {"edges": checksum(edges.table.select("src", "dst")),
                                       "seeds": checksum(_seed_layer(seeds).select("id"))})
     layers = _Layers(spark, store_dir or new_work_dir(spark, "bfs-rounds"))
     done = layers.committed()
@@ -184,10 +183,8 @@ def bfs_partition(edges: DataFrame, seeds: DataFrame, vertices: DataFrame | None
     ``vertices`` defaults to every edge endpoint. Vertices reached but not listed are
     added, so the result covers the listed ids plus everything reached.
     """
-    path = new_work_dir(edges.sparkSession, "graph-edges")
-    graph_edges(edges).write.parquet(path)
-    clean = edges.sparkSession.read.schema("src bigint, dst bigint").parquet(path)
-    labelled = bfs_labels(clean, seeds, max_depth, store_dir, stop_after)
+    stored = store_out_edges(graph_edges(edges))
+    labelled, clean = bfs_labels(stored, seeds, max_depth, store_dir, stop_after), stored.table
     if vertices is None:
         vertices = clean.select(F.col("src").alias("id")).unionByName(clean.select(F.col("dst").alias("id")))
     return label_vertices(vertices, labelled)

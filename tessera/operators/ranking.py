@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import graph_edges
+from tessera.operators.out_edges import store_out_edges
 from tessera.session import new_work_dir
 
 
@@ -28,16 +29,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, rounds: int = 20) -> Data
     with the rounds.
     """
     pairs, _ = _kept(graph_edges(edges).distinct(), "rank-pairs", F.count(F.lit(1)))
-    links, _ = _kept(pairs.join(pairs.groupBy("src").agg(F.count("dst").alias("links")), "src"), "rank-links",
-                     F.count(F.lit(1)))
+    links = store_out_edges(pairs)
+    degrees = pairs.groupBy(F.col("src").alias("node")).agg(F.count("dst").alias("links"))
     ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
-    nodes, total = _kept(ends.distinct(), "rank-nodes", F.count(F.lit(1)))
+    nodes, total = _kept(ends.distinct().join(degrees, "node", "left"), "rank-nodes", F.count(F.lit(1)))
     state, score = nodes, F.lit(1.0 / max(total, 1))
     for _ in range(rounds):
-        sent = (state.select(F.col("node").alias("src"), score.alias("score")).join(links, "src")
-                .select(F.col("dst").alias("node"), (F.col("score") / F.col("links")).alias("received")))
+        sent = (links.follow(state.where("links > 0").select(F.col("node").alias("id"), (score / F.col("links")).alias("received")))
+                .select(F.col("dst").alias("node"), F.lit(None).cast("bigint").alias("links"), "received"))
         received = (sent.unionByName(nodes.withColumn("received", F.lit(0.0)))
-                    .groupBy("node").agg(F.sum("received").alias("received")))
+                    .groupBy("node").agg(F.max("links").alias("links"), F.sum("received").alias("received")))
         state, passed = _kept(received, "rank-round", F.sum("received"))
         # What did not pass along an edge was held by nodes without any.
         shared = max(0.0, 1.0 - passed) / max(total, 1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import delimited_line, tuple_line
-from tessera.operators import graph, quality, ranking, relational
+from tessera.operators import graph, quality, ranking, relational, structure
 from tessera.plans.tables import SCHEMAS, load
 from tessera.session import cut_lineage, new_work_dir, table_path
 from tessera.sources.delimited import write_lines
@@ -295,3 +295,38 @@ GROUP BY s.seed, s.size
 def page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85, rounds: int = 20) -> DataFrame:
     """Nodes of the edge log by the importance of the nodes that point to them."""
     return ranking.page_rank(load(spark, tables_dir, "edge_list"), damping, rounds)
+
+
+def _edges_and_vertices(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listed edges, and every vertex that has a line or is listed."""
+    adjacency = _adjacency(spark, tables_dir)
+    edges = graph.graph_edges(graph.adjacency_edges(adjacency))
+    return edges, _line_ids(adjacency).union(edges.select("dst"))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of vertices that can all reach each other, named by their least vertex."""
+    return structure.strong_components(*_edges_and_vertices(spark, tables_dir))
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbours and triangles of every vertex, and how closely its neighbours are linked."""
+    return structure.triangle_counts(*_edges_and_vertices(spark, tables_dir))
+
+
+TRIANGLE_COUNTS_SQL = """
+WITH e AS (SELECT id AS a, unnest(adjacent) AS b FROM adjacency),
+n AS (SELECT a, b FROM e WHERE a <> b UNION SELECT b, a FROM e WHERE a <> b),
+v AS (SELECT a AS id FROM (SELECT id AS a FROM adjacency UNION SELECT b FROM e) WHERE a IS NOT NULL),
+d AS (SELECT a, count(*) AS neighbours FROM n GROUP BY a),
+t AS (SELECT x.a, count(*) AS triangles FROM n x JOIN n y ON y.a = x.a AND x.b < y.b
+      JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours >= 2 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS closeness
+FROM v LEFT JOIN d ON d.a = v.id LEFT JOIN t ON t.a = v.id
+"""
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every vertex lies in the densely linked core of the graph."""
+    return structure.core_numbers(*_edges_and_vertices(spark, tables_dir))

@@ -8,6 +8,7 @@ from collections import deque
 import pytest
 
 from tessera.operators import graph
+from tessera.operators.out_edges import store_out_edges
 from tests.helpers import assert_same_bag, rows
 
 
@@ -151,6 +152,7 @@ def test_labels_do_not_depend_on_partitioning(spark, parts):
 def test_smaller_depth_than_stored_and_reserved_seed(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "src bigint, dst bigint")
     seeds = spark.createDataFrame([(0,)], "id bigint")
+    edges = store_out_edges(edges)
     graph.bfs_labels(edges, seeds, 5, store_dir=scratch + "/rounds")
     again = graph.bfs_labels(edges, seeds, 2, store_dir=scratch + "/rounds")
     assert sorted(tuple(r) for r in again.collect()) == [(0, 0, 0), (1, 0, 1), (2, 0, 2)]

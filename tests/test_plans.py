@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering, degree, graph
 from tessera.operators.clustering import Centers
+from tessera.operators.out_edges import store_out_edges
 from tessera.plans.tables import load
 
 
@@ -32,7 +33,7 @@ def test_kmeans_partials_shuffle_only_partial_sums(spark, tables):
 
 
 def test_small_frontier_is_broadcast_and_edges_are_not_shuffled(spark):
-    edges = spark.range(100).selectExpr("id as src", "id + 1 as dst")
+    edges = store_out_edges(spark.range(100).selectExpr("id as src", "id + 1 as dst"))
     frontier = spark.range(1).selectExpr("id", "id as seed", "0 as depth")
     plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1))
     assert "BroadcastHashJoin" in plan
@@ -41,15 +42,26 @@ def test_small_frontier_is_broadcast_and_edges_are_not_shuffled(spark):
     assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
-def test_large_frontier_falls_back_to_a_shuffled_join(spark):
-    edges = spark.range(100).selectExpr("id as src", "id + 1 as dst")
+def test_large_frontier_is_shuffled_to_the_edges(spark):
+    edges = store_out_edges(spark.range(100).selectExpr("id as src", "id + 1 as dst"))
     frontier = spark.range(1).selectExpr("id", "id as seed", "0 as depth")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _plan(graph.expand_frontier(frontier, edges, frontier, 1))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    # The tree prints what feeds an operator below it: no exchange stands over the scan of the edges.
+    above = plan[:plan.index("out_edges_")].split("SortMergeJoin")[1]
+    assert above.count("Exchange") == 1 and "Bucketed: true" in plan[plan.index("out_edges_"):]
+
+
+def test_split_sources_send_along_every_edge(spark):
+    rows = [(1, i) for i in range(50)] + [(2, 3), (2, 3)]
+    edges = store_out_edges(spark.createDataFrame(rows, "src bigint, dst bigint"), together=20)
+    assert [tuple(r) for r in edges.split.collect()] == [(1, 3)] and edges.table.select("src", "part").distinct().count() == 4
+    sent = edges.follow(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, label string"))
+    assert sorted((r.label, r.src, r.dst) for r in sent.collect()) == sorted(("a" if s == 1 else "b", s, d) for s, d in rows)
 
 
 def test_edge_cut_collapses_targets_before_the_second_join(spark):
