@@ -19,7 +19,8 @@ TEMPLATE_PAGES = 5
 def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """page_id and the hashes of its subtrees that recur on at least ``template_pages`` pages of its host.
 
-    Each subtree has two: one of its shape alone and one that covers its words.
+    Each subtree has two: one of its shape alone and one that covers its words. A page that was served
+    several times counts once, so its own text isn't taken for a template.
     """
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -30,14 +31,14 @@ def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Da
                 found.append(sorted({s for pair in zip(shape, worded_shapes(page, shape), article(page)) if not pair[2]
                                      for s in pair[:2]}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
-                ["page_id", "host", "shapes"])
+                [batch.column("page_id"), batch.column("host"), batch.column("content"), pa.array(found, pa.list_(pa.int64()))],
+                ["page_id", "host", "content", "shapes"])
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/:?#]+:)?//([^/?#]*)", 1))
-    seen = stored(pages.select("page_id", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-                  .mapInArrow(subtrees, "page_id bigint, host string, shapes array<bigint>")
-                  .select("page_id", "host", F.explode("shapes").alias("shape")), "page-subtrees")
-    recurring = stored(seen.groupBy("host", "shape").agg(F.count("*").alias("pages"))
+    seen = stored(pages.select("page_id", host.alias("host"), F.xxhash64("html").alias("content"), F.coalesce("html", F.lit("")).alias("html"))
+                  .mapInArrow(subtrees, "page_id bigint, host string, content bigint, shapes array<bigint>")
+                  .select("page_id", "host", "content", F.explode("shapes").alias("shape")), "page-subtrees")
+    recurring = stored(seen.groupBy("host", "shape").agg(F.count_distinct("content").alias("pages"))
                        .where(F.col("pages") >= template_pages).drop("pages"), "site-templates")
     return seen.join(recurring, ["host", "shape"]).groupBy("page_id").agg(F.collect_set("shape").alias("templates"))
 
@@ -45,6 +46,7 @@ def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Da
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """The article of every page: page_id, url, text, n_chars.
 
+    Where ``main`` or ``article`` elements mark the article, only what they hold is text.
     Subtrees of elements are hashed and counted per host; those outside the article that recur
     across the host's pages are its template and go. Where an ``article`` or ``main`` element marks
     the article, the shape of a subtree is enough; on other pages its words must recur too, so that

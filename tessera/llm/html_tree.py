@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -22,10 +23,15 @@ SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"tabl
             "option": {"select"}}
 #: What names an element that is never part of an article: its tag, or a word of its class, id or role.
 CHROME_TAGS = frozenset("head nav footer aside form button select dialog svg object".split())
-CHROME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|gdpr|notice|notification|popup|"
-    r"modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|newsletter|subscribe|related|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+CHROME = ("ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|gdpr|notice|notification|popup|"
+          "modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|newsletter|subscribe|related|"
+          "complementary|contentinfo")
+CHROME_WORDS = re.compile(rf"(?:^|[\s_-])(?:{CHROME})(?:$|[\s_-])", re.I)
+#: Within an article only whole names count, those of readers' comments and compounds such as "share-buttons",
+#: as the article's own parts can be called "share-price" or "notice-text".
+CHROME_NAMES = re.compile(
+    rf"(?:^|\s)(?:{CHROME})(?:[_-]+(?:area|bar|box|buttons?|container|form|inner|links?|list|posts?|section|signup|slot|"
+    r"unit|widget|wrap|wrapper))*(?:$|\s)|(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 #: Names of readers' comments, whose posts are often ``article`` elements.
 COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 #: Elements that hold an article only if it is marked as one.
@@ -46,10 +52,14 @@ def read_page(html: str) -> Page:
     """Elements and texts of a page; missing end tags are filled in, surplus ones ignored."""
     tags, names, parents, texts = ["#page"], [""], [-1], []
     path, at = [0], 0
+    open_tags: Counter[str] = Counter()
 
     def close(tag: str, within: set[str] | frozenset[str]) -> None:
+        if not open_tags[tag]:  # so that surplus end tags cost nothing, however many elements are open
+            return
         for depth in range(len(path) - 1, 0, -1):
             if tags[path[depth]] == tag:
+                open_tags.subtract(tags[i] for i in path[depth:])
                 del path[depth:]
                 return
             if tags[path[depth]] in within:
@@ -76,6 +86,7 @@ def read_page(html: str) -> Page:
             names.append(" ".join(filter(None, (x for m in NAMES.findall(found["attributes"]) for x in m))))
             parents.append(path[-1])
             path.append(len(tags) - 1)
+            open_tags[tag] += 1
     if at < len(html):
         texts.append((path[-1], html[at:]))
     return Page(tags, names, parents, texts)
@@ -122,12 +133,23 @@ def path_to(page: Page, i: int) -> Iterator[int]:
         i = page.parents[i]
 
 
+def below(page: Page, tops: set[int]) -> list[bool]:
+    """Which elements are one of ``tops`` or within one."""
+    found = [False] * len(page.tags)
+    for i in range(len(found)):
+        found[i] = i in tops or (i > 0 and found[page.parents[i]])
+    return found
+
+
 def text_blocks(page: Page) -> dict[int, int]:
     """How much text each element holds in itself and its own paragraphs."""
     held: dict[int, int] = {}
+    block = list(range(len(page.tags)))  # the innermost element around each that isn't inline
+    for i, tag in enumerate(page.tags):
+        if tag in INLINE:
+            block[i] = block[page.parents[i]]
     for i, text in page.texts:
-        while page.tags[i] in INLINE:
-            i = page.parents[i]
+        i = block[i]
         i = page.parents[i] if page.tags[i] == "p" else i
         held[i] = held.get(i, 0) + len(text.strip())
     return held
@@ -163,10 +185,12 @@ def furniture(page: Page, inside: list[bool]) -> list[bool]:
     Where ``main`` or ``article`` elements exist, only their texts are compared. Readers' comments can
     be longer than an article, so an element named after them is a wrapper only around a main heading.
     """
+    marks, held = landmarks(page), text_blocks(page)
+    in_article = below(page, marks)
     named = [i > 0 and (tag in CHROME_TAGS or (tag == "header" and not inside[i])
-                        or (tag not in ("html", "body", "article", "main") and bool(CHROME_WORDS.search(page.names[i]))))
+                        or (tag not in ("html", "body", "article", "main")
+                            and bool((CHROME_NAMES if in_article[i] else CHROME_WORDS).search(page.names[i]))))
              for i, tag in enumerate(page.tags)]
-    marks, held = landmarks(page), text_blocks(page)
     marks = {i for i in marks if not any(named[above] for above in path_to(page, i))} or marks
     headed = {above for i, tag in enumerate(page.tags) if tag == "h1" or i in marks for above in path_to(page, i)}
     leaf = [tag in NEVER_WRAPPERS or (named[i] and i not in headed and bool(COMMENT_WORDS.search(page.names[i])))
@@ -187,12 +211,16 @@ def furniture(page: Page, inside: list[bool]) -> list[bool]:
 
 
 def text_without(page: Page, templates: frozenset[int]) -> str:
-    """Text of a page without template subtrees and elements named as page furniture."""
-    inside, shape = article(page), shapes(page)
-    if not landmarks(page):  # what is the article is a guess then, so only what repeats word for word is template
+    """Text of a page without template subtrees and elements named as page furniture.
+
+    Where ``main`` or ``article`` elements mark the article, nothing outside them is text.
+    """
+    inside, shape, marks = article(page), shapes(page), landmarks(page)
+    marked = below(page, marks or {0})
+    if not marks:  # what is the article is a guess then, so only what repeats word for word is template
         shape = worded_shapes(page, shape)
     named = furniture(page, inside)
     dropped = [False] * len(page.tags)
     for i in range(1, len(dropped)):
         dropped[i] = dropped[page.parents[i]] or named[i] or (not inside[i] and shape[i] in templates)
-    return " ".join(unescape("".join(text for i, text in page.texts if not dropped[i])).split())
+    return " ".join(unescape("".join(text for i, text in page.texts if marked[i] and not dropped[i])).split())

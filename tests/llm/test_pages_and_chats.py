@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from base64 import b32encode
 
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def test_article_text_without_site_template(spark):
     found = {r.page_id: r for r in html_extraction.extract_text(
         spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert [found[i].text for i in range(6)] == [f"Head One bold & {i} line Two" for i in range(6)]
-    assert found[10].text == "menu Head Alone"  # a site with one page shows no template
+    assert found[10].text == "Head Alone"  # a site with one page shows no template, but its article is marked
     assert [found[i].text for i in (11, 12, 13, 14, None)] == ["", "", "a < b", "long text here more", "null id"]
     assert found[0].n_chars == len(found[0].text) and len(found) == len(rows)
 
@@ -37,7 +38,8 @@ def test_wrappers_named_like_furniture_keep_the_article():
                   f"<div>{body}</div>"):
         for wrapper in ("div class=content-sidebar-wrap", "div id=page class='has-sidebar'", "form", "div"):
             end = wrapper.split()[0]
-            assert text(f"<{wrapper}>{inner}{aside}{comments}</{end}>") == "Site Head The story of the day."
+            site = "" if "main" in inner or "article" in inner else "Site "  # what is around a marked article goes
+            assert text(f"<{wrapper}>{inner}{aside}{comments}</{end}>") == f"{site}Head The story of the day."
 
 
 def test_sections_of_their_own_are_no_template(spark):
@@ -82,3 +84,27 @@ def test_every_participant_becomes_the_assistant(spark):
     assert [ann.text[s.start:s.end] for s in ann.loss_spans] == ["third<|im_end|>\n"]
     parts = chat_format.rotate_perspectives(df, part_turns=2).where("assistant = 'ann'").orderBy("part").collect()
     assert len(parts) == 2 and "".join(p.text for p in parts) == ann.text
+
+
+def page_texts(spark, rows):
+    pages = spark.createDataFrame([(i, u, h, "x", 1) for i, (u, h) in enumerate(rows)],
+                                  "page_id bigint, url string, html string, text string, templates int")
+    return [r.text for r in html_extraction.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_repeated_pages_keep_their_text(spark):
+    html = "<body><h1>Title</h1><div><p>First part, short.</p></div><div><p>Second part, which is longer.</p></div></body>"
+    assert page_texts(spark, [("http://a.x/1", html)] * 7) == ["Title First part, short. Second part, which is longer."] * 7
+
+
+def test_marked_articles_are_taken_alone_on_small_hosts(spark):
+    html = ("<body><div class=top>Home News</div><article><h1>Prices</h1><div class='share-price'>12 a share</div>"
+            "<div class='share-buttons'>Tweet</div><div class='comments-area'>First!</div><p>End.</p></article>All rights reserved</body>")
+    assert page_texts(spark, [("http://b.x/1", html), ("http://b.x/2", None), (None, "")]) == ["Prices 12 a share End.", "", ""]
+
+
+def test_long_pages_of_stray_tags_take_seconds():
+    began = time.process_time()
+    html = "<article>" + "<b>x</i>" * 130_000
+    assert html_tree.text_without(html_tree.read_page(html), frozenset()) == "x" * 130_000
+    assert time.process_time() - began < 30
