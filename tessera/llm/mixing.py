@@ -65,8 +65,8 @@ def fit_rates(members: DataFrame, parts: list[float], tokens: float | None = Non
     """Add ``rate``, how often each document should be read, so that every domain has its part of all tokens.
 
     Minimises the squared errors of the domains' expected token totals, each relative to what the
-    domain has, over rates of at least 0; domains that have less than one token are left out. Without ``tokens`` no rate is below 1, and the size
-    grows until no domain has more than its part. Every step of the projected gradient is
+    domain has, over rates of at least 0; domains that have less than one token are left out. Without
+    ``tokens`` no rate is below 1, and the size grows until no domain has more than its part. Every step of the projected gradient is
     one distributed sum; only a number per domain reaches the driver. In these units the steepest
     curvature is 1, so a step of full length always converges. Warns with the error that remains
     if it is still above the tolerance after the last step.
