@@ -8,11 +8,13 @@ line number), overall or per block.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import delimited_line, tuple_line
-from tessera.operators import graph, quality, ranking, relational, structure
+from tessera.operators import edge_history, graph, quality, ranking, relational, structure
 from tessera.plans.tables import SCHEMAS, load
 from tessera.session import cut_lineage, new_work_dir, table_path
 from tessera.sources.delimited import write_lines
@@ -330,3 +332,18 @@ FROM v LEFT JOIN d ON d.a = v.id LEFT JOIN t ON t.a = v.id
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deep every vertex lies in the densely linked core of the graph."""
     return structure.core_numbers(*_edges_and_vertices(spark, tables_dir))
+
+
+def edge_history_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the edge log day by day into a stored table: first, last and number of sightings per edge."""
+    edges, store = load(spark, tables_dir, "edge_list"), store_dir or new_work_dir(spark, "edge-history")
+    day = F.floor(F.unix_micros("seen_at") / (86_400 * 1_000_000)).cast("int")
+    for row in edges.where("seen_at IS NOT NULL").select(day.alias("day")).distinct().orderBy("day").collect():
+        edge_history.merge_day(edges, edge_history.FIRST_DAY + dt.timedelta(days=row["day"]), store)
+    return edge_history.read_history(spark, store)
+
+
+EDGE_HISTORY_MERGE_SQL = """
+SELECT src, dst, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(DISTINCT seen_at) AS sightings
+FROM edge_list WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst
+"""
