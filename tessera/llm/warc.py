@@ -1,7 +1,13 @@
-"""WARC archives as a Spark data source."""
+"""WARC archives as a Spark data source.
+
+Reads archives of any crawler, plain or compressed, and those that this module writes. The latter are
+split for reading and let readers step over records they don't want; other archives are one partition each.
+"""
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
 import struct
 import uuid
@@ -27,6 +33,8 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 SPLIT_BYTES = 64 << 20
 #: Compressed bytes that are read ahead to find the headers of a record.
 HEAD_BYTES = 4096
+#: Archives of this module, which only count once a list names them.
+OWN_ARCHIVE = re.compile(r"(^|/)part-[0-9a-f]{32}\.warc\.gz$")
 
 
 def open_folder(path: str):
@@ -43,14 +51,14 @@ def clean(value: str) -> str:
 
 
 def member(record: bytes) -> bytes:
-    """A record as its own gzip member, whose extra field ``sl`` holds the member's length.
+    """A record as its own gzip member, whose extra field ``ts`` holds the member's length.
 
     The field lets readers step over the rest of a record; other tools ignore it.
     """
     packer = zlib.compressobj(6, zlib.DEFLATED, -15)
     body = packer.compress(record) + packer.flush()
     size = 10 + 2 + 12 + len(body) + 8
-    head = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<HccHQ", 12, b"s", b"l", 8, size)
+    head = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<HccHQ", 12, b"t", b"s", 8, size)
     return head + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
@@ -71,6 +79,73 @@ def record(row) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """Headers by lower-case name, without the first line; indented lines continue the one before."""
+    text = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace"))
+    pairs = (line.partition(":") for line in re.split(r"\r?\n", text)[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
+def column_values(fields: dict[str, str]) -> dict[str, str | None]:
+    """The columns that headers hold; some crawlers put the address in angle brackets."""
+    values = {column: fields.get(header.lower()) for column, header in HEADERS.items()}
+    if values["target_uri"]:
+        values["target_uri"] = re.sub(r"^<(.*)>$", r"\1", values["target_uri"])
+    return values
+
+
+def read_head(stream, most: int | None = None) -> bytes:
+    """The lines up to the next empty one, which is included, and at most ``most`` bytes."""
+    lines, size = [], 0
+    while most is None or size < most:
+        line = stream.readline() if most is None else stream.readline(most - size)
+        if not line:
+            raise EOFError("the archive ends within a record")
+        lines.append(line)
+        size += len(line)
+        if line in (b"\r\n", b"\n"):
+            break
+    return b"".join(lines)
+
+
+def next_record(stream) -> dict[str, str] | None:
+    """Headers of the record that follows; None at the end of the archive."""
+    while (line := stream.readline()) in (b"\r\n", b"\n"):
+        pass
+    if not line:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise ValueError(f"not a WARC record: {line[:40]!r}")
+    return header_fields(line + read_head(stream))
+
+
+def skip(stream, size: int) -> None:
+    """Step over bytes that must be there."""
+    if size > 0:
+        stream.seek(size - 1, io.SEEK_CUR)
+        take(stream, 1)
+
+
+def take(stream, size: int) -> bytes:
+    """Exactly ``size`` bytes."""
+    found = stream.read(size)
+    if len(found) < size:
+        raise EOFError("the archive ends within a record")
+    return found
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without the marks of a chunked transfer; one that has none stays as it is."""
+    parts, at = [], 0
+    while mark := re.compile(rb"([0-9A-Fa-f]+)[ \t]*(;[^\r\n]*)?\r\n").match(body, at):
+        size = int(mark[1], 16)
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[mark.end():mark.end() + size])
+        at = mark.end() + size + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
 @dataclass
 class Written(WriterCommitMessage):
     """The archive that a task finished."""
@@ -80,11 +155,11 @@ class Written(WriterCommitMessage):
 
 @dataclass
 class Span(InputPartition):
-    """Part of an archive: the records that begin from ``start`` until before ``end``."""
+    """Part of an archive: the records that begin from ``start`` until before ``end``, or all without an end."""
 
     path: str
-    start: int
-    end: int
+    start: int = 0
+    end: int | None = None
 
 
 class WarcWriter(DataSourceWriter):
@@ -143,9 +218,11 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Span]:
-        from pyarrow.fs import FileSelector
+        from pyarrow.fs import FileSelector, FileType
 
         files, folder = open_folder(self.path)
+        if files.get_file_info(folder).type == FileType.File:
+            return [Span(folder)]
         found = []
         for info in files.get_file_info(FileSelector(folder)):
             if info.path.endswith(".list"):
@@ -154,7 +231,9 @@ class WarcReader(DataSourceReader):
                         name, *ends = line.split(" ")
                         ends = list(map(int, ends))
                         found += [Span(f"{folder}/{name}", a, b) for a, b in zip([0, *ends], ends)]
-        return found or [Span("", 0, 0)]
+            elif info.path.endswith((".warc", ".warc.gz")) and not OWN_ARCHIVE.search(info.path):
+                found.append(Span(info.path))
+        return found or [Span("")]
 
     def passes(self, values: dict) -> bool:
         for how, column, options in self.wanted:
@@ -164,42 +243,82 @@ class WarcReader(DataSourceReader):
         return True
 
     def read(self, span: Span) -> Iterator[tuple]:
-        if span.start == span.end:
+        if not span.path:
             return
         files, _ = open_folder(self.path)
         with files.open_input_file(span.path) as archive:
-            at = span.start
-            while at < span.end:
-                archive.seek(at)
-                packed = archive.read(min(HEAD_BYTES, span.end - at))
-                (size,) = struct.unpack_from("<Q", packed, 16)
-                unpacker = zlib.decompressobj(31)
-                plain = unpacker.decompress(packed, HEAD_BYTES)
-                while plain.count(b"\r\n\r\n") < 2:  # headers longer than usual
-                    if not unpacker.unconsumed_tail:
-                        packed += (more := archive.read(HEAD_BYTES))
-                        plain += unpacker.decompress(more, HEAD_BYTES)
-                    else:
-                        plain += unpacker.decompress(unpacker.unconsumed_tail, HEAD_BYTES)
-                head, http, rest = plain.split(b"\r\n\r\n", 2)
-                fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-                values = {column: fields.get(header) for column, header in HEADERS.items()}
-                if self.passes(values):
-                    length = int(re.search(rb"(?i)\r\ncontent-length: (\d+)", http)[1])
-                    payload = None
-                    if self.with_payload and values["record_type"] == "response":
-                        parts = [rest, unpacker.decompress(unpacker.unconsumed_tail)]
-                        if size > len(packed):
-                            parts.append(unpacker.decompress(archive.read(size - len(packed))))
-                        payload = b"".join(parts)[:length]
-                    row = (values["record_id"], values["record_type"], values["target_uri"],
-                           values["payload_digest"], length, values["refers_to"])
-                    yield (*row, payload) if self.with_payload else row
-                at += size
+            if span.end is not None:
+                yield from self.members(archive, span)
+            else:
+                stream = gzip.GzipFile(fileobj=archive) if span.path.endswith(".gz") else io.BufferedReader(archive)
+                yield from self.records(stream)
+
+    def row(self, values: dict, length: int, payload: bytes | None) -> tuple:
+        row = (values["record_id"], values["record_type"], values["target_uri"], values["payload_digest"], length,
+               values["refers_to"])
+        return (*row, payload) if self.with_payload else row
+
+    def records(self, stream) -> Iterator[tuple]:
+        """Records of any archive in their order; one that breaks off raises an error."""
+        while (fields := next_record(stream)) is not None:
+            left, values = int(fields["content-length"]), column_values(fields)
+            if not self.passes(values):
+                skip(stream, left)
+                continue
+            http = {}
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                head = read_head(stream, left)
+                http, left = header_fields(head), left - len(head)
+            revisit = values["record_type"] == "revisit"
+            chunked = "chunked" in http.get("transfer-encoding", "").lower()
+            payload, length = None, left
+            if not revisit and (self.with_payload or chunked):
+                payload = take(stream, left)
+                if chunked:
+                    payload = unchunked(payload)
+                length = len(payload)
+            else:
+                skip(stream, left)
+            if revisit:
+                stated = http.get("content-length", "")
+                length = int(stated) if stated.isdecimal() else None
+            yield self.row(values, length, payload)
+
+    def members(self, archive, span: Span) -> Iterator[tuple]:
+        """Records of an archive of this module, whose members state their lengths."""
+        at = span.start
+        while at < span.end:
+            archive.seek(at)
+            packed = take(archive, min(HEAD_BYTES, span.end - at))
+            (size,) = struct.unpack_from("<Q", packed, 16)
+            unpacker = zlib.decompressobj(31)
+            plain = unpacker.decompress(packed, HEAD_BYTES)
+            while plain.count(b"\r\n\r\n") < 2:  # headers longer than usual
+                more = unpacker.unconsumed_tail
+                if not more:
+                    packed += (more := take(archive, min(HEAD_BYTES, span.end - at - len(packed)) or 1))
+                plain += unpacker.decompress(more, HEAD_BYTES)
+            head, http, rest = plain.split(b"\r\n\r\n", 2)
+            values = column_values(header_fields(head))
+            if self.passes(values):
+                length = int(header_fields(http)["content-length"])
+                payload = None
+                if self.with_payload and values["record_type"] == "response":
+                    parts = [rest, unpacker.decompress(unpacker.unconsumed_tail)]
+                    if size > len(packed):
+                        parts.append(unpacker.decompress(take(archive, size - len(packed))))
+                    payload = b"".join(parts)[:length]
+                yield self.row(values, length, payload)
+            at += size
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc")`` and ``df.write.format("warc")`` over a folder of archives.
+    """``spark.read.format("warc")`` and ``df.write.format("warc")`` over an archive or a folder of them.
+
+    Every record is a row, those of types such as ``warcinfo``, ``request`` and ``metadata`` included. The
+    payload is what follows the HTTP headers, or the whole block of a record without them; a revisit
+    has none, and its ``payload_bytes`` is what its HTTP headers state. Chunked transfers are joined;
+    compressed content stays as it was sent. An archive that breaks off raises an error.
 
     With option ``payload`` set to ``false`` the column ``payload`` is left out and no payload
     is ever decoded. Filters on the columns in HEADERS are checked before payloads are decoded
@@ -241,7 +360,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     Of pages whose payloads are equal and have at least ``least_bytes`` bytes, the one with the
     smallest page_id is a response and the others revisit it; all smaller payloads are
     responses. Pages without a page_id are responses under an id of their payload's digest;
-    rows that repeat both page_id and payload are all responses, or all revisit the same page.
+    rows that repeat both page_id and payload are all responses, or all revisit the same page. An
+    empty table gives no records; other columns are not written.
     """
     register(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -271,6 +391,6 @@ def base32(hex_digest) -> F.Column:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a folder of archives with its payload."""
+    """Every record of an archive, or of a folder of them, with its payload; an empty folder gives no rows."""
     register(spark)
     return spark.read.format("warc").load(path)

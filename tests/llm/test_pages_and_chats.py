@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import time
 from base64 import b32encode
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import chat_format, html_extraction, html_tree, warc
@@ -108,3 +110,54 @@ def test_long_pages_of_stray_tags_take_seconds():
     html = "<article>" + "<b>x</i>" * 130_000
     assert html_tree.text_without(html_tree.read_page(html), frozenset()) == "x" * 130_000
     assert time.process_time() - began < 30
+
+
+def warc_record(headers: list[str], block: bytes) -> bytes:
+    lines = ["WARC/1.0", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+# A made-up crawl as other tools write it: header names in several cases, folded lines, chunked bodies.
+CRAWL = [
+    warc_record(["WARC-Type: warcinfo", "WARC-Record-ID: <urn:a:0>", "Content-Type: application/warc-fields"],
+                b"software: test\r\n"),
+    warc_record(["warc-type: request", "warc-record-id: <urn:a:1>", "Content-Type: application/http; msgtype=request"],
+                b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+    warc_record(["WARC-TYPE: response", "WARC-Record-ID:\r\n <urn:a:2>", "WARC-Target-URI: <http://a.example/>",
+                 "Content-Type: application/http; msgtype=response"],
+                b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nWARC\r\n6;x=1\r\n/1.0\r\n\r\n0\r\n\r\n"),
+    warc_record(["WARC-Type: response", "WARC-Record-ID: <urn:a:3>", "WARC-Target-URI: http://a.example/b",
+                 "Content-Type: application/http"], b"HTTP/1.1 200 OK\r\n\r\n" + b"long \r\n\r\n" * 40000),
+    warc_record(["WARC-Type: revisit", "WARC-Record-ID: <urn:a:4>", "WARC-Refers-To: <urn:a:3>",
+                 "Content-Type: application/http"], b"HTTP/1.1 200 OK\r\nContent-Length: 360000\r\n\r\n"),
+    warc_record(["WARC-Type: metadata", "WARC-Record-ID: <urn:a:5>"], b""),
+]
+CRAWL_PAYLOADS = {"<urn:a:0>": b"software: test\r\n", "<urn:a:1>": b"", "<urn:a:2>": b"WARC/1.0\r\n",
+                  "<urn:a:3>": b"long \r\n\r\n" * 40000, "<urn:a:4>": None, "<urn:a:5>": b""}
+
+
+@pytest.mark.parametrize("name,pack", [
+    ("crawl.warc", b"".join), ("crawl.warc.gz", lambda records: b"".join(map(gzip.compress, records))),
+    ("whole.warc.gz", lambda records: gzip.compress(b"".join(records)))])
+def test_archives_of_other_tools(spark, scratch, name, pack):
+    archive = pack(CRAWL)
+    with open(f"{scratch}/{name}", "wb") as out:
+        out.write(archive)
+    records = warc.read_archives(spark, scratch)
+    assert {r.record_id: r.payload and bytes(r.payload) or r.payload for r in records.collect()} == CRAWL_PAYLOADS
+    heads = spark.read.format("warc").option("payload", "false").load(f"{scratch}/{name}")
+    sizes = {r.record_id: r.payload_bytes for r in heads.collect()}
+    assert sizes == {k: 360000 if v is None else len(v) for k, v in CRAWL_PAYLOADS.items()}
+    wanted = records.where("record_type = 'response' and target_uri like 'http://a.example/%'")
+    assert sorted(r.record_id for r in wanted.select("record_id").collect()) == ["<urn:a:2>", "<urn:a:3>"]
+    for cut in (len(archive) - 40, len(archive) // 2):
+        with open(f"{scratch}/cut-{name}", "wb") as out:
+            out.write(archive[:cut])
+        with pytest.raises(Exception, match="(?i)ends within|ended before"):
+            warc.read_archives(spark, f"{scratch}/cut-{name}").collect()
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string, payload string, record_type string")
+    warc.write_archives(pages, f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").collect() == []
