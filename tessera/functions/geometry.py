@@ -25,6 +25,12 @@ def euclidean(x: Column | str, y: Column | str, cx: Column | str, cy: Column | s
     return F.sqrt(squared_distance(x, y, cx, cy))
 
 
+def is_finite_point(x: Column | str = "x", y: Column | str = "y") -> Column:
+    """Both coordinates are finite numbers."""
+    # NaN counts as greater than any number.
+    return (F.abs(_col(x)) < float("inf")) & (F.abs(_col(y)) < float("inf"))
+
+
 def is_valid_point(x: Column | str = "x", y: Column | str = "y") -> Column:
     """Both coordinates present and not NaN; only such rows take part in clustering."""
     xc, yc = _col(x), _col(y)

@@ -18,6 +18,7 @@ Rows whose x or y is NULL or NaN get a NULL cid and are left out of every mean.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from dataclasses import dataclass
 
@@ -27,9 +28,9 @@ from pyspark import SparkContext, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import is_valid_point
-from tessera.session import ship_package
-from tessera.sources.storage import attempt_folder, bind_store, checksum, committed_units
+from tessera.functions.geometry import is_finite_point, is_valid_point
+from tessera.session import new_work_dir, ship_package
+from tessera.sources.storage import attempt_folder, bind_store, checksum, child_names, committed_units
 
 # Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
 _CELLS_PER_CHUNK = 1 << 20
@@ -399,6 +400,92 @@ def fit_spread_seeding(points: DataFrame, k: int, seed: int = 42, max_iter: int
     return kmeans(points, Centers.from_rows(fitted), steps=sys.maxsize, until_stable=True, x=x, y=y).drop("steps_run")
 
 
+def _two_nearest(x: str, y: str, centers: Centers) -> Column:
+    """``struct<cid, nearest, second>``: the nearest centroid and the distances to it and to the next one."""
+    shipped = _shipped(centers)
+
+    @F.pandas_udf("cid int, nearest double, second double")
+    def two_nearest(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        local, parts = shipped(), []
+        rows = max(1, _CELLS_PER_CHUNK // len(local))
+        for start in range(0, len(xs), rows):
+            dx = xs.to_numpy()[start:start + rows, None] - local.cx
+            dy = ys.to_numpy()[start:start + rows, None] - local.cy
+            distance = np.sqrt(dx * dx + dy * dy)
+            each, first = np.arange(len(distance)), np.argmin(distance, axis=1)
+            nearest = distance[each, first]
+            distance[each, first] = np.inf
+            parts.append(pd.DataFrame({"cid": local.cid[first].astype(np.int32), "nearest": nearest,
+                                       "second": distance.min(axis=1)}))
+        return pd.concat(parts) if parts else pd.DataFrame({"cid": [], "nearest": [], "second": []})
+
+    return two_nearest(x, y)
+
+
+def cluster_quality(points: DataFrame, centroids: DataFrame | Centers, x: str = "x", y: str = "y") -> DataFrame:
+    """How tight each cluster is and how far from its neighbours, one row per centroid.
+
+    ``n`` points have the centroid as their nearest (least cid on ties), ``mean_distance`` and ``max_distance``
+    from it. ``separation`` is the mean of (b - a) / b, where a is a point's distance to its
+    centroid and b that to the next one: near 1 for clusters far apart, 0 for points halfway between two.
+    It is NULL with a single centroid. Centroids without points have n = 0 and NULLs.
+    """
+    centers = Centers.collect(centroids)
+    found = points.where(is_finite_point(x, y)).select(_two_nearest(x, y, centers).alias("d")).select("d.*")
+    margin = F.when(F.col("second") > 0, (F.col("second") - F.col("nearest")) / F.col("second")).otherwise(0.0)
+    measured = found.groupBy("cid").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("nearest").alias("mean_distance"), F.max("nearest").alias("max_distance"),
+        F.avg(F.when(F.lit(len(centers) > 1), margin)).alias("separation"))
+    return (centers.to_frame(points.sparkSession).select("cid").join(measured, "cid", "left")
+            .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
+
+
+_DAY_SCHEMA = "day date, cid int, cx double, cy double, n bigint, moved double"
+
+
+def daily_drift(points: DataFrame, centroids: DataFrame | Centers, store_dir: str, steps: int = 5, x: str = "x",
+                y: str = "y", time: str = "taken_at") -> DataFrame:
+    """Centroids that each UTC day's points refit from those of the day before: ``day, cid, cx, cy, n, moved``.
+
+    A day runs ``steps`` steps over its own points. A centroid without points stays where it is, with n = 0.
+    ``moved`` is the distance between its places at the start and the end of the day. Days without points
+    have no rows.
+
+    Every finished day is stored in ``store_dir``. A later call goes on from the last stored day and only needs
+    the points of later days; points that come late for a stored day are left out. A folder of a run with other
+    starting centroids or steps raises an error.
+    """
+    spark, centers = points.sparkSession, Centers.collect(centroids)
+    bind_store(spark, store_dir, {"centroids": str(centers.rows()), "steps": str(steps)})
+    stored = committed_units(spark, store_dir, "day=")
+    new = points.where(is_finite_point(x, y) & F.col(time).isNotNull())
+    epoch = dt.date(1970, 1, 1).toordinal()
+    if stored:
+        last = max(stored)
+        new = new.where(F.col(time) >= F.timestamp_seconds(F.lit((last + 1 - epoch) * 86400)))
+        centers = Centers.collect(spark.read.schema(_DAY_SCHEMA).parquet(stored[last]))
+    # Ranges over the places too, so that a day with most of the points is spread over many tasks.
+    by_day, day = new_work_dir(spark, "points-by-day"), F.floor(F.unix_seconds(time) / 86400) + epoch
+    (new.select(F.col(x).alias("x"), F.col(y).alias("y"), day.cast("int").alias("day"))
+     .repartitionByRange("day", "x", "y").write.partitionBy("day").parquet(by_day))
+    for number in sorted(int(name[4:]) for name in child_names(spark, by_day) if name.startswith("day=")):
+        of_day = spark.read.schema("x double, y double").parquet(f"{by_day}/day={number}").persist()
+        before, counts = centers, {}
+        for _ in range(steps):
+            sums = {r["cid"]: r for r in _step_totals(of_day, centers, None, "first", False)[0]}
+            counts = {c: r["n"] for c, r in sums.items()}
+            centers = Centers.from_rows([
+                (c, sums[c]["sum_x"] / counts[c], sums[c]["sum_y"] / counts[c]) if c in sums else (c, cx, cy)
+                for c, cx, cy in centers.rows()])
+        of_day.unpersist()
+        moved = np.hypot(centers.cx - before.cx, centers.cy - before.cy)
+        rows = [(dt.date.fromordinal(number), *row, counts.get(row[0], 0), float(m)) for row, m in zip(centers.rows(), moved)]
+        path = attempt_folder(store_dir, "day=", number)
+        spark.createDataFrame(rows, _DAY_SCHEMA).coalesce(1).write.parquet(path)
+        stored[number] = path
+    return spark.read.schema(_DAY_SCHEMA).parquet(*stored.values()) if stored else spark.createDataFrame([], _DAY_SCHEMA)
+
+
 def stored_steps(spark: SparkSession, store_dir: str) -> DataFrame:
     """Centroids of every committed step of a stored run: ``step, cid, cx, cy, n``."""
     frames = [spark.read.schema(_STEP_SCHEMA).parquet(path).select(F.lit(step).alias("step"), "cid", "cx", "cy", "n")

@@ -216,6 +216,27 @@ def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
             .agg(F.sum("edges").cast("bigint").alias("edges")))
 
 
+def export_partitions(edges: DataFrame, state: DataFrame, out_dir: str) -> DataFrame:
+    """Write each partition as a graph of its own; returns ``seed, id, owned, out_edges``.
+
+    ``{out_dir}/edges/seed=S`` gets the edges that leave the vertices of seed S, repeats included.
+    ``{out_dir}/vertices/seed=S`` gets those vertices (``owned``) and copies of the outside vertices that
+    the edges point to, with the number of edges leaving them there. ``edges`` have no NULLs, and every source
+    has a row in ``state``.
+    """
+    spark = edges.sparkSession
+    (edges.join(state.select(F.col("id").alias("src"), "seed"), "src").select("src", "dst", "seed")
+     .write.partitionBy("seed").parquet(f"{out_dir}/edges"))
+    written = spark.read.schema("src bigint, dst bigint, seed bigint").parquet(f"{out_dir}/edges")
+    ends = F.array(F.struct(F.col("src").alias("id"), F.lit(True).alias("owned"), F.lit(1).alias("out_edges")),
+                   F.struct(F.col("dst").alias("id"), F.lit(False).alias("owned"), F.lit(0).alias("out_edges")))
+    held = written.select("seed", F.inline(ends)).union(state.select("seed", "id", F.lit(True), F.lit(0)))
+    (held.groupBy("seed", "id").agg(F.max("owned").alias("owned"), F.sum("out_edges").alias("out_edges"))
+     .write.partitionBy("seed").parquet(f"{out_dir}/vertices"))
+    return (spark.read.schema("id bigint, owned boolean, out_edges bigint, seed bigint").parquet(f"{out_dir}/vertices")
+            .select("seed", "id", "owned", "out_edges"))
+
+
 def merge_lines(adjacency: DataFrame) -> DataFrame:
     """One row per id: all non-null neighbours of its lines in file order, and its line count.
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.geometry import is_finite_point
 from tessera.functions.text import delimited_line, tuple_line
 from tessera.operators import clustering, quality
 from tessera.operators.clustering import Centers
@@ -332,3 +333,29 @@ SELECT any_value(p.point_id) AS point_id, any_value(p.x) AS x, any_value(p.y) AS
 FROM p CROSS JOIN c
 GROUP BY p.rid
 """
+
+
+def kmeans_cluster_quality(spark: SparkSession, tables_dir: str, set_name: str = "grid", steps: int = 5) -> DataFrame:
+    """How tight the clusters are after ``steps`` steps and how well they are separated."""
+    points = _points(spark, tables_dir).where(is_finite_point())
+    return clustering.cluster_quality(points, clustering.kmeans(points, _centers(spark, tables_dir, set_name), steps))
+
+
+KMEANS_CLUSTER_QUALITY_SQL = f"""
+WITH c AS MATERIALIZED (SELECT cid, cx, cy FROM ({KMEANS_FIVE_STEPS_SQL})),
+p AS (SELECT row_number() OVER () AS i, x, y FROM points WHERE isfinite(x) AND isfinite(y)),
+d AS (SELECT i, c.cid, {_ROOT} AS d, row_number() OVER (PARTITION BY i ORDER BY {_ROOT}, c.cid) AS place
+      FROM p CROSS JOIN c),
+n AS (SELECT max(cid) FILTER (place = 1) AS cid, max(d) FILTER (place = 1) AS a, max(d) FILTER (place = 2) AS b
+      FROM d WHERE place <= 2 GROUP BY i)
+SELECT c.cid, count(n.cid) AS n, avg(a) AS mean_distance, max(a) AS max_distance,
+       avg(CASE WHEN b > 0 THEN (b - a) / b WHEN b = 0 THEN 0 END) AS separation
+FROM c LEFT JOIN n ON n.cid = c.cid GROUP BY c.cid
+"""
+
+
+def kmeans_daily_drift(spark: SparkSession, tables_dir: str, set_name: str = "grid", steps: int = 5,
+                       store_dir: str | None = None) -> DataFrame:
+    """Every day's centroids, refitted from those of the day before, and how far each moved."""
+    return clustering.daily_drift(_points(spark, tables_dir), _centers(spark, tables_dir, set_name),
+                                  store_dir or new_work_dir(spark, "daily-centroids"), steps)

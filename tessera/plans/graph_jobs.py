@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import delimited_line, tuple_line
-from tessera.operators import edge_history, graph, quality, ranking, relational, structure
+from tessera.operators import edge_history, graph, quality, ranking, relational, spread, structure
 from tessera.plans.tables import SCHEMAS, load
 from tessera.session import cut_lineage, new_work_dir, table_path
 from tessera.sources.delimited import write_lines
@@ -294,11 +294,40 @@ GROUP BY s.seed, s.size
 """
 
 
+def graph_partition_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write each partition of the 10-seed, 8-hop partitioning as its own graph and list what each holds."""
+    adjacency = _adjacency(spark, tables_dir)
+    state = cut_lineage(partition_adjacency(adjacency, 10, 8))
+    return graph.export_partitions(graph.graph_edges(graph.adjacency_edges(adjacency)), state,
+                                   out_path or new_work_dir(spark, "partition-graphs"))
+
+
+GRAPH_PARTITION_EXPORT_SQL = f"""
+WITH state AS ({GRAPH_PARTITION_JOB_SQL}),
+e AS (SELECT seed, src, dst FROM (SELECT id AS src, unnest(adjacent) AS dst FROM adjacency) JOIN state ON state.id = src
+      WHERE dst IS NOT NULL)
+SELECT seed, id, bool_or(owned) AS owned, CAST(sum(n) AS BIGINT) AS out_edges
+FROM (SELECT seed, id, true AS owned, 0 AS n FROM state UNION ALL SELECT seed, src, true, 1 FROM e
+      UNION ALL SELECT seed, dst, false, 0 FROM e)
+GROUP BY seed, id
+"""
+
+
 def page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85, rounds: int = 20) -> DataFrame:
     """Nodes of the edge log by the importance of the nodes that point to them."""
     return ranking.page_rank(load(spark, tables_dir, "edge_list"), damping, rounds)
 
 
+def reach_within_hops(spark: SparkSession, tables_dir: str, hops: int = 3) -> DataFrame:
+    """About how many nodes each node of the edge log can reach within a few hops."""
+    return spread.reach_within_hops(load(spark, tables_dir, "edge_list"), hops)
+
+
+def earliest_arrival(spark: SparkSession, tables_dir: str, start: int | None = None) -> DataFrame:
+    """When something that begins at one node could first have reached the others along the edge log."""
+    return spread.earliest_arrival(load(spark, tables_dir, "edge_list"), start)
+
+
 def _edges_and_vertices(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The listed edges, and every vertex that has a line or is listed."""
     adjacency = _adjacency(spark, tables_dir)

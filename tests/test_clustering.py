@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -197,3 +198,52 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     start = Centers.from_rows([(i, float(5 * i), float(30 - 5 * i)) for i in range(6)])
     got = rows(clustering.kmeans(df, start, steps=3).drop("steps_run"))
     assert_same_bag(got, _lloyd(pts, start.rows(), 3, "first", False))
+
+
+def test_quality_of_small_clusterings(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (0.0, 3.0), (0.0, 5.0), (0.0, 5.0), (None, 1.0), (float("inf"), 1.0)],
+                                   "x double, y double")
+    centers = Centers.from_rows([(4, 0.0, 0.0), (7, 0.0, 10.0), (9, 90.0, 0.0)])
+    found = {r.cid: tuple(r)[1:] for r in clustering.cluster_quality(points, centers).collect()}
+    assert found[4] == pytest.approx((4, 13 / 4, 5.0, (1 + 4 / 7 + 0 + 0) / 4))
+    assert found[7] == found[9] == (0, None, None, None)
+    single = clustering.cluster_quality(points, Centers.from_rows([(1, 0.0, 1.0)])).collect()
+    assert tuple(single[0]) == (1, 4, 2.75, 4.0, None)
+
+
+def plain_drift(points, centers, steps):
+    out = []
+    for day in sorted({t.date() for _, _, t in points}):
+        of_day = [(x, y) for x, y, t in points if t.date() == day]
+        before = dict(centers)
+        for _ in range(steps):
+            groups = {c: [] for c in centers}
+            for x, y in of_day:
+                groups[min(centers, key=lambda c: (math.dist((x, y), centers[c]), c))].append((x, y))
+            centers = {c: (sum(x for x, _ in g) / len(g), sum(y for _, y in g) / len(g)) if g else centers[c]
+                       for c, g in groups.items()}
+        out += [(day, c, *centers[c], len(groups[c]), math.dist(centers[c], before[c])) for c in centers]
+    return out
+
+
+def test_daily_drift_matches_a_plain_loop_and_goes_on_without_earlier_points(spark, scratch):
+    start, random_places = dt.datetime(1969, 12, 30, 23, 30), random.Random(3)
+    points = [(random_places.random() * 9, random_places.random() * 9, start + dt.timedelta(hours=5 * i)) for i in range(60)]
+    points = [p for p in points if p[2].date() != dt.date(1970, 1, 4)]
+    centers = {1: (0.0, 0.0), 2: (9.0, 9.0), 5: (3.0, 8.0), 6: (500.0, 500.0)}
+    first = Centers.from_rows([(c, *place) for c, place in centers.items()])
+
+    def table(rows):
+        odd = [(None, 1.0, start), (float("nan"), 1.0, start), (1.0, float("inf"), start)]
+        return spark.createDataFrame(rows + odd, "x double, y double, taken_at timestamp")
+
+    expected = plain_drift(points, centers, 3)
+    assert_same_bag(rows(clustering.daily_drift(table(points), first, f"{scratch}/whole", 3)), expected)
+    earlier = [p for p in points if p[2].date() < dt.date(1970, 1, 3)]
+    clustering.daily_drift(table(earlier), first, f"{scratch}/parts", 3)
+    later = table([p for p in points if p not in earlier])
+    for _ in range(2):
+        assert_same_bag(rows(clustering.daily_drift(later, first, f"{scratch}/parts", 3)), expected)
+    with pytest.raises(ValueError, match="steps"):
+        clustering.daily_drift(later, first, f"{scratch}/parts", 4)
+    assert clustering.daily_drift(table([]), first, f"{scratch}/none").collect() == []

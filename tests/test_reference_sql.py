@@ -25,6 +25,7 @@ CASES = [
     (km.kmeans_resume, km.KMEANS_RESUME_SQL),
     (km.kmeans_until_stable, km.KMEANS_UNTIL_STABLE_SQL),
     (km.kmeans_cost_per_step, km.KMEANS_COST_PER_STEP_SQL),
+    (km.kmeans_cluster_quality, km.KMEANS_CLUSTER_QUALITY_SQL),
     (km.centroid_distance_lists, km.CENTROID_DISTANCE_LISTS_SQL),
     (deg.in_degree_ranking, deg.IN_DEGREE_RANKING_SQL),
     (deg.in_degree_top_k, deg.IN_DEGREE_TOP_K_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (gr.partition_depth_profile, gr.PARTITION_DEPTH_PROFILE_SQL),
     (gr.partition_edge_cut, gr.PARTITION_EDGE_CUT_SQL),
     (gr.partition_balance_report, gr.PARTITION_BALANCE_REPORT_SQL),
+    (gr.graph_partition_export, gr.GRAPH_PARTITION_EXPORT_SQL),
     (gr.graph_partition_block_seeds, gr.GRAPH_PARTITION_BLOCK_SEEDS_SQL),
     (gr.block_seed_partition_sizes, gr.BLOCK_SEED_PARTITION_SIZES_SQL),
     (gr.edge_graph_partition, gr.EDGE_GRAPH_PARTITION_SQL),
