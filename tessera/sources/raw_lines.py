@@ -178,10 +178,14 @@ _COLUMN_TYPES = {name: t for layout in LAYOUTS.values() for name, t in layout}
 _COLUMN_TYPES.update({"id": "bigint", "adjacent": "array<bigint>"})
 
 
+def record_schema(kind: str) -> str:
+    """The columns of a kind's typed table: ``path, line_no, *fields``."""
+    return ", ".join(["path string", "line_no bigint", *[f"{c} {_COLUMN_TYPES[c]}" for c in record_columns()[kind]]])
+
+
 def stored_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """Typed records of one kind from a validated folder: ``path, line_no, *fields``."""
-    cols = record_columns()[kind]
-    schema = ", ".join(["path string", "line_no bigint", *[f"{c} {_COLUMN_TYPES[c]}" for c in cols]])
+    schema = record_schema(kind)
     folder = f"{out_dir.rstrip('/')}/valid=true/kind={kind}"
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)

@@ -4,6 +4,7 @@ from tessera.streaming.jobs import (
     grouped_average_stream,
     hourly_in_degree_stream,
     in_degree_stream,
+    ingested_quarantine,
     ingested_records,
     kmeans_partials_stream,
     nearest_centroid_stream,
@@ -14,6 +15,7 @@ __all__ = [
     "grouped_average_stream",
     "hourly_in_degree_stream",
     "in_degree_stream",
+    "ingested_quarantine",
     "ingested_records",
     "kmeans_partials_stream",
     "nearest_centroid_stream",

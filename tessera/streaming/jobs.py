@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_valid_point
 from tessera.operators.clustering import Centers, assign_nearest
-from tessera.sources.raw_lines import kind_counts, validated_rows, with_validity
-from tessera.sources.storage import attempt_folder
+from tessera.sources.raw_lines import invalid_lines, kind_counts, record_schema, valid_records, with_validity
 from tessera.streaming.sinks import added_rows, batch_writer, committed_batches, compact, latest_rows, run_until_caught_up
 
 EDGE_SCHEMA = "src bigint, dst bigint, seen_at timestamp"
@@ -109,13 +108,14 @@ def grouped_average_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
 def _ingest_batch(out_dir: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs per micro-batch: keep the (bounded) batch so its files are read once.
+        # Several outputs per micro-batch: keep the (bounded) batch so its files are read once.
         checked = with_validity(batch).persist()
         try:
-            (validated_rows(checked).write.partitionBy("valid", "kind").mode("errorifexists")
-             .parquet(attempt_folder(f"{out_dir}/lines", "batch=", batch_id)))
-            (kind_counts(checked).write.mode("errorifexists")
-             .parquet(attempt_folder(f"{out_dir}/counts", "batch=", batch_id)))
+            outputs = {f"records/{kind}": valid_records(checked, kind)
+                       for (kind,) in checked.where("valid").select("kind").distinct().collect()}
+            outputs |= {"quarantine": invalid_lines(checked), "counts": kind_counts(checked)}
+            for name, rows in outputs.items():
+                batch_writer(f"{out_dir}/{name}")(rows, batch_id)
         finally:
             checked.unpersist()
 
@@ -126,11 +126,10 @@ def raw_lines_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate arriving lines: typed records per kind, invalid lines to quarantine.
 
-    Layout of ``out_dir``: ``lines`` and ``counts``, each holding one
-    ``batch=NNNNN_<attempt>`` folder per micro-batch attempt; a ``lines`` attempt is a
-    validated folder (typed records per kind and quarantine, see ``write_validated``),
-    written in one pass. Readers take the first committed attempt of every batch
-    (``ingested_records``), so a replayed batch cannot duplicate rows.
+    ``{out_dir}/records/{kind}`` is the typed table of a kind, ``{out_dir}/quarantine`` holds invalid
+    lines and ``{out_dir}/counts`` the lines per kind. Each micro-batch attempt appends a folder
+    ``batch=NNNNN_<attempt>`` to them. Readers (``ingested_records``, ``ingested_quarantine``) take the
+    first committed attempt of every batch, so a replayed batch counts once.
     Returns ``kind, valid_lines, bad_lines`` over all batches.
     """
     lines = _stream(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)
@@ -141,13 +140,11 @@ def raw_lines_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def ingested_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Typed records of one kind over every committed micro-batch of an ingest stream."""
-    from tessera.sources.raw_lines import stored_records
-    from tessera.sources.storage import committed_units
-
-    frames = [stored_records(spark, path, kind)
-              for _, path in sorted(committed_units(spark, f"{out_dir}/lines", "batch=").items())]
-    out = frames[0] if frames else stored_records(spark, f"{out_dir}/lines", kind)
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The typed table of one kind that an ingest stream keeps: ``path, line_no`` and the kind's fields."""
+    return committed_batches(spark, f"{out_dir}/records/{kind}", record_schema(kind)).drop("batch")
+
+
+def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid lines of an ingest stream: ``path, line_no, line, kind``."""
+    schema = "path string, line_no bigint, line string, kind string"
+    return committed_batches(spark, f"{out_dir}/quarantine", schema).drop("batch")

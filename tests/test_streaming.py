@@ -75,7 +75,24 @@ def test_grouped_average_and_ingest_streams(spark, scratch):
     counts = streaming.raw_lines_ingest_stream(spark, lines, f"{scratch}/ingest", f"{scratch}/ck3", 1)
     assert sorted(rows(counts)) == [("edges", 2, 1), ("points", 0, 1)]
     edges = streaming.ingested_records(spark, f"{scratch}/ingest", "edges")
+    assert edges.columns == ["path", "line_no", "src", "dst"]
     assert sorted(rows(edges.select("src", "dst"))) == [(1, 2), (3, 4)]
+    assert edges._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert rows(streaming.ingested_records(spark, f"{scratch}/ingest", "adjacency")) == []
+    bad = streaming.ingested_quarantine(spark, f"{scratch}/ingest")
+    assert sorted(rows(bad)) == [("edges/a", 2, "1,x", "edges"), ("points/p", 1, "", "points")]
+
+
+def test_a_replayed_ingest_batch_counts_once(spark, scratch):
+    from tessera.streaming.jobs import _ingest_batch
+
+    # Made-up raw lines.
+    batch = spark.createDataFrame([("adjacency/a", 1, "1,2,3"), ("edges/a", 1, "1"), ("other/a", 1, "1")],
+                                  "path string, line_no bigint, line string")
+    for _ in range(2):
+        _ingest_batch(scratch)(batch, 0)
+    assert rows(streaming.ingested_records(spark, scratch, "adjacency")) == [("adjacency/a", 1, 1, [2, 3])]
+    assert sorted(r.kind for r in streaming.ingested_quarantine(spark, scratch).collect()) == ["edges", "other"]
 
 
 def test_a_replayed_batch_counts_once(spark, scratch):
