@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tessera.session import ship_package
 
-WORD = re.compile(r"\w+")
+#: Thai to Burmese, Khmer, Japanese and Chinese letters: scripts that put no spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: A word, or one letter of a script without spaces.
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 #: Embedded positions that one hash samples. Two words tell windows apart well enough.
 SAMPLED = 2
-#: Hash tables for one length of items; the recall asked for is met with far fewer.
-MOST_TABLES = 200
 #: Items searched for in one pass over the documents; this bounds what each task is sent.
 BLOCK_ITEMS = 10_000
 
@@ -71,6 +72,8 @@ class Search:
     """
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float, recall: float, seed: int = 11):
+        if not recall < 1:
+            raise ValueError("hash tables can't promise a recall of 1")
         random = np.random.default_rng(seed)
         self.numbers: dict[str, int] = {}
         self.classes: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
@@ -79,7 +82,7 @@ class Search:
                              np.int64)
             self.classes[len(words)].append((item_id, words))
         self.edit_share = edit_share
-        self.coins = random.integers(0, 1 << 63, (MOST_TABLES, 2 * max(self.classes)), np.uint64) * np.uint64(2) + np.uint64(1)
+        self.coins: list[np.ndarray] = []
         self.tables = {}
         for length, members in self.classes.items():
             words = np.stack([w for _, w in members])
@@ -109,10 +112,14 @@ class Search:
                 row[at:at + (kind != 0)] = [] if kind == 1 else [0]
             edited.append((row + [0] * length)[:length])
         edited, missed = np.array(edited), np.ones(len(trial))
-        for repeats, coins in enumerate(self.coins, 1):
+        repeats = 0
+        while missed.mean() > 1 - recall:
+            if repeats == len(self.coins):
+                steps = 2 * max(self.classes)
+                self.coins.append(random.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1))
+            coins = self.coins[repeats]
             missed *= 1 - (embed(trial, coins) == embed(edited, coins)).mean(1) ** SAMPLED
-            if missed.mean() <= 1 - recall:
-                break
+            repeats += 1
         return repeats
 
     def anchors(self, counts: np.ndarray) -> dict[int, list[tuple[int, int]]]:
@@ -196,14 +203,15 @@ def blocks(benchmark: DataFrame, least_words: int) -> Iterator[list[tuple[int, s
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.98,
-               least_words: int = 5) -> DataFrame:
+               least_words: int = 1) -> DataFrame:
     """Documents whose text holds a benchmark item, one row per document and item.
 
     An item counts as held when at most ``edit_share`` of its words were inserted, deleted or
-    replaced; words are compared in lower case and without punctuation. Columns: doc_id, item_id,
+    replaced, so items of fewer than five words must be there as they are. Words are compared in lower
+    case and without punctuation; in scripts without spaces every letter counts as a word. Columns: doc_id, item_id,
     first_word (roughly, where the match begins), n_words (of the item), edits. Whole texts are
-    searched; null texts hold nothing. Items with fewer than ``least_words`` words, which ordinary
-    sentences contain, null items and repeated items are not searched for. Rows that repeat a
+    searched; null texts hold nothing. Repeated items count once. Null items, those without a word and those with fewer
+    than ``least_words`` words are not searched for. Rows that repeat a
     doc_id are reported each; an empty table of either kind gives no rows.
 
     Windows of each item's size are embedded by random walks and hashed on sampled positions,

@@ -159,11 +159,37 @@ def test_leaks_are_found_with_changed_words_and_only_those(spark):
     bench = [(i, " ".join(t)) for i, t in enumerate(items)] + [(77, None), (None, "x y z a b c"), (78, "a"), (0, " ".join(items[0]))]
     docs, bench = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(bench, "item_id bigint, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    found.remove((None, 78))
     assert found <= planted and len(found) >= 0.97 * len(planted)
     assert {p for p in planted if p[0] >= 100} <= found
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def plain_leaks(docs, items):
+    """Every document and item whose words differ by a fifth at most from some part of the document."""
+    cut = lambda t: decontamination.WORD.findall((t or "").lower())
+    numbers = {}
+    numbered = lambda t: [numbers.setdefault(w, len(numbers) + 1) for w in cut(t)]
+    return {(d, i) for d, text in docs for i, item in items if cut(item)
+            and decontamination.edits(numbered(item), numbered(text))[0] <= len(cut(item)) // 5}
+
+
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    random.seed(2)
+    words = "ab cd ef gh ij kl mn op qr st uv wx".split()
+    docs = [(i, " ".join(random.choices(words, k=random.randint(0, 30)))) for i in range(60)]
+    docs += [(100, "昨日は天気が良かったので散歩しました。"), (101, "昨日の天気は"), (102, "ab " * 50_000 + "rare"), (103, None)]
+    items = [(i, " ".join(random.choices(words, k=i % 5 + 1))) for i in range(20)]
+    items += [(50, "天気が良かったので散歩"), (51, "天気が悪かったので散歩"), (52, "Rare!"), (53, "?!"), (54, "")]
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(*d, 1, "x") for d in docs], "doc_id bigint, text string, item_id int, edits string"),
+        spark.createDataFrame([(*i, 1) for i in items], "item_id bigint, text string, doc_id int")).collect()
+    found, expected = {(r.doc_id, r.item_id) for r in found}, plain_leaks(docs, items)
+    exact = {(d, i) for d, i in expected if len(decontamination.WORD.findall(dict(items)[i])) < 5}
+    assert found <= expected and exact <= found and len(found) >= 0.9 * len(expected)
+    assert {(100, 50), (100, 51), (102, 52)} <= found
+
+
 def test_quality_is_learned_from_other_rows(spark):
     random.seed(4)
     word = lambda: "".join(random.choices("aeinrst", k=random.randint(2, 7)))
