@@ -51,9 +51,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Texts are judged, not ids: all rows with a leaking text go, and null texts stay. Without
     documents there are none left; without a benchmark all stay.
+    Items of fewer than five words, which ordinary sentences contain, drop no document.
     """
     by_text = docs.withColumn(KEY, F.xxhash64("text"))
-    leaks = decontamination.find_leaks(by_text.select(F.col(KEY).alias("doc_id"), "text"), jobs.load(spark, tables_dir, "benchmark"))
+    leaks = decontamination.find_leaks(by_text.select(F.col(KEY).alias("doc_id"), "text"), jobs.load(spark, tables_dir, "benchmark"),
+                                       least_words=5)
     dropped = stored(leaks.select(F.col("doc_id").alias(KEY)).distinct(), "leaking-texts")
     return by_text.join(dropped, KEY, "left_anti").drop(KEY)
 
