@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_finite_point
 from tessera.functions.text import delimited_line, tuple_line
-from tessera.operators import clustering, quality
+from tessera.operators import clustering, coreset, quality
 from tessera.operators.clustering import Centers
 from tessera.plans.tables import SCHEMAS, load
 from tessera.session import new_work_dir, table_path
@@ -359,3 +359,13 @@ def kmeans_daily_drift(spark: SparkSession, tables_dir: str, set_name: str = "gr
     """Every day's centroids, refitted from those of the day before, and how far each moved."""
     return clustering.daily_drift(_points(spark, tables_dir), _centers(spark, tables_dir, set_name),
                                   store_dir or new_work_dir(spark, "daily-centroids"), steps)
+
+
+def kmeans_coreset_fit(spark: SparkSession, tables_dir: str, size: int = 20_000) -> DataFrame:
+    """At most about ``size`` weighted points that stand for all points in k-means."""
+    return coreset.weighted_sample(_points(spark, tables_dir), size)
+
+
+def weighted_centroids(spark: SparkSession, tables_dir: str, set_name: str = "grid", steps: int = 5) -> DataFrame:
+    """Centroids fitted from a named starting set on the weighted points alone."""
+    return coreset.weighted_kmeans(kmeans_coreset_fit(spark, tables_dir), _centers(spark, tables_dir, set_name), steps)
