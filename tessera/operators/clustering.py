@@ -32,8 +32,8 @@ from tessera.functions.geometry import is_finite_point, is_valid_point
 from tessera.session import new_work_dir, ship_package
 from tessera.sources.storage import attempt_folder, bind_store, checksum, child_names, committed_units
 
-# Distance cells evaluated at once per task; bounds the rows x k matrix in memory.
-_CELLS_PER_CHUNK = 1 << 20
+# Distance cells evaluated at once per task: a rows x k matrix that fits the processor's cache.
+_CELLS_PER_CHUNK = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,11 @@ def _nearest_kernel(x: np.ndarray, y: np.ndarray, centers: Centers, last: bool,
     step = max(1, _CELLS_PER_CHUNK // k)
     for s in range(0, n, step):
         e = min(n, s + step)
-        dx = x[s:e, None] - centers.cx[None, :]
-        dy = y[s:e, None] - centers.cy[None, :]
-        d = dx * dx + dy * dy
+        d = x[s:e, None] - centers.cx
+        d *= d
+        dy = y[s:e, None] - centers.cy
+        dy *= dy
+        d += dy
         if not squared:
             np.sqrt(d, out=d)
         j = (k - 1 - np.argmin(d[:, ::-1], axis=1)) if last else np.argmin(d, axis=1)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +249,13 @@ def test_daily_drift_matches_a_plain_loop_and_goes_on_without_earlier_points(spa
     with pytest.raises(ValueError, match="steps"):
         clustering.daily_drift(later, first, f"{scratch}/parts", 4)
     assert clustering.daily_drift(table([]), first, f"{scratch}/none").collect() == []
+
+
+def test_nearest_search_holds_few_distances_at_once():
+    x, centers = np.linspace(0, 99, 10_000), Centers.from_rows([(i, float(i), 0.0) for i in range(100)])
+    tracemalloc.start()
+    found, _ = clustering._nearest_kernel(x, np.zeros_like(x), centers, False, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.abs(found - x) <= 0.5 + 1e-9).all()
+    assert peak < 2_000_000
