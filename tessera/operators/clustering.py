@@ -200,44 +200,34 @@ def cluster_sizes(points: DataFrame, centroids: DataFrame | Centers, tie: str =
             .select("cid", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def _moves(x: Column, y: Column, centers: Centers, previous: Centers, tie: str, squared: bool) -> Column:
-    """``struct<cid:int, moved:bigint>``: the nearest centroid now, and 1 if it differs from before."""
+def _moved(points: DataFrame, centers: Centers, previous: Centers, tie: str, squared: bool) -> int:
+    """How many valid points have another nearest centroid than they had among the ``previous`` ones."""
     last = tie == "last"
     now_centers, before_centers = _shipped(centers), _shipped(previous)
 
-    @F.pandas_udf("cid int, moved bigint")
-    def nearest_and_moved(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("boolean")
+    def changed(xs: pd.Series, ys: pd.Series) -> pd.Series:
         xa = xs.to_numpy(dtype=np.float64, na_value=np.nan)
         ya = ys.to_numpy(dtype=np.float64, na_value=np.nan)
         current, earlier = now_centers(), before_centers()
         now = current.cid[_nearest_kernel(xa, ya, current, last, squared)[0]]
-        before = earlier.cid[_nearest_kernel(xa, ya, earlier, last, squared)[0]]
-        return pd.DataFrame({"cid": now.astype(np.int32), "moved": (now != before).astype(np.int64)})
+        return pd.Series(now != earlier.cid[_nearest_kernel(xa, ya, earlier, last, squared)[0]])
 
-    return nearest_and_moved(x, y)
+    return points.where(changed("x", "y")).count()
 
 
-def _step_totals(points: DataFrame, centers: Centers, previous: Centers | None, tie: str,
-                 squared: bool) -> tuple[list, int | None]:
-    """Sums per centroid for one step over valid points, plus how many points moved."""
-    aggs = [F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"), F.count(F.lit(1)).alias("n")]
-    if previous is None:
-        assigned = points.withColumn("cid", nearest("x", "y", centers, tie, squared).getField("cid"))
-    else:
-        pair = _moves(F.col("x"), F.col("y"), centers, previous, tie, squared)
-        assigned = points.withColumn("_m", pair).select("x", "y", F.col("_m.cid").alias("cid"),
-                                                        F.col("_m.moved").alias("moved"))
-        aggs.append(F.sum("moved").alias("moved"))
-    rows = assigned.groupBy("cid").agg(*aggs).collect()
-    moved = sum(int(r["moved"]) for r in rows) if previous is not None else None
-    return rows, moved
+def _step_totals(points: DataFrame, centers: Centers, tie: str, squared: bool) -> list:
+    """Sums per centroid for one step over valid points."""
+    assigned = points.withColumn("cid", nearest("x", "y", centers, tie, squared).getField("cid"))
+    return assigned.groupBy("cid").agg(F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"),
+                                       F.count(F.lit(1)).alias("n")).collect()
 
 
 _STEP_SCHEMA = "cid int, cx double, cy double, n bigint, moved bigint"
 
 
 def _store_step(spark: SparkSession, store_dir: str, step: int, rows: list, moved: int | None) -> None:
-    """Write a finished step's centroids (and how many points moved in it) as one file."""
+    """Write a finished step's centroids (and how many points moved in it, if they were compared) as one file."""
     frame = spark.createDataFrame([(*r, moved) for r in rows], _STEP_SCHEMA)
     frame.coalesce(1).write.mode("errorifexists").parquet(attempt_folder(store_dir, "step=", step))
 
@@ -294,14 +284,16 @@ def kmeans(points: DataFrame, centroids: DataFrame | Centers, steps: int = 5, ti
             if stop_after is not None and step >= stop_after:
                 break
             step += 1
-            compare = previous if (until_stable and step >= 2) else None
-            rows, moved = _step_totals(valid, centers, compare, tie, squared)
+            rows = _step_totals(valid, centers, tie, squared)
             new_rows = sorted((int(r["cid"]), r["sum_x"] / r["n"], r["sum_y"] / r["n"], int(r["n"]))
                               for r in rows if r["cid"] is not None)
             if not new_rows:
                 raise ValueError("no valid point to cluster")
-            previous, centers = centers, Centers.from_rows(new_rows)
-            counts = {r[0]: r[3] for r in new_rows}
+            # A cluster that grew or shrank shows that points moved; only equal sizes need a look at every point.
+            sizes, moved = {r[0]: r[3] for r in new_rows}, None
+            if until_stable and step >= 2 and sizes == counts:
+                moved = _moved(valid, centers, previous, tie, squared)
+            previous, centers, counts = centers, Centers.from_rows(new_rows), sizes
             if store_dir is not None:
                 _store_step(spark, store_dir, step, new_rows, moved)
             stable = moved == 0
@@ -474,7 +466,7 @@ def daily_drift(points: DataFrame, centroids: DataFrame | Centers, store_dir: st
         of_day = spark.read.schema("x double, y double").parquet(f"{by_day}/day={number}").persist()
         before, counts = centers, {}
         for _ in range(steps):
-            sums = {r["cid"]: r for r in _step_totals(of_day, centers, None, "first", False)[0]}
+            sums = {r["cid"]: r for r in _step_totals(of_day, centers, "first", False)}
             counts = {c: r["n"] for c, r in sums.items()}
             centers = Centers.from_rows([
                 (c, sums[c]["sum_x"] / counts[c], sums[c]["sum_y"] / counts[c]) if c in sums else (c, cx, cy)

@@ -259,3 +259,13 @@ def test_nearest_search_holds_few_distances_at_once():
     tracemalloc.stop()
     assert (np.abs(found - x) <= 0.5 + 1e-9).all()
     assert peak < 2_000_000
+
+
+def test_steps_compare_every_point_only_when_no_cluster_changed_its_size(spark, monkeypatch):
+    compared, moved = [], clustering._moved
+    monkeypatch.setattr(clustering, "_moved", lambda *args: compared.append(moved(*args)) or compared[-1])
+    pts = _points(spark, [(v, 0.0) for v in (0.0, 1.0, 2.0, 3.0, 10.0, 11.0)])
+    start = Centers.from_rows([(0, 0.0, 0.0), (1, 1.0, 0.0)])
+    got = rows(clustering.kmeans(pts, start, steps=50, squared=True, until_stable=True))
+    assert got == [(0, 1.5, 0.0, 4, 4), (1, 10.5, 0.0, 2, 4)]
+    assert compared == [0]
