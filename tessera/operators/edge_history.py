@@ -18,6 +18,8 @@ PREFIX = "day="
 SCHEMA = "src bigint, dst bigint, first_seen timestamp, last_seen timestamp, sightings bigint"
 #: Days are numbered from here on.
 FIRST_DAY = dt.date(1970, 1, 1)
+#: Stored rows that a task merges on average.
+TOGETHER = 500_000
 
 
 def merge_day(edges: DataFrame, day: dt.date, store_dir: str) -> bool:
@@ -39,10 +41,14 @@ def merge_day(edges: DataFrame, day: dt.date, store_dir: str) -> bool:
 
 
 def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    """One row per edge over all merged days: src, dst, first_seen, last_seen, sightings."""
+    """One row per edge over all merged days: src, dst, first_seen, last_seen, sightings.
+
+    Tasks become more, not larger, as the history grows.
+    """
     days = list(committed_units(spark, store_dir, PREFIX).values())
     if not days:
         return spark.createDataFrame([], SCHEMA)
-    return (spark.read.schema(SCHEMA).parquet(*days).groupBy("src", "dst")
+    stored = spark.read.schema(SCHEMA).parquet(*days)
+    return (stored.repartition(stored.count() // TOGETHER + 1, "src", "dst").groupBy("src", "dst")
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
                  F.sum("sightings").alias("sightings")))

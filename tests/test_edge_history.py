@@ -27,3 +27,12 @@ def test_days_merge_once_in_any_order(spark, scratch):
     assert found == {(1, 2): (at(1, 23).timestamp(), at(3, 0).timestamp(), 3),
                      (2, 1): (at(2, 5).timestamp(), at(2, 5).timestamp(), 1),
                      (5, 5): (at(3, 9).timestamp(), at(3, 9).timestamp(), 1)}
+
+
+def test_longer_histories_are_merged_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(edge_history, "TOGETHER", 20)
+    edges = spark.createDataFrame([(i, i + 1, at(3, 0)) for i in range(100)], "src bigint, dst bigint, seen_at timestamp")
+    edge_history.merge_day(edges, dt.date(2026, 3, 3), f"{scratch}/history")
+    found = edge_history.read_history(spark, f"{scratch}/history")
+    assert found.rdd.getNumPartitions() == 6
+    assert found.count() == 100
