@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ from tessera.llm.word_runs import cut_words, joined_bytes, over_chunks
 
 #: Words of an edge; phrases are at most as long.
 LONGEST = 4
-#: Places of the filter for common words and pairs, as a power of two.
+#: Places of a filter for common runs of words, as a power of two.
 FILTER_BITS = 26
+#: The bits of a hash that are counted. Fewer take less room in the shuffle; where hashes meet, a run seems more common.
+COUNTED = np.uint64(2**64 - 2**24)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: The kind of each byte: 0 in words, 1 between words, 2 between pieces.
@@ -40,38 +43,58 @@ def word_table(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray, np.nda
             np.searchsorted(text_ends, starts, "right"))
 
 
-def hashes_of(words: pa.DictionaryArray, lang: pa.DictionaryArray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every word, and of every word with the one after it, in its language."""
+def hashes_of(words: pa.DictionaryArray, lang: pa.DictionaryArray, text: np.ndarray) -> list[np.ndarray]:
+    """Hashes of every word, and of every run of two and of three words, in its language."""
     spelled = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     langs = pd.util.hash_array(lang.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     single = spelled[words.indices.to_numpy()] ^ langs[lang.indices.to_numpy()[text]]
-    return single, single[:-1] * MIX + single[1:]
+    pair = single[:-1] * MIX + single[1:]
+    return [single, pair, pair[:-1] * MIX + single[2:]]
 
 
-def count_hashes(texts: list[str], langs: list[str]) -> pa.RecordBatch:
-    """How often each word and each pair of neighbours in a piece occurs, by hash: key, n."""
+def passes(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes a filter lets through."""
+    bit = (hashes >> np.uint64(64 - FILTER_BITS) & np.uint64(7)).astype(np.uint8)
+    return common[hashes >> np.uint64(67 - FILTER_BITS)] >> bit & 1 == 1
+
+
+def count_hashes(texts: list[str], langs: list[str], common: np.ndarray | None = None) -> pa.RecordBatch:
+    """How often each word and each pair of neighbours in a piece occurs, by hash: key, n.
+
+    With a filter of ``common`` pairs, it is the runs of three words made of such pairs that are counted.
+    """
     words, piece, text = word_table(texts)
-    single, pair = hashes_of(words, pa.array(langs, pa.string()).dictionary_encode(), text)
-    keys, n = np.unique(np.concatenate([single, pair[piece[1:] == piece[:-1]]]), return_counts=True)
+    single, pair, triple = hashes_of(words, pa.array(langs, pa.string()).dictionary_encode(), text)
+    linked = piece[1:] == piece[:-1]
+    if common is None:
+        hashes = np.concatenate([single, pair[linked]])
+    else:
+        linked &= passes(common, pair)
+        hashes = triple[linked[:-1] & linked[1:]]
+    keys, n = np.unique(hashes & COUNTED, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def count_windows(texts: list[str], langs: list[str], common: np.ndarray) -> pa.RecordBatch:
+def count_windows(texts: list[str], langs: list[str], pairs: np.ndarray, triples: np.ndarray) -> pa.RecordBatch:
     """Every word with up to three that follow it in its piece, and how often each such window occurs.
 
-    A window ends before a pair of words that isn't ``common``. Words that aren't give empty windows.
+    A window ends before it would hold two or three words in a row that the filters of common ``pairs`` and
+    ``triples`` stop. Words that aren't common themselves give empty windows.
     Columns: lang, node (the first three words), next (the fourth or null), n.
     """
     words, piece, text = word_table(texts)
     lang = pa.array(langs, pa.string()).dictionary_encode()
-    single, pair = (common[h >> np.uint64(67 - FILTER_BITS)] >> (h >> np.uint64(64 - FILTER_BITS) & np.uint64(7)).astype(np.uint8) & 1 == 1
-                    for h in hashes_of(words, lang, text))
-    linked = np.append(pair & (piece[1:] == piece[:-1]), np.zeros(LONGEST, bool))
-    code, count = np.append(words.indices.to_numpy(), np.zeros(LONGEST, np.int32)), len(words)
-    columns, within = {"lang": lang.indices.take(pa.array(text))}, single
+    single, pair, triple = hashes_of(words, lang, text)
+    count, beyond = len(words), np.zeros(LONGEST, bool)
+    linked = passes(pairs, pair) & (piece[1:] == piece[:-1])
+    runs = np.concatenate([linked[:-1] & linked[1:] & passes(triples, triple), beyond])
+    linked = np.concatenate([linked, beyond])
+    code = np.append(words.indices.to_numpy(), np.zeros(LONGEST, np.int32))
+    columns, within = {"lang": lang.indices.take(pa.array(text))}, passes(pairs, single)
     for k in range(LONGEST):
+        if k:
+            within = within & (linked[:count] if k == 1 else runs[k - 2:k - 2 + count])
         columns[f"w{k}"] = pa.array(code[k:k + count], mask=~within)
-        within = within & linked[k:k + count]
     counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
     spelled = [words.dictionary.take(counted[f"w{k}"].combine_chunks()).cast(pa.string()) for k in range(LONGEST)]
     spelled[0] = spelled[0].fill_null("")
@@ -81,26 +104,31 @@ def count_windows(texts: list[str], langs: list[str], common: np.ndarray) -> pa.
          counted["count_all"].combine_chunks()], ["lang", "node", "next", "n"])
 
 
-def common_pairs(docs: DataFrame, least: int) -> np.ndarray:
+def common_runs(docs: DataFrame, least: int, pairs: Broadcast | None = None) -> Broadcast:
     """A filter of 2^FILTER_BITS places that passes every word and pair that occurs ``least`` times.
 
-    Rarer ones may pass too, where hashes meet. That costs time but changes no result, so the
-    filter keeps its size however large the corpus is.
+    With the filter of ``pairs`` it is one for runs of three words. Rarer runs may pass too, where hashes
+    meet. That costs time but changes no result, so a filter keeps its size however large the corpus is.
     """
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    found = (over_chunks(docs, ["text", "lang"], count_hashes, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    count = lambda texts, langs: count_hashes(texts, langs, pairs and pairs.value)
+    found = (over_chunks(docs, ["text", "lang"], count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= least)
              .groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits"))
              .toArrow())
     bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bits.view(np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
 
 def windows(docs: DataFrame, least: int) -> DataFrame:
-    """The windows of all whole texts, added up by chunk: lang, node, next, n."""
-    common = docs.sparkSession.sparkContext.broadcast(common_pairs(docs, least))
-    return over_chunks(docs, ["text", "lang"], lambda texts, langs: count_windows(texts, langs, common.value),
+    """The windows of all whole texts, added up by chunk: lang, node, next, n.
+
+    A run that occurs ``least`` times holds only pairs and triples that do, so its windows reach over all of it.
+    """
+    pairs = common_runs(docs, least)
+    triples = common_runs(docs, least, pairs)
+    return over_chunks(docs, ["text", "lang"], lambda texts, langs: count_windows(texts, langs, pairs.value, triples.value),
                        "lang string, node string, next string, n bigint")
 
 
@@ -121,12 +149,12 @@ def shorten(flows: DataFrame, k: int, least: int) -> DataFrame:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """lang, phrase, size (words), a (occurrences) of all runs of one to four words with a >= ``least``.
 
-    Size 0 holds the number of all words of a language. Windows are dealt out by node, so that the
-    flow through a node is added up where its edges are. Each shorter length sums the flows of
-    the length above it, in which runs that end a piece came along unextended.
+    Size 0 holds the number of all words of a language. Most windows are common runs, so tasks add
+    them up before the shuffle. Each shorter length sums the flows of the length above it, in which
+    runs that end a piece came along unextended.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    edges = windows(docs, least).repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("a"))
+    edges = windows(docs, least).groupBy("lang", "node", "next").agg(F.sum("n").alias("a"))
     flow = F.lit(None).cast("string")
     heavy = F.col("next").isNotNull() & (F.col("a") >= least)
     nodes = (edges.select("lang", "node", "a", F.explode(F.when(heavy, F.array(flow, "next")).otherwise(F.array(flow))).alias("next"))
