@@ -21,9 +21,11 @@ from tessera.session import ship_package
 #: A block of codes takes whole documents until it holds this many ids.
 BLOCK_IDS = 1 << 18
 #: Distinct words whose ids a worker remembers before it starts anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
+#: Parts of words that it remembers; their ids are Python objects and take more memory than those of words.
+MAX_PARTS = 50_000
 #: Texts whose words are numbered together.
-TEXTS = 1000
+TEXTS = 500
 FILE_COLUMNS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 #: Control characters at which Python splits but tokenizers don't.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
@@ -103,6 +105,8 @@ class WordIds(dict):
 
     def encode_new(self) -> None:
         """Find the ids of the words that were numbered since the last call."""
+        if len(self.parts) > MAX_PARTS:
+            self.parts.clear()
         parts, ids, ends = self.parts, [], []
         plain = PLAIN_WORDS.findall("\n".join(self.new).lower() + "\n") if self.plain else [("", "")] * len(self.new)
         rest = [w for w, (letters, _) in zip(self.new, plain) if not letters and not any(s in w for s in self.special)]
@@ -125,12 +129,12 @@ class WordIds(dict):
         self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
         self.new = []
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; few texts at once are turned into Python strings."""
         for at in range(0, len(texts), TEXTS):
             if len(self) > MAX_WORDS:
                 self.restart()
-            some = texts[at:at + TEXTS]
+            some = texts.slice(at, TEXTS).to_pylist()
             numbers = [np.fromiter(map(self.__getitem__, text.split()), np.int64)
                        if self.by_word and not ODD_SPACES.search(text) else None for text in some]
             if self.new:
@@ -177,7 +181,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "lengths": [len(p) for p in parts], "codes": codes}], schema)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
                 doc_ids.append(doc_id)
                 parts.append(np.append(ids, np.uint32(end_id)))
                 held += len(parts[-1])

@@ -9,6 +9,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import addressable_codes as dac
@@ -99,6 +100,17 @@ def test_addressable_codes_give_every_id():
             assert codes.all().tolist() == ids.tolist() == [codes[i] for i in range(n)]
 
 
+def test_word_table_stays_small():
+    """A corpus has words without end, but a worker has only so much memory."""
+    words = token_files.WordIds(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    texts = [" ".join(f"w{i:x},{i}" for i in range(at, at + 30)) for at in range(0, 600_000, 30)]
+    most = 0
+    for text, ids in zip(texts, words.encode(pa.array(texts))):
+        most = max(most, len(words) + len(words.parts))
+    assert ids.tolist() == words.of_text(text).tolist()
+    assert most < 450_000
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
