@@ -143,6 +143,19 @@ def test_cost_and_distance_lists(spark):
     assert math.isnan(lists[3][0][0]["distance"])
 
 
+def test_distance_lists_of_one_small_file_occupy_every_core(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_CELLS_PER_CHUNK", 7)
+    rnd = random.Random(4)
+    pts = [(rnd.uniform(-9, 9), rnd.uniform(-9, 9)) for _ in range(400)] + [(math.inf, 0.0), (None, math.nan)]
+    centers = [(i, rnd.uniform(-9, 9), rnd.uniform(-9, 9)) for i in range(3)]
+    lists = clustering.distance_lists(_points(spark, pts).coalesce(1), Centers.from_rows(centers))
+    got = lists.select("point_id", "distances", F.spark_partition_id().alias("task")).orderBy("point_id").collect()
+    assert len({r.task for r in got}) >= 2 * spark.sparkContext.defaultParallelism
+    assert [[tuple(d) for d in r.distances] for r in got] == [
+        [(None if x is None else math.sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)), cx, cy) for _, cx, cy in centers]
+        for x, y in pts]
+
+
 def test_sampled_step_with_full_fraction_is_the_exact_step(spark):
     rnd = random.Random(9)
     pts = _points(spark, [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(200)])
